@@ -1,0 +1,58 @@
+"""Comparing DataFrames with expected rows and with DuckDB."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from collections.abc import Iterable
+from functools import cache
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from tallybrook.sources.tables import SCHEMAS
+
+
+def tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    return tuples(frame.toArrow())
+
+
+def bag(rows: Iterable[tuple]) -> Counter:
+    """Rows with their multiplicities, in a form where NaN equals NaN."""
+    return Counter(tuple(("NaN",) if isinstance(v, float) and math.isnan(v) else v for v in row) for row in rows)
+
+
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    _assert_same(rows_of(frame), expected)
+
+
+@cache
+def database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.from_arrow(pq.read_table(Path(data_dir) / f"{name}.parquet")).create(name)
+    return connection
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    return database(data_dir).execute(sql).fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+    """Same column names, types and rows."""
+    actual, expected = frame.toArrow(), database(data_dir).execute(sql).to_arrow_table()
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    _assert_same(tuples(actual), tuples(expected))
+
+
+def _assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    actual, expected = bag(actual), bag(expected)
+    surplus, missing = list((actual - expected).items()), list((expected - actual).items())
+    assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:5]}, {len(missing)} missing {missing[:5]}"
