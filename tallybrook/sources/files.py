@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallybrook.session import size_setting
 from tallybrook.storage import Folder
 
 BYTES_PER_BATCH = "spark.tallybrook.bytesPerBatch"
+FILES_PER_BATCH = "spark.tallybrook.filesPerBatch"
 
 _DEFAULT_BYTES_PER_CORE = 128 * 2**20
 
@@ -39,11 +42,23 @@ def stream_files(
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.format(format_name).schema(schema)
     given = {key: value for key, value in options.items() if value is not None}
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch(spark), **given).load(path)
+    files = _files_per_batch(spark)
+    limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": _bytes_per_batch(spark)}
+    return reader.options(recursiveFileLookup=True, **limit, **given).load(path)
+
+
+def batches_needed(folder: Folder) -> int:
+    """Into how many micro-batches the session's limit cuts the files at a path."""
+    if files := _files_per_batch(folder.spark):
+        return math.ceil(folder.file_count() / files)
+    return math.ceil(folder.size() / _bytes_per_batch(folder.spark))
+
+
+def _files_per_batch(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILES_PER_BATCH, "0"))
 
 
-def bytes_per_batch(spark: SparkSession) -> int:
-    """How much of a backlog one micro-batch takes: 128 MB per core, unless the session says otherwise."""
+def _bytes_per_batch(spark: SparkSession) -> int:
     default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return size_setting(spark, BYTES_PER_BATCH, str(default))
 

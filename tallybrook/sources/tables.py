@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.operators.skew import lookup_join
 from tallybrook.session import size_setting
-from tallybrook.sources.files import bytes_per_batch, read_lines, stream_files
+from tallybrook.sources.files import batches_needed, read_lines, stream_files
 from tallybrook.sources.topics import MESSAGE_SCHEMA
 from tallybrook.storage import Folder, scratch_path
 
@@ -61,7 +61,7 @@ def ordered_deliveries(spark: SparkSession, data_dir: str, table: str, order: Se
     Yields the stream each time another range of ``order`` has been delivered; the caller reads it to
     its end before asking for more. A table that fits one micro-batch is streamed where it lies.
     """
-    deliveries = -(-Folder(spark, table_path(data_dir, table)).size() // bytes_per_batch(spark))
+    deliveries = batches_needed(Folder(spark, table_path(data_dir, table)))
     if deliveries <= 1:
         yield stream_table(spark, data_dir, table)
         return

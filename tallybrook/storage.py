@@ -39,6 +39,7 @@ class Folder:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
         self._hadoop = self._jvm.org.apache.hadoop
@@ -56,6 +57,9 @@ class Folder:
         """Bytes stored at this path or anywhere below it."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._root).getFileCount()
+
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder does not exist yet."""
         if not self._files.exists(self._root):

@@ -56,3 +56,14 @@ def _assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = bag(actual), bag(expected)
     surplus, missing = list((actual - expected).items()), list((expected - actual).items())
     assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:5]}, {len(missing)} missing {missing[:5]}"
+
+
+def avro_bytes(value: int | str) -> bytes:
+    """A long or a string as the Avro specification encodes it."""
+    if isinstance(value, str):
+        return avro_bytes(len(value.encode())) + value.encode()
+    rest, encoded = 2 * value if value >= 0 else -2 * value - 1, bytearray()
+    while rest > 127:
+        rest, low_bits = divmod(rest, 128)
+        encoded.append(128 + low_bits)
+    return bytes([*encoded, rest])
