@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
@@ -46,6 +46,15 @@ def other_columns(rows: DataFrame, excluded: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in excluded]
 
 
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly ``columns`` through a one-row generator.
+
+    Behind a plain projection, every later filter would get its own copy of their expressions.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*other_columns(rows, list(columns)), F.inline(F.array(values)))
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. Null matches null."""
     wanted = keys.select(F.struct(*keys.columns).alias("_wanted"))

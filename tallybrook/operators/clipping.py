@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.operators.skew import HotKeys, lookup_join
+from tallybrook.operators.lookup import Lookup
+from tallybrook.operators.skew import HotKeys
 from tallybrook.storage import materialize
 
 
@@ -57,11 +58,13 @@ class Clipping:
 
     def _mark_by_aggregation(self, counts: DataFrame, key: str) -> DataFrame:
         """Only each key's list of past means and reaches is written between passes, never its values."""
+        # Inside a struct, a null key joins like any other.
+        counts = counts.withColumn(key, F.struct(key))
 
         def marked_by(limits: DataFrame) -> DataFrame:
             outside = F.transform("limits", lambda limit: F.abs(F.col("value") - limit["mean"]) > limit["reach"])
             first_pass = F.nullif(F.array_position(outside, True), F.lit(0)).cast("int")
-            return lookup_join(counts, limits, [key]).withColumn("discarded_in", first_pass)
+            return Lookup.of(limits).join(counts, [key]).withColumn("discarded_in", first_pass)
 
         def with_kept_mean(limits: DataFrame, name: str, term: Column) -> DataFrame:
             kept = marked_by(limits).where(F.col("discarded_in").isNull())
@@ -77,7 +80,7 @@ class Clipping:
             limits = spread.select(key, F.array_append("limits", limit).alias("limits"))
             if marked_by(limits).where(F.col("discarded_in") == F.array_size("limits")).isEmpty():
                 break
-        return marked_by(limits).drop("limits")
+        return marked_by(limits).drop("limits").withColumn(key, F.col(key)[key])
 
     def _reach(self, variance: Column) -> Column:
         return self.deviations * F.sqrt(variance) + self.slack

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.operators.running import Fold, running
+
 Centres = Sequence[tuple[float, float]]
 
 
-def fit_centres(points: DataFrame, x: str, y: str, clusters: int, tolerance: float = 1e-5) -> Centres:
+def fit_centres(points: DataFrame, key: str, x: str, y: str, clusters: int, tolerance: float = 1e-5) -> Centres:
     """Up to ``clusters`` centres, each within ``tolerance`` of the mean of the points nearest to it.
 
     Lloyd's iteration runs from three fixed starts at once, one scan per step, and the best result
-    wins: equally full slices along ``x``, equally wide ones, and equally full slices along ``y``.
-    Unlike MLlib's random starts, these give the same clusters for any partitioning, and never a
-    worse fit than those slices.
+    wins: equally full slices along ``x`` (ties cut by the unique ``key``), equally wide ones, and
+    slices along ``y``. Unlike MLlib's random starts, these can never end in a worse fit
+    than those slices.
     """
-    unfinished = _starts(points, x, y, clusters)
+    unfinished = _starts(points, key, x, y, clusters)
     finished: list[tuple[float, Centres]] = []
     while unfinished:
         nearest = [nearest_centre(F.col(x), F.col(y), centres) for centres in unfinished]
@@ -45,19 +48,31 @@ def nearest_centre(x: Column, y: Column, centres: Centres) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _starts(points: DataFrame, x: str, y: str, clusters: int) -> list[Centres]:
+def _starts(points: DataFrame, key: str, x: str, y: str, clusters: int) -> list[Centres]:
     shares = [step / clusters for step in range(clusters + 1)]
     along_x, along_y = points.agg(*[F.percentile_approx(axis, shares, 100_000) for axis in (x, y)]).first()
     if along_x is None:
         return []
     evenly = [along_x[0] + share * (along_x[-1] - along_x[0]) for share in shares]
+    ranked, total = _with_rank(points, [x, key], band=_cuts_passed(x, along_x[1:-1]))
+    size, larger = divmod(total, clusters)
+    rank_cuts = [number * size + min(number, larger) for number in range(1, clusters)]
+    slices = [_cuts_passed("rank", rank_cuts), _cuts_passed(x, evenly[1:-1]), _cuts_passed(y, along_y[1:-1])]
+    groupings = [F.struct(F.lit(0.0).alias("squared_distance"), number.alias("cluster")) for number in slices]
+    return [means for _, means in _group_means(ranked, x, y, groupings)]
+
+
+def _cuts_passed(column: str, cuts: Sequence[float]) -> Column:
+    return sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
 
-    def slices(axis: str, cuts: Sequence[float]) -> Column:
-        number = sum(((F.col(axis) > cut).cast("int") for cut in cuts[1:-1]), F.lit(0))
-        return F.struct(F.lit(0.0).alias("squared_distance"), number.alias("cluster"))
 
-    groupings = [slices(x, along_x), slices(x, evenly), slices(y, along_y)]
-    return [means for _, means in _group_means(points, x, y, groupings)]
+def _with_rank(points: DataFrame, order: Sequence[str], band: Column) -> tuple[DataFrame, int]:
+    """Number the points from 1, each ``band`` of the order in parallel. Also gives their number."""
+    banded = points.withColumns({"band": band, "rank": F.lit(1)})
+    sizes = dict(banded.groupBy("band").count().collect())
+    below = list(accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0))
+    ranked = running(banded, ["band"], order, {"rank": Fold.SUM})
+    return ranked.withColumn("rank", F.col("rank") + F.get(F.lit(below), "band")), below[-1]
 
 
 def _group_means(points: DataFrame, x: str, y: str, groupings: Sequence[Column]) -> list[tuple[float, Centres]]:

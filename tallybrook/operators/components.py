@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.operators.skew import lookup_join
+from tallybrook.operators.lookup import Lookup
 from tallybrook.storage import materialize
 
 
@@ -18,18 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     themselves are left out.
     """
     edges = materialize(_simplified(edges))
-    merges = []
-    while not edges.isEmpty():
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
+    merges: list[Lookup] = []
+    while (merge := Lookup.materialized(_lowest_neighbours(edges, len(merges)))).size:
         merges.append(merge)
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", merge), "b", merge)))
-    if not merges:
-        return edges.toDF("node", "component")
     # Resolving the smallest merge first keeps all but the last of these joins small.
-    components = merges.pop()
+    components = merges.pop() if merges else merge
     while merges:
-        components = materialize(_renamed(merges.pop(), "component", components))
-    return components
+        components = Lookup.materialized(_renamed(merges.pop().table, "component", components))
+    return components.table
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -37,14 +34,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        return F.struct(F.xxhash64(F.lit(pass_number), end).alias("rank"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+    arcs = edges.toDF("node", "neighbour").union(edges.select("b", "a"))
+    # Every other pass leaves the node itself out. That folds a star at once, instead of halving it.
+    candidate = F.least(ranked("node"), ranked("neighbour")) if pass_number % 2 else ranked("neighbour")
+    return arcs.groupBy("node").agg(F.min(candidate)["node"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, merge.toDF(column, "_merged"), [column], "left")
+def _renamed(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
+    joined = merge.named(column, "_merged").join(rows, [column], "left")
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)

@@ -39,8 +39,7 @@ def faulty(rows: DataFrame) -> DataFrame:
 
 
 def fail_on_fault(rows: DataFrame) -> DataFrame:
-    """Fail the query at the first faulty row, whichever of the columns it goes on to use."""
-    error = F.raise_error(F.concat(F.lit("Bad record: "), F.to_json(F.struct(*rows.columns))))
-    # A generator, unlike a filter or a column, is neither pruned nor moved behind later filters.
-    checked = F.explode(F.array(F.when(F.col(FAULT).isNull(), True).otherwise(error)))
-    return rows.withColumn("_checked", checked).drop(FAULT, "_checked")
+    """Fail the query at the first faulty row, whichever rows and columns it goes on to use."""
+    # Naming the task makes the filter non-deterministic to Spark, which then moves no other filter ahead of it.
+    message = F.format_string("Bad record in task %d: %s", F.spark_partition_id(), F.to_json(F.struct(*rows.columns)))
+    return rows.where(F.when(F.col(FAULT).isNull(), True).otherwise(F.raise_error(message))).drop(FAULT)

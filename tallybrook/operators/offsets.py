@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.operators.changelog import last_per_key
-from tallybrook.operators.skew import lookup_join
+from tallybrook.operators.lookup import Lookup
 
 _PARTITION = ["topic", "partition_no"]
 _POSITION = ["group_id", *_PARTITION]
@@ -28,9 +28,9 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return last_per_key(log, _POSITION, ["commit_no"]).drop("commit_no")
 
 
-def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
+def unread_messages(messages: DataFrame, positions: Lookup) -> DataFrame:
     """The messages at or after their partition's ``next_offset``; all of them where it has none."""
-    placed = lookup_join(messages, positions.select("partition_no", "next_offset"), ["partition_no"], "left")
+    placed = positions.join(messages, ["partition_no"], "left")
     return placed.where(_is_unread(F.col("msg_offset"))).select(*messages.columns)
 
 
@@ -45,18 +45,22 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     blocks = messages.groupBy(*_PARTITION, "block").agg(
         F.count("*").alias("messages"), F.min("appended_at").alias("appended_at")
     )
-    positions = committed_positions(commits)
-    subscriptions = positions.select("group_id", "topic").distinct()
+    positions = Lookup.materialized(committed_positions(commits).select("*", _block_of("next_offset")))
+    subscriptions = Lookup.of(positions.table.select("group_id", "topic").distinct())
 
     ahead = F.col("next_offset").isNull() | (F.col("block") > _block_of("next_offset"))
-    whole_blocks = lookup_join(blocks, subscriptions, ["topic"]).join(positions, _POSITION, "left").select(
-        *_POSITION,
-        "next_offset",
-        F.when(ahead, F.col("messages")).otherwise(0).alias("messages"),
-        F.when(ahead, F.col("appended_at")).alias("appended_at"),
+    whole_blocks = (
+        subscriptions.join(blocks, ["topic"])
+        .join(positions.table.drop("block"), _POSITION, "left")
+        .select(
+            *_POSITION,
+            "next_offset",
+            F.when(ahead, F.col("messages")).otherwise(0).alias("messages"),
+            F.when(ahead, F.col("appended_at")).alias("appended_at"),
+        )
     )
     started_blocks = (
-        lookup_join(messages, positions.select("*", _block_of("next_offset")), [*_PARTITION, "block"])
+        positions.join(messages, [*_PARTITION, "block"])
         .where(_is_unread(F.col("msg_offset")))
         .select(*_POSITION, "next_offset", F.lit(1).alias("messages"), "appended_at")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from tallybrook.frames import Schema, stored_schema
+from tallybrook.frames import Schema, stored_schema, with_computed_once
 from tallybrook.functions.csv import has_line_break, split_fields, unquote
 from tallybrook.functions.numbers import parse_value
 from tallybrook.functions.text import utf8_text
@@ -40,7 +40,7 @@ def check_csv(rows: DataFrame, source: str, schema: Schema) -> DataFrame:
     for position, field in enumerate(schema):
         if not isinstance(field.dataType, StringType):
             checks[f"bad_{field.name}"] = F.col(field.name).isNull() & _field_text(position).isNotNull()
-    typed = _evaluated_once(_with_fields(rows, source), _typed_fields(schema))
+    typed = with_computed_once(_with_fields(rows, source), _typed_fields(schema))
     return flag(typed, checks).drop(_FIELDS)
 
 
@@ -72,8 +72,8 @@ def check_plain_fields(rows: DataFrame, source: str, schema: Schema) -> DataFram
             text = F.when(~text.contains(" "), text)
         values[field.name] = parse_value(text, field.dataType)
         checks[f"bad_{field.name}"] = F.col(field.name).isNull()
-    pieces = _evaluated_once(rows, {_FIELDS: F.split(source, ",", len(schema) + 1)})
-    return flag(_evaluated_once(pieces, values), checks).drop(_FIELDS)
+    pieces = with_computed_once(rows, {_FIELDS: F.split(source, ",", len(schema) + 1)})
+    return flag(with_computed_once(pieces, values), checks).drop(_FIELDS)
 
 
 def without_comments(rows: DataFrame, source: str) -> DataFrame:
@@ -85,7 +85,7 @@ def without_comments(rows: DataFrame, source: str) -> DataFrame:
 def _with_fields(rows: DataFrame, source: str) -> DataFrame:
     text = F.col(_TEXT)
     fields = F.when(~has_line_break(text), split_fields(text))
-    return _evaluated_once(rows.withColumn(_TEXT, utf8_text(F.col(source))), {_FIELDS: fields}).drop(_TEXT)
+    return with_computed_once(rows.withColumn(_TEXT, utf8_text(F.col(source))), {_FIELDS: fields}).drop(_TEXT)
 
 
 def _field_text(position: int) -> Column:
@@ -95,11 +95,3 @@ def _field_text(position: int) -> Column:
 
 def _typed_fields(schema: StructType) -> dict[str, Column]:
     return {field.name: parse_value(_field_text(at), field.dataType) for at, field in enumerate(schema)}
-
-
-def _evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add ``columns`` through a one-row generator.
-
-    Behind a plain projection, every later filter would get its own copy of the parsing.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

@@ -74,11 +74,19 @@ def forecast_daily_cycle(hours: DataFrame, key: str, moment: str, value: str, is
         }
     )
 
-    def product(a: Column, b: Column) -> Column:
-        return F.sum(F.when(F.col("used"), a * b)).over(whole_key)
-
-    gram = [[product(F.col(a), F.col(b)) + (_PENALTIES[a] if a == b else 0) for b in features] for a in features]
-    weights = _solve(gram, [product(F.col(x), y - F.col("level")) for x in features])
+    names = list(features)
+    terms = [*map(F.col, names), y - F.col("level")]
+    products = {
+        f"sum_{i}{j}": F.sum(F.when(F.col("used"), terms[i] * terms[j])).over(whole_key)
+        for i in range(3)
+        for j in range(i, 4)
+    }
+    rows = rows.withColumns(products)
+    gram = [
+        [F.col(f"sum_{min(i, j)}{max(i, j)}") + (_PENALTIES[names[i]] if i == j else 0) for j in range(3)]
+        for i in range(3)
+    ]
+    weights = _solve(gram, [F.col(f"sum_{i}3") for i in range(3)])
     predicted = sum((weight * F.col(x) for weight, x in zip(weights, features, strict=True)), F.col("level"))
     return rows.select(*hours.columns, predicted.alias("predicted"))
 

@@ -27,10 +27,16 @@ class Fold(Enum):
             return F.max_by(name, F.struct(*order))
         return F.sum(name) if self is Fold.SUM else F.max(name)
 
-    def so_far(self, name: str, window: WindowSpec) -> Column:
+    def before(self, name: str, window: WindowSpec) -> Column:
+        """The figure over the rows that precede the current one."""
         if self is Fold.LAST:
-            return F.col(name)
-        return self.total(name, ()).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            return F.lag(name).over(window)
+        return self.total(name, ()).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, earlier: Column, own: Column) -> Column:
+        if self is Fold.LAST:
+            return own
+        return F.coalesce(earlier + own, earlier, own) if self is Fold.SUM else F.greatest(earlier, own)
 
 
 Folds = Mapping[str, Fold]
@@ -74,5 +80,6 @@ def running(
 
 def _scan(rows: DataFrame, groups: Sequence[str], order: Sequence[str], folds: Folds) -> DataFrame:
     window = Window.partitionBy(*groups).orderBy(*order)
-    accumulated = rows.withColumns({name: fold.so_far(name, window) for name, fold in folds.items()})
-    return accumulated.withColumn(PREVIOUS, F.lag(F.struct(*folds)).over(window))
+    earlier = F.struct(*[fold.before(name, window).alias(name) for name, fold in folds.items()])
+    steps = rows.withColumn(PREVIOUS, F.when(F.row_number().over(window) > 1, earlier))
+    return steps.withColumns({name: fold.combine(F.col(PREVIOUS)[name], F.col(name)) for name, fold in folds.items()})

@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType
 
-from tallybrook.session import shuffle_partitions, size_setting
+from tallybrook.session import shuffle_partitions
 
 MIN_SLICE_ROWS = "spark.tallybrook.minSliceRows"
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _POINT = "_point"
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -34,10 +33,10 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
-        """Count and sample ``rows``. There are at most about four cuts for each shuffle partition."""
+        """Count and sample ``rows``. Only the cuts are fetched, and there are about as many as slices at most."""
         spark = rows.sparkSession
         total = rows.count()
-        fair_share = total // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+        fair_share = total // slice_count(spark)
         slice_rows = max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS, "20000")))
         if total <= slice_rows:
             return cls(keys, order, frozenset(), ())
@@ -73,36 +72,9 @@ class HotKeys:
         return rows.drop(_POINT)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
-
-    The table is broadcast if its measured size allows. Otherwise the rows of each hot key are salted
-    over all partitions. The salt is a hash of the whole row, so that a retried task repeats it;
-    give exact copies a column that tells them apart if they can be numerous.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    # Compressed files look smaller to the planner than the table has just proved to be.
-    table = table.hint("merge")
-    hot = HotKeys.find(rows, keys)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    salts = F.when(hot.is_hot, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table``, uncompressed, against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
-    if limit < 0:
-        return False
-    row_bytes = F.lit(8 + 8 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def slice_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut a data set so that hashing them fills the shuffle partitions evenly."""
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def _point(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -6,3 +6,27 @@ that runs it over the recorded tables of a data folder and returns the final res
 
 Each package's ``duckdb_sql`` module states the same results independently, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+
+
+def data_folder_queries() -> dict[str, Callable]:
+    """Every function of ``(spark, data_dir)`` in this package, by name."""
+    return {run.__name__: run for run, parameters in _public_functions() if parameters == ["spark", "data_dir"]}
+
+
+def jobs() -> dict[str, Callable]:
+    """Every function in this package that works within a job, by name."""
+    return {start.__name__: start for start, parameters in _public_functions() if parameters[:1] == ["job"]}
+
+
+def _public_functions() -> Iterator[tuple[Callable, list[str]]]:
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            if function.__module__ == module.name and not name.startswith("_"):
+                yield function, list(inspect.signature(function).parameters)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.frames import with_computed_once
 from tallybrook.functions.avro import parse_avro_string
 from tallybrook.operators.changelog import IS_ADD, last_per_key, retract_rows
 from tallybrook.operators.faults import FAULT, flag, sound
@@ -22,9 +23,9 @@ from tallybrook.streaming.running import emit_running
 def check_user_counts(messages: DataFrame) -> DataFrame:
     """Add ``user_id`` from the key, ``ct`` from the value (null for a delete), and a ``fault``."""
     has_value = F.col("msg_value").isNotNull()
-    checked = check_csv(messages, "msg_value", "user_id STRING, ct BIGINT").withColumns(
-        {"user_id": parse_avro_string(F.col("msg_key")), FAULT: F.when(has_value, F.col(FAULT))}
-    )
+    keyed = with_computed_once(messages, {"user_id": parse_avro_string(F.col("msg_key"))})
+    checked = check_csv(keyed, "msg_value", "unused STRING, ct BIGINT").drop("unused")
+    checked = checked.withColumn(FAULT, F.when(has_value, F.col(FAULT)))
     return flag(checked, {"missing_ct": has_value & F.col("ct").isNull(), "bad_key": F.col("user_id").isNull()})
 
 

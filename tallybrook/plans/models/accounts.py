@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.operators.components import connected_components
-from tallybrook.operators.skew import lookup_join
+from tallybrook.operators.lookup import Lookup
 from tallybrook.sources.tables import read_table
 from tallybrook.storage import materialize
 
@@ -19,17 +19,17 @@ def link_accounts(people: DataFrame) -> DataFrame:
     """
     names = materialize(people.where("user_id IS NOT NULL").select("user_id", "user_name").distinct())
     linking = names.where("user_name != ''")
-    shared = linking.groupBy("user_name").agg(F.min("user_id").alias("b"), F.count("*").alias("users")).where("users > 1")
-    links = lookup_join(linking, materialize(shared.drop("users")), ["user_name"]).select(F.col("user_id").alias("a"), "b")
+    per_name = linking.groupBy("user_name").agg(F.min("user_id").alias("b"), F.count("*").alias("users"))
+    least_users = Lookup.materialized(per_name.where("users > 1").drop("users"))
+    links = least_users.join(linking, ["user_name"]).select(F.col("user_id").alias("a"), "b")
 
     members = connected_components(links).withColumnRenamed("node", "user_id")
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = lookup_join(members, groups, ["component"])
-    return (
-        names.select("user_id")
-        .distinct()
-        .join(grouped, "user_id", "left")
-        .select("user_id", F.coalesce("group_id", "user_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    users = names.select("user_id").distinct().join(Lookup.of(groups).join(members, ["component"]), "user_id", "left")
+    return users.select(
+        "user_id",
+        F.coalesce("group_id", "user_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

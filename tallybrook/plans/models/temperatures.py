@@ -46,7 +46,8 @@ def cluster_sensors(readings: DataFrame, clusters: int = 5) -> DataFrame:
     points = materialize(
         readings.groupBy("id").agg(F.avg("temperature").alias("mean_temp"), F.stddev_pop("temperature").alias("spread"))
     )
-    nearest = nearest_centre(F.col("mean_temp"), F.col("spread"), fit_centres(points, "mean_temp", "spread", clusters))
+    centres = fit_centres(points, "id", "mean_temp", "spread", clusters)
+    nearest = nearest_centre(F.col("mean_temp"), F.col("spread"), centres)
     return points.select(
         "*", nearest["cluster"].alias("cluster"), nearest["x"].alias("centre_mean"), nearest["y"].alias("centre_spread")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.frames import cached, union_all
+from tallybrook.operators.lookup import Lookup
 from tallybrook.operators.offsets import committed_positions, consumer_lag, offset_ranges, unread_messages
 from tallybrook.operators.running import Fold
 from tallybrook.sinks.keyed_table import KeyedTable
@@ -27,31 +28,32 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_lag(messages, read_table(spark, data_dir, "offset_commits"))
 
 
-def positions_of(job: Job) -> KeyedTable:
-    """Where :func:`resume_consumer` has got to in each partition."""
-    return job.table("positions", "partition_no BIGINT, next_offset BIGINT", ["partition_no"])
+def resume_consumer(job: Job, messages: DataFrame, start: DataFrame) -> tuple[AppendLog, KeyedTable]:
+    """Store the messages from each partition's ``next_offset`` in ``start`` on, then move the positions.
 
-
-def resume_consumer(job: Job, messages: DataFrame, start: DataFrame) -> AppendLog:
-    """Store the messages from each partition's ``next_offset`` in ``start`` on, then move the positions."""
+    Returns the stored messages and the positions, from which another job can start.
+    """
     delivered = job.log("messages", messages.schema)
-    positions = positions_of(job)
+    positions = job.table("positions", "partition_no BIGINT, next_offset BIGINT", ["partition_no"])
     # The start is kept apart from the moving positions, because files may bring offsets out of order.
     origin = job.state("start", positions.schema, positions.keys)
     origin.write(start, "start")
-    positions.write(origin.read(), "start")
+    first_offsets = Lookup.of(origin.read())
+    positions.write(first_offsets.table, "start")
 
     def step(new_messages: DataFrame, batch: str) -> None:
-        with cached(unread_messages(new_messages, origin.read())) as unread:
+        with cached(unread_messages(new_messages, first_offsets)) as unread:
             delivered.write(unread, batch)
             reached = unread.select("partition_no", (F.col("msg_offset") + 1).alias("next_offset"))
             positions.write(accumulated(positions, reached, {"next_offset": Fold.MAX}, batch), batch)
 
     job.each_batch("messages", messages, step, cache=False)
-    return delivered
+    return delivered, positions
 
 
-def take_over_group(job: Job, messages: DataFrame, commits: DataFrame, group_id: str, topic_name: str) -> AppendLog:
+def take_over_group(
+    job: Job, messages: DataFrame, commits: DataFrame, group_id: str, topic_name: str
+) -> tuple[AppendLog, KeyedTable]:
     """Deliver the messages that a stopped consumer group has not read, going by its last commits."""
     own_commits = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic_name))
     return resume_consumer(job, messages, committed_positions(own_commits))
@@ -61,7 +63,7 @@ def sensor_topic_resume_from_commits(spark: SparkSession, data_dir: str) -> Data
     """The sensor messages that the group ``stats`` left unread, with their bytes in hexadecimal."""
     messages, commits = stream_table(spark, data_dir, "sensor_messages"), read_table(spark, data_dir, "offset_commits")
     with Job(spark) as job:
-        delivered = take_over_group(job, messages, commits, "stats", "sensor_messages")
+        delivered, _ = take_over_group(job, messages, commits, "stats", "sensor_messages")
     return delivered.read().select(*POSITION, "appended_at", F.hex("msg_value").alias("value_hex"))
 
 

@@ -63,7 +63,7 @@ def sensor_stats_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> KeyedTable:
-    """Add a stream of readings to the ``stored`` figures. A ``seq`` that is delivered again counts once.
+    """Add a stream of readings to the ``stored`` figures. A row that is delivered again counts once.
 
     Merged ``seq`` values are kept in a log. A batch reads only the part of it that lies in the batch's
     own range, which for a new delivery is nothing.
@@ -76,7 +76,7 @@ def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> Keye
     def step(delivery: DataFrame, batch: str) -> None:
         lowest, highest = delivery.agg(F.min("seq"), F.max("seq")).first()
         known = merged.read(before=batch).where(F.col("seq").between(lowest, highest))
-        with cached(delivery.dropDuplicates(["seq"]).join(known, "seq", "left_anti")) as fresh:
+        with cached(delivery.distinct().join(known, "seq", "left_anti")) as fresh:
             quarantine.write(fresh.where("id IS NULL"), batch)
             table.write(accumulated(table, contributions(fresh.where("id IS NOT NULL")), STATS_FOLDS, batch), batch)
             merged.write(fresh, batch)

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method above 8000 bytes, which parsing a wide record in one stage can reach.
+JIT_FRIENDLY_CODEGEN = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(
     name: str = "tallybrook", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -20,6 +23,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **JIT_FRIENDLY_CODEGEN,
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.skew import lookup_join
+from tallybrook.operators.lookup import Lookup
 from tallybrook.session import size_setting
 from tallybrook.sources.files import batches_needed, read_lines, stream_files
 from tallybrook.sources.topics import MESSAGE_SCHEMA
@@ -33,6 +33,8 @@ SCHEMAS = {
 # Unpacked files end their lines with this and nothing else, so that a stray CR stays inside its line.
 UNPACKED_LINE_END = "\n"
 
+_LINES_PER_PART_BITS = 14
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -87,7 +89,7 @@ def unpack_lines(archive: DataFrame) -> str:
 
 
 def unpack_files(archive: DataFrame) -> DataFrame:
-    """Restore the files in a table of ``file_name`` and ``line``, and read them as text.
+    """Restore the files in a table of ``file_name``, ``line_no`` and ``line``, and read them as text.
 
     Each file becomes a folder of parts, so that a huge one is not written by a single task. The
     folder is named by a digest, because a stored name need not be a valid path.
@@ -95,7 +97,7 @@ def unpack_files(archive: DataFrame) -> DataFrame:
     spark = archive.sparkSession
     folder = scratch_path(spark, "files")
     digest = F.sha2("file_name", 256).alias("file")
-    lines = _as_single_lines(archive).select("file_name", "line").hint("rebalance", "file_name")
+    lines = _as_single_lines(archive).repartition("file_name", F.shiftright("line_no", _LINES_PER_PART_BITS))
     lines.select(digest, "line").write.partitionBy("file").text(folder, lineSep=UNPACKED_LINE_END)
 
     parts = read_lines(spark, folder, UNPACKED_LINE_END)
@@ -105,7 +107,7 @@ def unpack_files(archive: DataFrame) -> DataFrame:
         "line",
     )
     names = archive.select("file_name").distinct().select("file_name", digest)
-    return lookup_join(restored, names, ["file"]).drop("file")
+    return Lookup.of(names).join(restored, ["file"]).drop("file")
 
 
 def _as_single_lines(archive: DataFrame) -> DataFrame:

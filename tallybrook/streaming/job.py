@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybrook.frames import Schema, cached
 from tallybrook.operators.faults import fail_on_fault, faulty, sound
-from tallybrook.session import runs_on_one_machine, temporary_settings
+from tallybrook.session import JIT_FRIENDLY_CODEGEN, runs_on_one_machine, temporary_settings
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog, ParquetFolder
 from tallybrook.storage import scratch_path
@@ -25,7 +25,9 @@ _STREAMING_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    **JIT_FRIENDLY_CODEGEN,
 }
 
 
@@ -90,8 +92,8 @@ class Job:
         """
         query_id: Future[str] = Future()
 
-        def process(rows: DataFrame, number: int) -> None:
-            with cached(rows) if cache else nullcontext():
+        def process(micro_batch: DataFrame, number: int) -> None:
+            with cached(micro_batch) if cache else nullcontext(micro_batch) as rows:
                 if cache:
                     rows.count()
                 # Spark turns adaptive execution off for a stateful stream, but the step runs plain batch queries.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,14 @@ from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.streaming.job import Job
 
 
-def publish_appends(job: Job, rows: DataFrame, sinks: Sequence[Sink], name: str = "result") -> None:
-    """Hand the rows of an insert-only stream to every sink. An updating result is refused."""
-    job.each_batch(name, rows, lambda new_rows, batch: _write_all(sinks, new_rows, batch))
+def publish_appends(
+    job: Job, rows: DataFrame, sinks: Sequence[Sink], name: str = "result", stateless: bool = False
+) -> None:
+    """Hand the rows of an insert-only stream to every sink. An updating result is refused.
+
+    Rows of a ``stateless`` stream go straight to a lone sink, without being cached.
+    """
+    job.each_batch(name, rows, partial(_write_all, sinks), cache=len(sinks) > 1 or not stateless)
 
 
 def publish(

@@ -10,13 +10,8 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from tallybrook.frames import stored_schema
 from tallybrook.sources.tables import SCHEMAS
-from tests.compare import avro_bytes
+from tests.helpers import avro_bytes, deliver
 
 FILES_PER_TABLE = 3
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
@@ -51,12 +46,10 @@ LINES = ["", " ", "   ", " a", "a ", "a  b", "a\tb", "a b　", "A a, a", "é e
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every table of a data folder; those that ``tables`` leaves out are empty."""
-    for name, ddl in SCHEMAS.items():
-        schema = pa.schema(field for field in to_arrow_schema(stored_schema(ddl)) if field.name != "headers")
-        (folder / f"{name}.parquet").mkdir(parents=True)
-        for part in range(FILES_PER_TABLE if tables.get(name) else 1):
-            rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])[part::FILES_PER_TABLE]]
-            pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet" / f"{part}.parquet")
+    for name, schema in SCHEMAS.items():
+        rows = tables.get(name, [])
+        for part in range(FILES_PER_TABLE if rows else 1):
+            deliver(folder / f"{name}.parquet", schema, rows[part::FILES_PER_TABLE])
     return str(folder)
 
 

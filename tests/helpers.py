@@ -1,18 +1,22 @@
-"""Comparing DataFrames with expected rows and with DuckDB."""
+"""Building small inputs, and comparing DataFrames with expected rows and with DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallybrook.frames import stored_schema
 from tallybrook.sources.tables import SCHEMAS
 
 
@@ -47,7 +51,7 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows."""
-    actual, expected = frame.toArrow(), database(data_dir).execute(sql).to_arrow_table()
+    actual, expected = frame.toArrow(), database(data_dir).sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     _assert_same(tuples(actual), tuples(expected))
 
@@ -67,3 +71,26 @@ def avro_bytes(value: int | str) -> bytes:
         rest, low_bits = divmod(rest, 128)
         encoded.append(128 + low_bits)
     return bytes([*encoded, rest])
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame by way of Arrow, which needs no Python workers."""
+    return spark.createDataFrame(arrow_table(schema, rows), stored_schema(schema))
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """A row that is shorter than the schema is filled up with nulls."""
+    fields = to_arrow_schema(stored_schema(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=False)) for row in rows], fields)
+
+
+def deliver(folder: Path, schema: str, rows: Iterable[tuple]) -> None:
+    """Add one Parquet file to ``folder``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain(mode)
+    return output.getvalue()

@@ -25,7 +25,7 @@ from tallybrook.plans.totals import duckdb_sql as total_sql
 from tallybrook.plans.totals import people, readings
 from tallybrook.plans.words import counting, ranking
 from tallybrook.plans.words import duckdb_sql as word_sql
-from tests.compare import assert_matches_sql, query, rows_of
+from tests.helpers import assert_matches_sql, query, rows_of
 
 RESULTS = {
     counting.socket_word_count: word_sql.WORD_TOTALS,
