@@ -44,7 +44,8 @@ def stream_files(
     given = {key: value for key, value in options.items() if value is not None}
     files = _files_per_batch(spark)
     limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": _bytes_per_batch(spark)}
-    return reader.options(recursiveFileLookup=True, **limit, **given).load(path)
+    # By default Spark passes over a file that is moved in with a modification time more than a week back.
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **limit, **given).load(path)
 
 
 def batches_needed(folder: Folder) -> int:

@@ -7,11 +7,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.lookup import Lookup
 from tallybrook.session import size_setting
-from tallybrook.sources.files import batches_needed, read_lines, stream_files
+from tallybrook.sources.files import batches_needed, stream_files
 from tallybrook.sources.topics import MESSAGE_SCHEMA
-from tallybrook.storage import Folder, scratch_path
+from tallybrook.storage import Folder, scratch_folder
 
 SCHEMAS = {
     "sensor_readings": "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE, arrived_at TIMESTAMP_NTZ",
@@ -30,11 +29,6 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING",
 }
 
-# Unpacked files end their lines with this and nothing else, so that a stray CR stays inside its line.
-UNPACKED_LINE_END = "\n"
-
-_LINES_PER_PART_BITS = 14
-
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -67,50 +61,18 @@ def ordered_deliveries(spark: SparkSession, data_dir: str, table: str, order: Se
     if deliveries <= 1:
         yield stream_table(spark, data_dir, table)
         return
-    root = scratch_path(spark, table)
-    waiting, delivered = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/delivered")
     files_per_delivery = spark.sparkContext.defaultParallelism
     ranges = read_table(spark, data_dir, table).repartitionByRange(deliveries * files_per_delivery, *order)
     delivery = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_delivery))
-    ranges.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-    delivered.create()
-    for name in waiting.names():
-        if name.startswith("delivery="):
+    with scratch_folder(spark, table) as root:
+        waiting, delivered = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/delivered")
+        ranges.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+        delivered.create()
+        # No size limit here: the files of one delivery are in no order and must be read together.
+        stream = spark.readStream.schema(SCHEMAS[table]).parquet(delivered.path, recursiveFileLookup=True)
+        names = [name for name in waiting.names() if name.startswith("delivery=")]
+        for name in names:
             waiting.move(name, f"{delivered.path}/{name}")
-            # No size limit here: the files of one delivery are in no order and must be read together.
-            yield spark.readStream.schema(SCHEMAS[table]).parquet(delivered.path, recursiveFileLookup=True)
-
-
-def unpack_lines(archive: DataFrame) -> str:
-    """Write a table of ``line`` values out as text files, and return their folder."""
-    folder = scratch_path(archive.sparkSession, "files")
-    _as_single_lines(archive).select("line").write.text(folder, lineSep=UNPACKED_LINE_END)
-    return folder
-
-
-def unpack_files(archive: DataFrame) -> DataFrame:
-    """Restore the files in a table of ``file_name``, ``line_no`` and ``line``, and read them as text.
-
-    Each file becomes a folder of parts, so that a huge one is not written by a single task. The
-    folder is named by a digest, because a stored name need not be a valid path.
-    """
-    spark = archive.sparkSession
-    folder = scratch_path(spark, "files")
-    digest = F.sha2("file_name", 256).alias("file")
-    lines = _as_single_lines(archive).repartition("file_name", F.shiftright("line_no", _LINES_PER_PART_BITS))
-    lines.select(digest, "line").write.partitionBy("file").text(folder, lineSep=UNPACKED_LINE_END)
-
-    parts = read_lines(spark, folder, UNPACKED_LINE_END)
-    restored = parts.select(
-        F.substring(F.substring_index("file_name", "/file=", -1), 1, 64).alias("file"),
-        F.monotonically_increasing_id().alias("position"),
-        "line",
-    )
-    names = archive.select("file_name").distinct().select("file_name", digest)
-    return Lookup.of(names).join(restored, ["file"]).drop("file")
-
-
-def _as_single_lines(archive: DataFrame) -> DataFrame:
-    # A stored line with an LF inside is one unreadable record. With a CR instead it stays exactly that,
-    # where the LF would cut it into two records that might pass for good ones.
-    return archive.withColumn("line", F.replace("line", F.lit("\n"), F.lit("\r")))
+            yield stream
+        if not names:
+            yield stream

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared root, which is removed again when the block ends."""
+    root, _, name = scratch_path(spark, label).rpartition("/")
+    Folder(spark, f"{root}/{name}").create()
+    try:
+        yield f"{root}/{name}"
+    finally:
+        Folder(spark, root).remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back, so that losing an executor loses no work."""
     spark = rows.sparkSession
@@ -50,6 +63,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on a local disk or a network mount, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 

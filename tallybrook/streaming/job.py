@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tallybrook.operators.faults import fail_on_fault, faulty, sound
 from tallybrook.session import JIT_FRIENDLY_CODEGEN, runs_on_one_machine, temporary_settings
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog, ParquetFolder
-from tallybrook.storage import scratch_path
+from tallybrook.storage import Folder, scratch_path
 
 Step = Callable[[DataFrame, str], None]
 
@@ -29,6 +29,14 @@ _STREAMING_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     **JIT_FRIENDLY_CODEGEN,
 }
+# On a mounted file system, Hadoop's default way to rename starts several processes for every checkpoint file.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_MIN_ROWS_PER_TASK = 10_000
 
 
 class UpdatingResultError(ValueError):
@@ -68,7 +76,8 @@ class Job:
 
     def stop(self) -> None:
         for query in self.queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -91,16 +100,16 @@ class Job:
         which a stateful stream needs; a step that reads a stateless one once can do without.
         """
         query_id: Future[str] = Future()
+        # Spark turns adaptive execution off for a stateful stream, but a step runs plain batch queries.
+        step_settings = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
 
         def process(micro_batch: DataFrame, number: int) -> None:
-            with cached(micro_batch) if cache else nullcontext(micro_batch) as rows:
-                if cache:
-                    rows.count()
-                # Spark turns adaptive execution off for a stateful stream, but the step runs plain batch queries.
-                with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": adaptive}):
-                    step(rows, f"{query_id.result()}-{number}")
-
-        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled")
+            with (
+                _computed(micro_batch) if cache else nullcontext(micro_batch) as rows,
+                temporary_settings(rows.sparkSession, step_settings),
+            ):
+                step(rows, f"{query_id.result()}-{number}")
+
         query_id.set_result(self._start(name, stream.writeStream.foreachBatch(process), mode).id)
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> ParquetFolder:
@@ -135,4 +144,13 @@ class Job:
         cores = self.spark.sparkContext.defaultParallelism
         partitions = cores if runs_on_one_machine(self.spark) else max(cores, 200)
         defaults = {**_STREAMING_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+        if Folder(self.spark, self.folder).is_mounted():
+            defaults.update(_MOUNTED_FOLDER_DEFAULTS)
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def _computed(micro_batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch in the cache. A small one is gathered up, or it would write a tiny file per state partition."""
+    with cached(micro_batch) as rows:
+        yield rows.coalesce(rows.count() // _MIN_ROWS_PER_TASK + 1)

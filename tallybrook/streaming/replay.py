@@ -7,8 +7,9 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybrook.sources.tables import ordered_deliveries, stream_table
-from tallybrook.storage import scratch_path
+from tallybrook.sources.archive import restore_lines
+from tallybrook.sources.tables import ordered_deliveries, read_spread, stream_table
+from tallybrook.storage import scratch_folder, scratch_path
 from tallybrook.streaming.job import Job
 
 Output = TypeVar("Output")
@@ -31,3 +32,11 @@ def replay(
         with Job(spark, folder) as job:
             output = start(job, stream)
     return output
+
+
+def replay_files(spark: SparkSession, data_dir: str, table: str, start: Callable[[Job, str], Output]) -> Output:
+    """Restore the text files archived in ``table``, and run ``start(job, folder)`` over them to their end."""
+    with scratch_folder(spark, table) as scratch:
+        folder = restore_lines(read_spread(spark, data_dir, table), scratch)
+        with Job(spark) as job:
+            return start(job, folder)

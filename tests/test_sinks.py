@@ -195,7 +195,8 @@ def test_kafka_options_and_columns(spark):
     records = [(b"k", bytes([n]), 0, n, datetime(2025, 3, 9, tzinfo=UTC)) for n in (3, 1, 2)]
     messages = from_kafka_columns(frame(spark, f"{columns}, headers ARRAY<STRUCT<key: STRING, value: BINARY>>", records))
     assert rows_of(messages)[0] == (0, 3, datetime(2025, 3, 9), b"k", b"\x03", None)
-    assert rows_of(to_kafka_columns(messages, ["msg_offset"])) == [(b"k", bytes([n]), None) for n in (1, 2, 3)]
+    expected = [(b"k", bytes([n]), [{"key": "batch", "value": b"first"}]) for n in (1, 2, 3)]
+    assert rows_of(to_kafka_columns(messages, ["msg_offset"], "first")) == expected
 
 
 @pytest.mark.parametrize(("setting", "shown"), [("all", 3), ("3", 3), ("2", 2)])
