@@ -92,7 +92,7 @@ def _add_command(group, function: Callable, run: Callable) -> argparse.ArgumentP
 
 def _add_job_options(command: argparse.ArgumentParser, function: Callable) -> None:
     command.add_argument("--folder", required=True, help="checkpoints, state and outputs; reuse it to resume")
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '10 seconds'; default: catch up and end")
+    command.add_argument("--every", metavar="INTERVAL", help="such as '10 seconds'; default: catch up and end")
     for parameter in _inputs(function):
         if parameter.name == "password":
             command.epilog = f"The password is read from the environment variable {PASSWORD_VARIABLE}."
@@ -115,10 +115,10 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     given = {**vars(options), "password": os.environ.get(PASSWORD_VARIABLE)}
-    arguments = {
-        parameter.name: _open(spark, parameter.name, options) if _kind(parameter) == "DataFrame" else given[parameter.name]
-        for parameter in _inputs(options.function)
-    }
+    arguments = {}
+    for parameter in _inputs(options.function):
+        is_input = _kind(parameter) == "DataFrame"
+        arguments[parameter.name] = _open(spark, parameter.name, options) if is_input else given[parameter.name]
     with Job(spark, options.folder, options.every) as job:
         options.function(job, **arguments)
 

@@ -100,7 +100,8 @@ def audit_retracts(log: DataFrame, keys: Sequence[str], number: str) -> DataFram
     Gives ``number``, the keys, ``previous_<number>`` and a ``fault`` of ``double_add``,
     ``nothing_to_withdraw`` or ``wrong_values``.
     """
-    steps = running(log.withColumn("_change", F.struct(*other_columns(log, keys))), keys, [number], {"_change": Fold.LAST})
+    changes = log.withColumn("_change", F.struct(*other_columns(log, keys)))
+    steps = running(changes, keys, [number], {"_change": Fold.LAST})
     previous = F.col(PREVIOUS)["_change"]
     follows_add = previous[IS_ADD].eqNullSafe(True)
     matches = F.lit(True)

@@ -13,39 +13,44 @@ from tallybrook.operators.running import Fold, running
 
 Centres = Sequence[tuple[float, float]]
 
+_TRIAL_STEPS = 3
+
 
 def fit_centres(points: DataFrame, key: str, x: str, y: str, clusters: int, tolerance: float = 1e-5) -> Centres:
     """Up to ``clusters`` centres, each within ``tolerance`` of the mean of the points nearest to it.
 
-    Lloyd's iteration runs from three fixed starts at once, one scan per step, and the best result
-    wins: equally full slices along ``x`` (ties cut by the unique ``key``), equally wide ones, and
-    slices along ``y``. Unlike MLlib's random starts, these can never end in a worse fit
-    than those slices.
+    Lloyd's iteration tries three starts in the same scans, and goes on with the best after a few
+    steps: equally full slices along ``x`` (ties cut by the unique ``key``), equally wide ones, and
+    slices along ``y``. Unlike with MLlib's random starts, the fit is never worse than those slices.
     """
-    unfinished = _starts(points, key, x, y, clusters)
-    finished: list[tuple[float, Centres]] = []
-    while unfinished:
-        nearest = [nearest_centre(F.col(x), F.col(y), centres) for centres in unfinished]
-        steps = zip(unfinished, _group_means(points, x, y, nearest), strict=True)
-        unfinished = []
-        for centres, (cost, means) in steps:
-            if len(means) == len(centres) and max(map(math.dist, centres, means)) <= tolerance:
-                finished.append((cost, centres))
-            else:
-                unfinished.append(means)
-    return sorted(min(finished)[1]) if finished else []
+    candidates = _starts(points, key, x, y, clusters)
+    steps = 0
+    while candidates:
+        nearest = [nearest_centre(F.col(x), F.col(y), centres) for centres in candidates]
+        outcomes = sorted(zip(_group_means(points, x, y, nearest), candidates, strict=True))
+        (_, best_means), best = outcomes[0]
+        steps += 1
+        if steps < _TRIAL_STEPS:
+            candidates = [means for (_, means), _ in outcomes]
+        elif len(best_means) == len(best) and max(map(math.dist, best, best_means)) <= tolerance:
+            return sorted(best)
+        else:
+            candidates = [best_means]
+    return []
 
 
 def nearest_centre(x: Column, y: Column, centres: Centres) -> Column:
     """A struct of the ``squared_distance`` to the nearest centre, its number ``cluster``, and its ``x`` and ``y``."""
-    # As one array literal the centres stay out of the generated code, which every step can then reuse.
-    table = F.from_json(F.lit(str([list(centre) for centre in centres])), "array<array<double>>")
-    options = []
-    for number in range(max(len(centres), 1)):
-        at_x, at_y = F.get(F.get(table, number), 0), F.get(F.get(table, number), 1)
-        distance = ((x - at_x) * (x - at_x) + (y - at_y) * (y - at_y)).alias("squared_distance")
-        options.append(F.struct(distance, F.lit(number).alias("cluster"), at_x.alias("x"), at_y.alias("y")))
-    return F.array_min(F.array(*options))
+    options = [
+        F.struct(
+            ((x - at_x) * (x - at_x) + (y - at_y) * (y - at_y)).alias("squared_distance"),
+            F.lit(number).alias("cluster"),
+            F.lit(at_x).alias("x"),
+            F.lit(at_y).alias("y"),
+        )
+        for number, (at_x, at_y) in enumerate(centres or [(math.nan, math.nan)])
+    ]
+    return F.least(*options) if len(options) > 1 else options[0]
 
 
 def _starts(points: DataFrame, key: str, x: str, y: str, clusters: int) -> list[Centres]:

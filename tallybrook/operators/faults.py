@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
-from tallybrook.frames import Schema, declared_schema
+from tallybrook.frames import Schema, declared_schema, other_columns
 
 FAULT = "fault"
 
@@ -16,7 +16,8 @@ FAULT = "fault"
 def flag(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """Give each row without a fault the name of the first check that is true for it."""
     earlier = F.col(FAULT) if FAULT in rows.columns else F.lit(None).cast("string")
-    return rows.withColumn(FAULT, F.coalesce(earlier, *[F.when(failed, name) for name, failed in checks.items()]))
+    fault = F.coalesce(earlier, *[F.when(failed, name) for name, failed in checks.items()])
+    return rows.select(*other_columns(rows, [FAULT]), fault.alias(FAULT))
 
 
 def constraint_checks(schema: Schema) -> dict[str, Column]:

@@ -31,17 +31,19 @@ def check_csv(rows: DataFrame, source: str, schema: Schema) -> DataFrame:
     ``bad_<column>`` for each column.
     """
     schema = stored_schema(schema)
-    checks = {
+    shape_checks = {
         "empty": F.col(source).isNull() | (F.octet_length(source) == 0),
         "unreadable": F.col(_FIELDS).isNull(),
         "too_many_fields": F.array_size(_FIELDS) > len(schema),
         "too_few_fields": F.array_size(_FIELDS) < len(schema),
     }
-    for position, field in enumerate(schema):
-        if not isinstance(field.dataType, StringType):
-            checks[f"bad_{field.name}"] = F.col(field.name).isNull() & _field_text(position).isNotNull()
-    typed = with_computed_once(_with_fields(rows, source), _typed_fields(schema))
-    return flag(typed, checks).drop(_FIELDS)
+    value_checks = {
+        f"bad_{field.name}": F.col(field.name).isNull() & _field_text(position).isNotNull()
+        for position, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
+    }
+    records = flag(_with_fields(rows, source), shape_checks)
+    return flag(with_computed_once(records, _typed_fields(schema)), value_checks).drop(_FIELDS)
 
 
 def decode_csv_leniently(rows: DataFrame, source: str, schema: Schema) -> DataFrame:

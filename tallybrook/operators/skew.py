@@ -1,7 +1,7 @@
-"""Spreading keys that are too big for one task.
+"""Finding the keys that are too big for one task.
 
-Hot keys are found from a sample of fixed size. The sample only decides where rows are processed;
-every row is processed, and results are the same whatever it holds.
+They are found from a sample of fixed size. The sample only decides where rows are processed; every
+row is processed, and results are the same whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallybrook.session import shuffle_partitions
 
@@ -19,63 +19,69 @@ MIN_SLICE_ROWS = "spark.tallybrook.minSliceRows"
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_POINT = "_point"
+_HASH, _CUT_COUNT = "_key_hash", "_cut_count"
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut a data set so that hashing them fills the shuffle partitions evenly."""
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than a fair share of the rows, and where to cut each along ``order``."""
+    """The keys that hold more than one slice of the rows, and where to cut each along ``order``.
+
+    ``cuts`` has a row per hot key, with its hash and a sorted array for each order column. It holds
+    about :func:`slice_count` cuts at most, however large the data and its keys are.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    hashes: frozenset[int]
-    cuts: Sequence[str]
+    cuts: pa.Table
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
-        """Count and sample ``rows``. Only the cuts are fetched, and there are about as many as slices at most."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+        """Count and sample ``rows``; None if no key is hot."""
         spark = rows.sparkSession
         total = rows.count()
-        fair_share = total // slice_count(spark)
-        slice_rows = max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS, "20000")))
+        slice_rows = max(total // slice_count(spark), int(spark.conf.get(MIN_SLICE_ROWS, "20000")))
         if total <= slice_rows:
-            return cls(keys, order, frozenset(), ())
+            return None
         samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        along_key = Window.partitionBy(f"{_POINT}.key_hash").orderBy(_POINT)
+        place = F.row_number().over(Window.partitionBy(_HASH).orderBy(_HASH, *order))
+        points = F.sort_array(F.collect_list(F.struct(*order)))
         cuts = (
             rows.select(*keys, *order)
             .sample(samples_per_slice / slice_rows, seed=0)
-            .select(_point(keys, order).alias(_POINT))
-            .withColumn("ends_slice", F.row_number().over(along_key) % samples_per_slice == 0)
-            .where("ends_slice")
-            .select(_POINT, F.to_json(_POINT))
-            .collect()
+            .select(F.xxhash64(*keys).alias(_HASH), *order)
+            .withColumn("_ends_slice", place % samples_per_slice == 0)
+            .where("_ends_slice")
+            .groupBy(_HASH)
+            .agg(F.count("*").alias(_CUT_COUNT), *[points[name].alias(_cuts_of(name)) for name in order])
+            .toArrow()
         )
-        cuts.sort()
-        return cls(keys, order, frozenset(point.key_hash for point, _ in cuts), [text for _, text in cuts])
-
-    def __bool__(self) -> bool:
-        return bool(self.cuts)
+        return cls(keys, order, cuts) if cuts.num_rows else None
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted(self.hashes))
+        return F.xxhash64(*self.keys).isin(self.cuts[_HASH].to_pylist())
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a slice number that never falls along a key's order, by binary search among the cuts."""
-        rows = rows.withColumns({_POINT: _point(self.keys, self.order), name: F.lit(0)})
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(rows.schema[_POINT].dataType))
-        for bit in reversed(range(len(self.cuts).bit_length())):
+        """Add the number of its key's cuts that lie before each row, found by binary search."""
+        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts))
+        sliced = rows.join(cuts, F.xxhash64(*self.keys) == F.col(_HASH), "left").withColumn(name, F.lit(0))
+        for bit in reversed(range(max(self.cuts[_CUT_COUNT].to_pylist()).bit_length())):
             further = F.col(name) + 2**bit
-            is_beyond = F.get(cuts, further - 1) < F.col(_POINT)
-            rows = rows.withColumn(name, F.when(is_beyond, further).otherwise(F.col(name)))
-        return rows.drop(_POINT)
-
+            sliced = sliced.withColumn(name, F.when(self._is_beyond(further - 1), further).otherwise(F.col(name)))
+        return sliced.select(*rows.columns, name)
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many pieces to cut a data set so that hashing them fills the shuffle partitions evenly."""
-    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    def _is_beyond(self, cut_index: Column) -> Column:
+        is_beyond = F.lit(False)
+        for column in reversed(self.order):
+            cut = F.get(_cuts_of(column), cut_index)
+            is_beyond = (F.col(column) > cut) | ((F.col(column) == cut) & is_beyond)
+        return is_beyond
 
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.xxhash64(*keys).alias("key_hash"), *[F.col(c).alias(f"at_{n}") for n, c in enumerate(order)])
+def _cuts_of(column: str) -> str:
+    return f"_cuts_{column}"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.numbers import floor_to
+from tallybrook.functions.times import epoch_micros
 from tallybrook.operators.running import Folds
 
-# A timedelta for timestamp columns, or a number in the unit of an integer column.
+# A timedelta for a TIMESTAMP_NTZ column, or a number in the unit of an integer column.
 Gap = timedelta | int
 
 
@@ -21,9 +22,11 @@ def short_spans(rows: DataFrame, keys: Sequence[str], time: str, gap: Gap, folds
     No pause inside a slot can exceed the gap. However busy a key is, it is left with no more spans
     than the calendar has slots, which makes it safe to put a key's spans in one window.
     """
-    slot = F.window(time, f"{gap // timedelta(microseconds=1)} microseconds") if isinstance(gap, timedelta) else None
-    slotted = rows.withColumn("_slot", floor_to(F.col(time), gap) if slot is None else slot["start"])
-    return _combine(slotted.withColumns({"first": F.col(time), "last": F.col(time)}), keys, "_slot", folds)
+    if isinstance(gap, timedelta):
+        slot = floor_to(epoch_micros(F.col(time)), gap // timedelta(microseconds=1))
+    else:
+        slot = floor_to(F.col(time), gap)
+    return _combine(rows.withColumns({"_slot": slot, "first": F.col(time), "last": F.col(time)}), keys, "_slot", folds)
 
 
 def with_pauses(spans: DataFrame, keys: Sequence[str], gap: Gap) -> DataFrame:

@@ -10,7 +10,14 @@ from tallybrook.functions.text import site_of
 from tallybrook.functions.times import hour_start
 from tallybrook.operators.changelog import IS_ADD, changed_steps, retract_steps
 from tallybrook.operators.running import Fold, running
-from tallybrook.plans.sensors import LARGEST_STORABLE, STATS_FOLDS, STATS_SCHEMA, contributions, readings_between
+from tallybrook.plans.sensors import (
+    ARRIVAL_ORDER,
+    LARGEST_STORABLE,
+    STATS_FOLDS,
+    STATS_SCHEMA,
+    contributions,
+    readings_between,
+)
 from tallybrook.plans.topics.decoding import decode_people
 from tallybrook.sinks.log import AppendLog
 from tallybrook.sources.tables import read_table
@@ -57,7 +64,7 @@ def log_hourly_changes(job: Job, readings: DataFrame) -> PeriodicChangelog:
 
 def sensor_hourly_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly retract log of the recorded readings, their last hour included."""
-    changelog = replay(spark, data_dir, "sensor_readings", log_hourly_changes, order=["arrived_at", "seq"])
+    changelog = replay(spark, data_dir, "sensor_readings", log_hourly_changes, ARRIVAL_ORDER)
     changelog.close()
     return changelog.read()
 
@@ -65,7 +72,8 @@ def sensor_hourly_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_rolling_sums(job: Job, readings: DataFrame, key: Column, amount: Column) -> AppendLog:
     """Log for every record, in ``seq`` order, the ``cnt`` and the ``total`` amount of its key so far."""
     total_type = readings.select(F.sum(amount)).schema[0].dataType
-    rows = readings.select("seq", key.alias("key"), F.lit(1).cast("long").alias("cnt"), amount.cast(total_type).alias("total"))
+    figures = F.lit(1).cast("long").alias("cnt"), amount.cast(total_type).alias("total")
+    rows = readings.select("seq", key.alias("key"), *figures)
     log = job.log("sums", rows.schema)
     emit_running(job, rows, ["key"], ["seq"], {"cnt": Fold.SUM, "total": Fold.SUM}, log)
     return log

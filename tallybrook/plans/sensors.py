@@ -10,6 +10,7 @@ from tallybrook.operators.running import Fold
 from tallybrook.sinks.database import Database, DatabaseTable
 
 READING_RECORD = "id STRING, ts BIGINT, temperature DOUBLE"
+ARRIVAL_ORDER = ("arrived_at", "seq")
 STATS_SCHEMA = "id STRING, cnt BIGINT, max_temp DOUBLE"
 STATS_FOLDS = {"cnt": Fold.SUM, "max_temp": Fold.MAX}
 

@@ -14,7 +14,7 @@ from tallybrook.functions.times import MINUTE_MS, epoch_millis
 from tallybrook.operators.changelog import last_per_key
 from tallybrook.operators.running import PREVIOUS, Fold
 from tallybrook.operators.spans import merge_spans, short_spans, with_pauses
-from tallybrook.plans.sensors import READING_RECORD, STATS_FOLDS, contributions, readings_between
+from tallybrook.plans.sensors import ARRIVAL_ORDER, READING_RECORD, STATS_FOLDS, contributions, readings_between
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog
 from tallybrook.streaming.job import Job
@@ -23,8 +23,6 @@ from tallybrook.streaming.ranking import keep_leaders
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import emit_running
 
-_ARRIVAL_ORDER = ["arrived_at", "seq"]
-
 
 def log_first_deliveries(job: Job, readings: DataFrame) -> AppendLog:
     """Append the first delivery of each reading, and drop its copies for ever. Needs ``seq`` order.
@@ -36,7 +34,7 @@ def log_first_deliveries(job: Job, readings: DataFrame) -> AppendLog:
     # The clock is fixed for each micro-batch, even across a replay, so it tells which one saw a reading first.
     stamped = readings.withColumn("seen_at", F.current_timestamp())
     firsts = stamped.groupBy("id", "ts", F.col("temperature").alias("compared_as")).agg(
-        F.min("seq").alias("seq"), *[F.min_by(name, "seq").alias(name) for name in ("temperature", "arrived_at", "seen_at")]
+        *[F.min_by(name, "seq").alias(name) for name in ("seq", "temperature", "arrived_at", "seen_at")]
     )
     job.each_batch("readings", firsts.where(F.col("seen_at") == F.current_timestamp()), log.write, "update")
     return log
@@ -71,7 +69,8 @@ def keep_latest_readings(job: Job, readings: DataFrame, tolerance_ms: int = 10 *
     Readings dated more than the tolerance after their arrival are ignored, or they would never be replaced.
     """
     table = job.table("latest", "id STRING, seq BIGINT, ts BIGINT, temperature DOUBLE", ["id"])
-    credible = readings.where(F.col("id").isNotNull() & (F.col("ts") <= epoch_millis(F.col("arrived_at")) + tolerance_ms))
+    is_credible = F.col("ts") <= epoch_millis(F.col("arrived_at")) + tolerance_ms
+    credible = readings.where(F.col("id").isNotNull() & is_credible)
     publish(job, last_per_key(credible.select(*table.schema.names), ["id"], ["ts", "seq"]), ["id"], upsert_to=[table])
     return table
 
@@ -100,14 +99,15 @@ def keep_silences(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable
     and its ``silent_until`` when the sensor comes back.
     """
     limit = timedelta(hours=hours)
-    silences = job.table("silences", "id STRING, silent_from TIMESTAMP_NTZ, silent_until TIMESTAMP_NTZ", ["id", "silent_from"])
+    columns = "id STRING, silent_from TIMESTAMP_NTZ, silent_until TIMESTAMP_NTZ"
+    silences = job.table("silences", columns, ["id", "silent_from"])
     last_heard = job.state("last_heard", "id STRING, last TIMESTAMP_NTZ", ["id"])
 
     def step(arrivals: DataFrame, batch: str) -> None:
         earlier = last_heard.read(before=batch)
         with cached(short_spans(arrivals, ["id"], "arrived_at", limit, {})) as spans:
             heard = spans.unionByName(earlier.withColumn("first", F.col("last")))
-            ended = with_pauses(heard, ["id"], limit).where("paused_since IS NOT NULL").select("id", "paused_since", "first")
+            ended = with_pauses(heard, ["id"], limit).select("id", "paused_since", "first").dropna()
             latest = heard.groupBy("id").agg(F.max("last").alias("last"))
             already_reported = _is_idle(earlier, limit).eqNullSafe(True)
             begun = latest.where(_is_idle(spans, limit) & ~already_reported).select("id", "last", F.lit(None))
@@ -120,7 +120,7 @@ def keep_silences(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable
 
 def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of more than six hours in each sensor's recorded arrivals, finished or not."""
-    return replay(spark, data_dir, "sensor_readings", keep_silences, _ARRIVAL_ORDER).read()
+    return replay(spark, data_dir, "sensor_readings", keep_silences, ARRIVAL_ORDER).read()
 
 
 def keep_active_stats(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable:
@@ -129,7 +129,8 @@ def keep_active_stats(job: Job, readings: DataFrame, hours: float = 6) -> KeyedT
     The table is the job's only state, so that grows with the active sensors and not with history.
     """
     limit = timedelta(hours=hours)
-    active = job.table("active", "id STRING, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ, cnt BIGINT, max_temp DOUBLE", ["id"])
+    columns = "id STRING, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ, cnt BIGINT, max_temp DOUBLE"
+    active = job.table("active", columns, ["id"])
 
     def step(arrivals: DataFrame, batch: str) -> None:
         spans = short_spans(arrivals, ["id"], "arrived_at", limit, STATS_FOLDS).unionByName(active.read(before=batch))
@@ -142,7 +143,7 @@ def keep_active_stats(job: Job, readings: DataFrame, hours: float = 6) -> KeyedT
 
 def sensor_stats_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the sensors still active at the end of the recording, since their last long pause."""
-    active = replay(spark, data_dir, "sensor_readings", keep_active_stats, _ARRIVAL_ORDER)
+    active = replay(spark, data_dir, "sensor_readings", keep_active_stats, ARRIVAL_ORDER)
     return active.read().select("id", F.col("first").alias("active_since"), "cnt", "max_temp")
 
 

@@ -12,7 +12,7 @@ from tallybrook.operators.changelog import upserts_between
 from tallybrook.operators.faults import flag
 from tallybrook.operators.running import Fold
 from tallybrook.operators.spans import merge_spans, short_spans
-from tallybrook.plans.sensors import count_and_maximum
+from tallybrook.plans.sensors import ARRIVAL_ORDER, count_and_maximum
 from tallybrook.plans.totals.people import dated_activity
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.streaming.job import Job
@@ -48,12 +48,13 @@ def keep_event_windows(job: Job, readings: DataFrame, tolerance_ms: int = 10 * M
     accepted = job.screen(flag(readings, checks), name="set_aside").withColumn("measured_at", F.timestamp_millis(ts))
     on_time = accepted.withWatermark("measured_at", f"{2 * tolerance_ms} milliseconds")
     windows = count_and_maximum(on_time, F.window("measured_at", "1 hour"))
-    return _keep_windows(job, windows.select("id", F.unix_millis("window.start").alias("window_start"), "cnt", "max_temp"))
+    start = F.unix_millis("window.start").alias("window_start")
+    return _keep_windows(job, windows.select("id", start, "cnt", "max_temp"))
 
 
 def sensor_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's count and maximum per hour in which its well-timed readings were measured."""
-    return replay(spark, data_dir, "sensor_readings", keep_event_windows, order=["arrived_at", "seq"]).read()
+    return replay(spark, data_dir, "sensor_readings", keep_event_windows, ARRIVAL_ORDER).read()
 
 
 def keep_sliding_windows(job: Job, readings: DataFrame, slide_ms: int = 6 * HOUR_MS, slides: int = 4) -> KeyedTable:

@@ -118,7 +118,7 @@ def sensor_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def repairs(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The ``insert``, ``update`` or ``delete`` that each wrong id of ``stored`` needs, with both versions."""
-    old = stored.select("id", F.lit(True).alias("is_stored"), F.col("cnt").alias("old_cnt"), F.col("max_temp").alias("old_max_temp"))
+    old = stored.selectExpr("id", "true AS is_stored", "cnt AS old_cnt", "max_temp AS old_max_temp")
     new = count_and_maximum(readings.where("id IS NOT NULL")).toDF("id", "new_cnt", "new_max_temp")
     old_max, new_max = F.col("old_max_temp"), F.col("new_max_temp")
     same_maximum = old_max.eqNullSafe(new_max) | (F.abs(old_max - new_max) < _ROUNDING_TOLERANCE)

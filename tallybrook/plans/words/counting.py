@@ -44,7 +44,9 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_totals(documents.select(F.explode(F.split("text", "\n")).alias("line")))
 
 
-def count_words(job: Job, input_folder: str | None = None, host: str | None = None, port: int | None = None) -> KeyedTable:
+def count_words(
+    job: Job, input_folder: str | None = None, host: str | None = None, port: int | None = None
+) -> KeyedTable:
     """Count the words sent to a socket, or in a folder of text files, and print totals as they rise."""
     if input_folder and not host:
         return keep_word_totals(job, stream_lines(job.spark, input_folder))

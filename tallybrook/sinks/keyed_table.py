@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from tallybrook.frames import Schema, conform, empty, having_keys, stored_schema
 from tallybrook.operators.changelog import IS_ADD, as_upserts, current_table
 from tallybrook.sinks.commits import Commit, CommitFolder
+from tallybrook.storage import Folder
 
 _VERSION = "_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MAX_SKIPPED_SNAPSHOTS = 16
 
 
 class KeyedTable:
     """One row per key, stored as a snapshot and the upsert logs of the batches since.
 
-    A batch writes only its changes; after ``snapshot_every`` of them a new snapshot is written.
+    A batch writes only its changes. Once in ``snapshot_every`` batches they are folded into a new
+    snapshot, unless that would rewrite a large table for the sake of a few small changes.
     Because a batch can read the table as it was before that batch, a replayed batch computes what
     it computed the first time. That makes the table usable as the state of a stream.
     """
@@ -52,7 +55,7 @@ class KeyedTable:
         commits = self._live_commits(before=batch)
         if not commits:
             self.replace(changes.where(IS_ADD), batch)
-        elif len(commits) <= self._snapshot_every:
+        elif not self._is_snapshot_due(commits):
             self._commit(changes, batch, _CHANGES)
         else:
             log = self._read_files(commits).unionByName(self._versioned(changes, commits[-1].number + 1))
@@ -67,6 +70,13 @@ class KeyedTable:
         while superseded and self._own_commits and self._own_commits[0].number < superseded[0].number:
             self._folder.remove(self._own_commits.pop(0).name)
 
+    def _is_snapshot_due(self, commits: Sequence[Commit]) -> bool:
+        chances, remainder = divmod(len(commits) - 1, self._snapshot_every)
+        if remainder or not chances:
+            return False
+        snapshot, *changes = (Folder(self.spark, self._folder.path_of(commit)).size() for commit in commits)
+        return 2 * sum(changes) >= snapshot or chances >= _MAX_SKIPPED_SNAPSHOTS
+
     def _commit(self, changes: DataFrame, batch: str, kind: str) -> None:
         if commit := self._folder.next_commit(batch, kind):
             self._folder.add(commit, self._versioned(changes, commit.number).write.parquet)

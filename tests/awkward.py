@@ -20,20 +20,20 @@ START = datetime(2025, 3, 8, 20)
 
 SENSORS = [
     *[None, "", " ", "-", "a", "a ", "A", "null", "~", "a-1", "a-2", "a-3", "a-4", "a-4-x", "b-1", "#c-1", "d,1"],
-    *['e"1', '"', "f\\", "g'1", "line\nbreak", "é-1", "é-1", "￿-1", "\U0001f321-1"],
+    *['e"1', '"', "f\\", "g'1", "line\nbreak", "é-1", "e\u0301-1", "\uffff-1", "\U0001f321-1"],
     *["x" * 20, "x" * 21, "\U0001f321" * 64, "y" * 65, "z" * 600],
 ]
 USERS = [
     *[None, "", " ", "uid", "uid_", "uid_2", "uid_2 ", "uid-3", "uid\n", "UID_4", " uid_5", "#uid", "007"],
-    *['uid"6', "uid,7", "uid\U0001f321", "uid￿", "uid" + "9" * 60, "uid" + "9" * 61, "uid" + "é" * 4200],
+    *['uid"6', "uid,7", "uid\U0001f321", "uid\uffff", "uid" + "9" * 60, "uid" + "9" * 61, "uid" + "é" * 4200],
 ]
-NAMES = [None, "", " ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r", "#1", "é", "é"]
+NAMES = [None, "", " ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r", "#1", "é", "e\u0301"]
 TEMPERATURES = [
     *[None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.005, -1.005, 2.675, 0.125, 1e-7, 999.9, -127.0, 85.0],
     *[-100.0, 200.0, 99999999.99, -99999999.99, 99999999.995, 1e300],
 ]
 TIMESTAMPS = [None, 0, -1, 1, 21_599_999, 4_102_444_799_999, 4_102_444_800_000, 2**53 + 1, LONG_MIN, LONG_MAX]
-INTEGER_FIELDS = ["", '""', " ", " 7 ", "+7", "-0", "007", '"8"', "3.0", "1e3", "\t7", "7L", "٧", "x"]
+INTEGER_FIELDS = ["", '""', " ", " 7 ", "+7", "-0", "007", '"8"', "3.0", "1e3", "\t7", "7L", "\u0667", "x"]
 INTEGER_FIELDS += [str(LONG_MIN), str(LONG_MAX), str(LONG_MAX + 1)]
 DECIMAL_FIELDS = ["", '""', " ", "7.", ".5", ".", "-.5e1", " 1.5E-01 ", '" 2 "', "1e", "1e999", "1e-999", "nan"]
 DECIMAL_FIELDS += ["NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "1_0", "1.005", "-2.675", "4294967295", "ERR"]
@@ -41,7 +41,8 @@ ODD_RECORDS = ["", " ", ",", ",,", ",,,", '""', "id,ts,temperature", "#comment",
 ODD_RECORDS += ["a-1", "a-1,1", "a-1,1,2,", "a-1,1,2,ok", '"a-1,1,2', '"a"b,1,2', 'a"b,1,2', '"a""",1,2', 'a,1,"2']
 ODD_RECORDS += [' "a,1",2', "a\\,1,2", "a,1,2\r", "a,1,2\nb,3,4", '"a\nb",1,2', "a ,1,2", "a,1,2\u0085"]
 ODD_RECORDS += ['"' + 'ab""' * 20_000 + '",1,2']
-LINES = ["", " ", "   ", " a", "a ", "a  b", "a\tb", "a b　", "A a, a", "é é", "a\r", "w" * 5000]
+STORED = [("hot-0", 5, 21.5), ("a", None, None), ("a ", 3, 1.25), ("", 1, None), ("old", None, 2.0)]
+LINES = ["", " ", "   ", " a", "a ", "a  b", "a\tb", "a\u00a0b\u3000", "A a, a", "é e\u0301", "a\r", "w" * 5000]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -64,7 +65,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "person_records": draw.people(),
         "socket_lines": [(3 * seq - 90, moment, draw.line()) for seq, moment in enumerate(draw.moments(400))],
         "stats_changes": draw.changes(),
-        "stored_sensor_stats": [("hot-0", 5, 21.5), ("a", None, None), ("a ", 3, 1.25), ("", 1, None), ("old", None, 2.0)],
+        "stored_sensor_stats": list(STORED),
         "offset_commits": draw.commits(),
         "documents": list(enumerate([None, "", "\n", "a\r\nb \n  \n", *["\n".join(LINES)] * 2])),
     }
@@ -101,7 +102,8 @@ class _Draw(random.Random):
         for seq, moment in enumerate(self.moments(900)):
             arrival = (moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
             ts = self.either(arrival + self.choice([0, -5, 600_000, 600_001, -600_000, -600_001]), TIMESTAMPS, 0.15)
-            reading = self.choice(rows)[1:4] if rows and self.random() < 0.15 else (self.sensor(), ts, self.temperature())
+            is_resent = rows and self.random() < 0.15
+            reading = self.choice(rows)[1:4] if is_resent else (self.sensor(), ts, self.temperature())
             rows.append((7 * seq - 500, *reading, moment))
         end, six_hours = rows[-1][-1], timedelta(hours=6)
         first = [("zero-1", 5, -0.0), ("zero-1", 5, 0.0), ("nulls-1", None, None), ("nulls-1", None, None)]
@@ -116,7 +118,8 @@ class _Draw(random.Random):
         return text or ""
 
     def sensor_record(self):
-        return f"{self.field(self.sensor())},{self.either(17, INTEGER_FIELDS)},{self.either(self.randrange(90), DECIMAL_FIELDS)}"
+        sensor, ts = self.field(self.sensor()), self.either(17, INTEGER_FIELDS)
+        return f"{sensor},{ts},{self.either(self.randrange(90), DECIMAL_FIELDS)}"
 
     def person_record(self):
         name = self.field(self.either("ann", NAMES, 0.7))
@@ -163,16 +166,16 @@ class _Draw(random.Random):
 
     def changes(self):
         rows = [
-            (5 * number - 100, self.random() < 0.6, self.sensor(), self.randrange(2), self.either(1.5, TEMPERATURES, 0.5))
-            for number in range(600)
+            (5 * n - 100, self.random() < 0.6, self.sensor(), self.randrange(2), self.either(1.5, TEMPERATURES, 0.5))
+            for n in range(600)
         ]
         return rows + rows[100:160] + [rows[0]] * 100
 
     def commits(self):
         groups, topics = ["stats", "Stats", ""], ["sensor_messages", "person_messages", "user_count_messages"]
-        rows = [
-            (n, self.choice(groups), self.choice(topics), self.choice([0, 1, 9]), self.either(self.randrange(500) * 900, [None, -3, 10**9]), START)
-            for n in range(40)
-        ]
+        rows = []
+        for number in range(40):
+            position = self.choice(groups), self.choice(topics), self.choice([0, 1, 9])
+            rows.append((number, *position, self.either(self.randrange(500) * 900, [None, -3, 10**9]), START))
         rows += [(50, "stats", "sensor_messages", 0, 65_536, START), (51, "stats", "sensor_messages", 1, None, START)]
         return rows + rows[:10]

@@ -64,7 +64,7 @@ def test_active_users(spark, data_dir):
 
 
 def test_active_users_beyond_what_a_sketch_holds(spark, tmp_path):
-    records = [(f"u{n}", None, 86_400_000 * day) for day in range(2) for n in range(30_000 * day, 60_000 + 30_000 * day)]
+    records = [(f"u{30_000 * day + n}", None, 86_400_000 * day) for day in range(2) for n in range(60_000)]
     assert_active_users(spark, write_tables(tmp_path, {"person_records": records}))
 
 
@@ -77,7 +77,8 @@ def test_percentiles(spark, data_dir):
         assert (count, maximum) == (len(values), values[-1])
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            assert estimate in values[max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)]
+            first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            assert estimate in values[max(first - 1, 0) : last]
 
 
 def test_clusters(spark, data_dir):

@@ -71,7 +71,7 @@ def fields_by_hand(record: str) -> list[str] | None:
 
 
 def test_words_drop_only_trailing_empty_pieces(spark):
-    cases = {"a b a": ["a", "b", "a"], " a  b  ": ["", "a", "", "b"], "": [""], "   ": [], "a\tb ": ["a\tb"], None: None}
+    cases = {"a b": ["a", "b"], " a  b  ": ["", "a", "", "b"], "": [""], "   ": [], "a\tb ": ["a\tb"], None: None}
     assert dict(column_of(spark, "STRING", cases).select("x", words(F.col("x"))).collect()) == cases
 
 
@@ -89,13 +89,18 @@ def test_checked_records_name_their_first_fault(spark):
 
 
 def test_lenient_decoding_keeps_what_it_can_read(spark):
-    messages = column_of(spark, "BINARY", [None, b"\xff,1,2", *[text.encode() for text in [*RECORDS, *SKIPPED_RECORDS]]])
+    messages = column_of(spark, "BINARY", [None, b"\xff,1,2", *map(str.encode, [*RECORDS, *SKIPPED_RECORDS])])
     decoded = decode_csv_leniently(without_comments(messages, "x"), "x", READING_RECORD)
     assert_rows(decoded.drop("x"), [row[:3] for text, row in RECORDS.items() if not text.startswith("#")])
 
 
 def test_plain_fields_ignore_quotes_and_surplus(spark):
-    lines = {'"a,1, 2 ,b"': ('"a', None), ",1,2": ("", None), "a, 1,2": ("a", "bad_ts"), "a,1,": ("a", "bad_temperature")}
+    lines = {
+        '"a,1, 2 ,b"': ('"a', None),
+        ",1,2": ("", None),
+        "a, 1,2": ("a", "bad_ts"),
+        "a,1,": ("a", "bad_temperature"),
+    }
     checked = check_plain_fields(column_of(spark, "STRING", lines), "x", READING_RECORD)
     assert_rows(checked.select("id", "fault"), lines.values())
 
@@ -107,7 +112,8 @@ def test_failing_on_faults_survives_pruning_and_later_filters(spark):
 
 
 def test_avro_longs_at_every_width(spark):
-    numbers = [LONG_MIN, LONG_MAX, *[sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)]]
+    numbers = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)]
+    numbers += [LONG_MIN, LONG_MAX]
     encoded = column_of(spark, "BIGINT", numbers).select("x", avro_long(F.col("x")))
     assert_rows(encoded, [(number, avro_bytes(number)) for number in numbers])
 
@@ -158,13 +164,17 @@ def test_unusable_formats_are_refused(spark, format_name):
 
 
 def test_hundredths_follow_the_decimal_form(spark):
-    numbers = [sign * (base + thousandths) / 1000 for sign in (1, -1) for base in (0, 10**10) for thousandths in range(3000)]
+    numbers = [sign * (base + step) / 1000 for sign in (1, -1) for base in (0, 10**10) for step in range(3000)]
     expected = [(n, int((Decimal(repr(n)) * 100).quantize(Decimal(1), ROUND_HALF_UP))) for n in numbers]
     assert_rows(column_of(spark, "DOUBLE", numbers).select("x", hundredths(F.col("x"))), expected)
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
-    moments = [datetime(2025, 3, 9, 2, 30, 0, 123456), datetime(2025, 11, 2, 6, 30), datetime(1969, 12, 31, 23, 59, 58, 501)]
+    moments = [
+        datetime(2025, 3, 9, 2, 30, 0, 123456),
+        datetime(2025, 11, 2, 6, 30),
+        datetime(1969, 12, 31, 23, 59, 58, 501),
+    ]
     x = F.col("x")
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         computed = column_of(spark, "TIMESTAMP_NTZ", moments).select(

@@ -186,7 +186,8 @@ def test_an_hour_is_logged_when_it_is_over(operator):
 
 
 def test_a_silence_is_reported_while_it_lasts(operator):
-    silences = operator.run_on_rows("sensor_readings", [(1, "a", 0, 0.0, at(0)), (2, None, 0, 0.0, at(7))], keep_silences)
+    first = [(1, "a", 0, 0.0, at(0)), (2, None, 0, 0.0, at(7))]
+    silences = operator.run_on_rows("sensor_readings", first, keep_silences)
     assert_rows(silences.read(), [("a", at(0), None)])
     operator.run_on_rows("sensor_readings", [(3, "a", 0, 0.0, at(8))], keep_silences)
     assert_rows(silences.read(), [("a", at(0), at(8))])
@@ -199,7 +200,8 @@ def test_an_idle_sensor_is_forgotten(operator):
         ((4, "a", 0, 2.0, at(8)),): [("a", 1, 2.0), ("b", 1, 1.0)],
     }
     for rows, expected in deliveries.items():
-        assert_rows(operator.run_on_rows("sensor_readings", rows, keep_active_stats).read().drop("first", "last"), expected)
+        active = operator.run_on_rows("sensor_readings", rows, keep_active_stats)
+        assert_rows(active.read().drop("first", "last"), expected)
 
 
 def test_a_late_record_joins_two_sessions(operator):
@@ -220,7 +222,7 @@ def test_the_watermark_drops_no_accepted_reading(operator):
 
 def test_an_updating_result_cannot_be_appended(operator):
     with pytest.raises(UpdatingResultError):
-        operator.run_on_rows("person_records", [], lambda job, rows: job.append("counts", rows.groupBy("user_id").count()))
+        operator.run_on_rows("person_records", [], lambda job, rows: job.append("counts", rows.groupBy("ts").count()))
 
 
 def test_a_job_with_an_interval_keeps_reading(spark, operator):
@@ -262,7 +264,8 @@ def test_scratch_space_is_the_configured_checkpoint_folder(spark):
 
 def test_command_line_runs_jobs_and_queries(spark, operator, tmp_path, recorded):
     deliver(operator.inbox, SCHEMAS["person_records"], [("a1", None, 1), ("b1", None, 2)])
-    main(["run", "forward_matching_people", f"--people={operator.inbox}", "--pattern=a_", f"--folder={operator.folder}"])
+    options = [f"--people={operator.inbox}", "--pattern=a_", f"--folder={operator.folder}"]
+    main(["run", "forward_matching_people", *options])
     assert_rows(operator.side_output("people"), [("a1", None, 1)])
     main(["query", "topic_offset_range", "--data-dir", recorded, "--output", str(tmp_path / "ranges")])
     assert spark.read.parquet(str(tmp_path / "ranges")).count() > 0

@@ -132,7 +132,8 @@ def test_components_of_chains_stars_and_cycles(spark, as_if_big):
     chain, star, cycle, pair = labels[:300], labels[300:690], labels[690:697], labels[697:699]
     edges = [*zip(chain, chain[1:], strict=False), *[(star[0], leaf) for leaf in star]]
     edges += [*zip(cycle, cycle[1:] + cycle[:1], strict=True), tuple(pair), tuple(pair[::-1]), (labels[-1], labels[-1])]
-    found = connected_components(frame(spark, "a BIGINT, b BIGINT", edges)).groupBy("component").agg(F.collect_set("node"))
+    components = connected_components(frame(spark, "a BIGINT, b BIGINT", edges))
+    found = components.groupBy("component").agg(F.collect_set("node"))
     groups = {component: set(nodes) for component, nodes in found.collect()}
     assert sorted(groups.values(), key=len) == [set(pair), set(cycle), set(chain), set(star)]
     assert all(component in nodes for component, nodes in groups.items())

@@ -60,7 +60,7 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), "id BIGINT")
     log.write(spark.range(1), "first")
     with pytest.raises(Exception, match="lost"):
-        log.write(spark.range(1, 3).select(F.when(F.col("id") < 2, 1).otherwise(F.raise_error("lost")).alias("id")), "next")
+        log.write(spark.range(1, 3).selectExpr("if(id < 2, id, raise_error('lost')) AS id"), "next")
     assert_rows(spark.read.parquet(log.path).select("id"), [(0,)])
     for _ in range(2):
         log.write(spark.range(1, 3), "next")
@@ -189,11 +189,12 @@ def test_messages_without_keys_spread_and_get_distinct_offsets(spark, tmp_path,
 def test_kafka_options_and_columns(spark):
     options = kafka_options("readings", "one.invalid:9092;two.invalid:9092", "stats")
     assert options["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
-    assert (options["subscribe"], options["startingOffsets"], options["groupIdPrefix"]) == ("readings", "earliest", "stats")
+    assert options.items() >= {"subscribe": "readings", "startingOffsets": "earliest", "groupIdPrefix": "stats"}.items()
 
     columns = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
     records = [(b"k", bytes([n]), 0, n, datetime(2025, 3, 9, tzinfo=UTC)) for n in (3, 1, 2)]
-    messages = from_kafka_columns(frame(spark, f"{columns}, headers ARRAY<STRUCT<key: STRING, value: BINARY>>", records))
+    headers = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+    messages = from_kafka_columns(frame(spark, f"{columns}, {headers}", records))
     assert rows_of(messages)[0] == (0, 3, datetime(2025, 3, 9), b"k", b"\x03", None)
     expected = [(b"k", bytes([n]), [{"key": "batch", "value": b"first"}]) for n in (1, 2, 3)]
     assert rows_of(to_kafka_columns(messages, ["msg_offset"], "first")) == expected
