@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybrook import plans
 from tallybrook.session import build_session
@@ -36,6 +37,7 @@ _OPTION_KINDS = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "list[str]": {"nargs": "+"},
+    "Column": {"metavar": "SQL_EXPRESSION"},
     "DataFrame": {"metavar": "PATH"},
 }
 
@@ -114,15 +116,20 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    given = {**vars(options), "password": os.environ.get(PASSWORD_VARIABLE)}
-    arguments = {}
-    for parameter in _inputs(options.function):
-        is_input = _kind(parameter) == "DataFrame"
-        arguments[parameter.name] = _open(spark, parameter.name, options) if is_input else given[parameter.name]
+    arguments = {parameter.name: _argument(spark, parameter, options) for parameter in _inputs(options.function)}
     with Job(spark, options.folder, options.every) as job:
         options.function(job, **arguments)
 
 
+def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:
+    if parameter.name == "password":
+        return os.environ.get(PASSWORD_VARIABLE)
+    if _kind(parameter) == "DataFrame":
+        return _open(spark, parameter.name, options)
+    value = getattr(options, parameter.name)
+    return F.expr(value) if _kind(parameter) == "Column" else value
+
+
 def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
     path = getattr(options, name)
     if name == "messages":

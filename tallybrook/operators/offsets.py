@@ -42,22 +42,18 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     multiply with the number of groups.
     """
     messages = messages.select(*_PARTITION, "msg_offset", "appended_at", _block_of("msg_offset"))
-    blocks = messages.groupBy(*_PARTITION, "block").agg(
+    blocks = messages.groupBy(*_PARTITION, F.col("block").alias("summed_block")).agg(
         F.count("*").alias("messages"), F.min("appended_at").alias("appended_at")
     )
     positions = Lookup.materialized(committed_positions(commits).select("*", _block_of("next_offset")))
     subscriptions = Lookup.of(positions.table.select("group_id", "topic").distinct())
 
-    ahead = F.col("next_offset").isNull() | (F.col("block") > _block_of("next_offset"))
-    whole_blocks = (
-        subscriptions.join(blocks, ["topic"])
-        .join(positions.table.drop("block"), _POSITION, "left")
-        .select(
-            *_POSITION,
-            "next_offset",
-            F.when(ahead, F.col("messages")).otherwise(0).alias("messages"),
-            F.when(ahead, F.col("appended_at")).alias("appended_at"),
-        )
+    ahead = F.col("next_offset").isNull() | (F.col("summed_block") > F.col("block"))
+    whole_blocks = positions.join(subscriptions.join(blocks, ["topic"]), _POSITION, "left").select(
+        *_POSITION,
+        "next_offset",
+        F.when(ahead, F.col("messages")).otherwise(0).alias("messages"),
+        F.when(ahead, F.col("appended_at")).alias("appended_at"),
     )
     started_blocks = (
         positions.join(messages, [*_PARTITION, "block"])

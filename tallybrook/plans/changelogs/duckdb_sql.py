@@ -1,6 +1,14 @@
 """The results of the changelog jobs, stated for DuckDB."""
 
-from tallybrook.plans.duckdb_sql import DECODED_PERSON_MESSAGES, MESSAGE_TEXT, SITE, integer, two_places, with_fields
+from tallybrook.plans.duckdb_sql import (
+    DECODED_PERSON_MESSAGES,
+    DECODED_SENSOR_MESSAGES,
+    MESSAGE_TEXT,
+    SITE,
+    integer,
+    two_places,
+    with_fields,
+)
 
 
 def _retract_log(states: str, key: str, order: str, maximum: str) -> str:
@@ -26,6 +34,11 @@ _HOURLY_SENSOR_STATES = """
     WINDOW w AS (PARTITION BY id ORDER BY hour_start)
 """
 
+_TOPIC_SENSOR_STATES = f"""
+    SELECT partition_no, msg_offset, id, count(id) OVER w AS cnt, max(temperature) OVER w AS max_temp
+    FROM ({DECODED_SENSOR_MESSAGES}) WINDOW w AS (PARTITION BY id ORDER BY partition_no, msg_offset)
+"""
+
 _USER_STATES = f"""
     SELECT partition_no, msg_offset, user_id, count(user_name) OVER w AS cnt, max(ts) OVER w AS max_ts
     FROM ({DECODED_PERSON_MESSAGES}) WINDOW w AS (PARTITION BY user_id ORDER BY partition_no, msg_offset)
@@ -42,6 +55,16 @@ HOURLY_SENSOR_RETRACT_LOG = f"""
 
 USER_RETRACT_LOG = _retract_log(_USER_STATES, "user_id", "partition_no, msg_offset", "max_ts")
 
+TOPIC_SENSOR_RETRACT_LOG = _retract_log(_TOPIC_SENSOR_STATES, "id", "partition_no, msg_offset", "max_temp")
+
+MATCHING_USER_RETRACT_LOG = f"""
+    WITH adds AS (
+        SELECT partition_no, msg_offset, true AS is_add, user_id,
+               row_number() OVER (PARTITION BY user_id ORDER BY partition_no, msg_offset) AS ct
+        FROM ({DECODED_PERSON_MESSAGES}) WHERE user_id LIKE 'uid_%')
+    SELECT * FROM adds UNION ALL SELECT partition_no, msg_offset, false, user_id, ct - 1 FROM adds WHERE ct > 1
+"""
+
 SITE_ROLLING_SUMS = f"""
     SELECT seq, {SITE} AS site, count(*) OVER w AS cnt,
            CAST(sum({two_places("temperature")} * 100) OVER w AS BIGINT) AS sum_hundredths

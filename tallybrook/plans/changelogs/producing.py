@@ -19,6 +19,7 @@ from tallybrook.plans.sensors import (
     readings_between,
 )
 from tallybrook.plans.topics.decoding import decode_people
+from tallybrook.plans.totals.people import USER_FOLDS, user_contributions
 from tallybrook.sinks.log import AppendLog
 from tallybrook.sources.tables import read_table
 from tallybrook.sources.topics import POSITION
@@ -49,10 +50,8 @@ def sensor_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record-by-record retract log of each user's named records and latest timestamp."""
-    people = decode_people(read_table(spark, data_dir, "person_messages")).select(
-        *POSITION, "user_id", F.col("user_name").isNotNull().cast("long").alias("cnt"), F.col("ts").alias("max_ts")
-    )
-    steps = running(materialize(people), ["user_id"], POSITION, {"cnt": Fold.SUM, "max_ts": Fold.MAX})
+    people = decode_people(read_table(spark, data_dir, "person_messages"))
+    steps = running(materialize(user_contributions(people, *POSITION)), ["user_id"], POSITION, USER_FOLDS)
     return retract_steps(steps).select(*POSITION, IS_ADD, "user_id", "cnt", "max_ts")
 
 

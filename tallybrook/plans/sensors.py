@@ -43,16 +43,17 @@ def target_checks(temperature: str) -> dict[str, Column]:
 def embedded_target(stored: DataFrame) -> DatabaseTable:
     """A database table that starts as ``stored``, in an embedded database for local sessions."""
     database = Database.embedded(stored.sparkSession)
-    # Derby counts UTF-16 units, and ignores trailing spaces unless the length is part of the key.
+    # Derby ignores trailing spaces unless the length is part of the key. It also counts UTF-16 units
+    # instead of characters, so the column is roomy and the jobs enforce the limit.
     database.execute(
         """
         CREATE TABLE temp_count (
-            id VARCHAR(128) NOT NULL, cnt BIGINT, max_temp DOUBLE,
+            id VARCHAR(1024) NOT NULL, cnt BIGINT, max_temp DOUBLE,
             id_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(id)),
             PRIMARY KEY (id, id_length)
         )
         """
     )
-    target = DatabaseTable(database, "temp_count", TARGET_SCHEMA, ["id"])
+    target = DatabaseTable(database, "temp_count", "id VARCHAR(512), cnt BIGINT, max_temp DOUBLE", ["id"])
     target.write(stored, "stored")
     return target

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.times import date_of_millis, is_plausible_millis
+from tallybrook.operators.running import Fold
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import ParquetFolder
 from tallybrook.sources.tables import read_table
@@ -15,6 +16,8 @@ from tallybrook.streaming.job import Job
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.replay import replay
 
+USER_FOLDS = {"cnt": Fold.SUM, "max_ts": Fold.MAX}
+
 # A sketch keeps the 2^14 lowest hashes of user ids: 128 KB at most, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -24,6 +27,12 @@ def names_and_latest_time(people: DataFrame) -> DataFrame:
     return people.groupBy("user_id").agg(F.count("user_name").alias("cnt"), F.max("ts").alias("max_ts"))
 
 
+def user_contributions(people: DataFrame, *kept: str) -> DataFrame:
+    """What each record adds to its user's ``cnt`` and ``max_ts`` under ``USER_FOLDS``."""
+    counted = F.col("user_name").isNotNull().cast("long")
+    return people.select(*kept, "user_id", counted.alias("cnt"), F.col("ts").alias("max_ts"))
+
+
 def person_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of named records and latest timestamp."""
     return names_and_latest_time(read_table(spark, data_dir, "person_records"))

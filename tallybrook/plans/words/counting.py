@@ -22,6 +22,15 @@ from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import accumulated, emit_running
 
 
+def open_lines(spark: SparkSession, input_folder: str | None, host: str | None, port: int | None) -> DataFrame:
+    """A stream of lines from whichever of a folder and a socket is given."""
+    if input_folder and not host:
+        return stream_lines(spark, input_folder)
+    if host and port and not input_folder:
+        return stream_socket(spark, host, port)
+    raise ValueError("Give either an input folder, or a host and a port.")
+
+
 def split_words(lines: DataFrame) -> DataFrame:
     """One row per ``word`` of each ``line``, with its position ``word_no`` from 1."""
     kept = other_columns(lines, ["line"])
@@ -48,11 +57,7 @@ def count_words(
     job: Job, input_folder: str | None = None, host: str | None = None, port: int | None = None
 ) -> KeyedTable:
     """Count the words sent to a socket, or in a folder of text files, and print totals as they rise."""
-    if input_folder and not host:
-        return keep_word_totals(job, stream_lines(job.spark, input_folder))
-    if host and port and not input_folder:
-        return keep_word_totals(job, stream_socket(job.spark, host, port))
-    raise ValueError("Give either an input folder, or a host and a port.")
+    return keep_word_totals(job, open_lines(job.spark, input_folder, host, port))
 
 
 def keep_word_totals(job: Job, lines: DataFrame) -> KeyedTable:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybrook.frames import Schema
 from tallybrook.session import size_setting
@@ -14,22 +13,29 @@ from tallybrook.storage import Folder
 BYTES_PER_BATCH = "spark.tallybrook.bytesPerBatch"
 FILES_PER_BATCH = "spark.tallybrook.filesPerBatch"
 
+# Sorts the blocks that a stream of text files is read in: by age of file, then by place in the file.
+BLOCK_ORDER = ("written_at", "file_name", "block_start")
+
 _DEFAULT_BYTES_PER_CORE = 128 * 2**20
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name`` and ``line`` of the text files at ``path``. By default LF, CRLF and CR end a line."""
-    return _named_lines(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
+    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return text.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
 def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Like :func:`read_lines`, also picking up files that arrive later."""
-    return _named_lines(stream_files(spark, path, "text", "value STRING", lineSep=line_end))
+    """Like :func:`read_lines`, also picking up files that arrive later, and with the ``BLOCK_ORDER`` columns."""
+    text = stream_files(spark, path, "text", "value STRING", lineSep=line_end)
+    block = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"]
+    return text.select(*block, "value").toDF(*BLOCK_ORDER, "line")
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Each ``line`` sent by a server. A socket cannot be read again, so its jobs cannot be resumed."""
-    return spark.readStream.format("socket").options(host=host, port=port).load().toDF("line")
+    # One connection is one partition; dealing its lines out to several would lose their order.
+    return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load().toDF("line")
 
 
 def stream_files(
@@ -62,7 +68,3 @@ def _files_per_batch(spark: SparkSession) -> int:
 def _bytes_per_batch(spark: SparkSession) -> int:
     default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return size_setting(spark, BYTES_PER_BATCH, str(default))
-
-
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallybrook.frames import cached
 from tallybrook.operators.running import Folds, running, totals
 from tallybrook.sinks import Sink
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.streaming.job import Job
 
+# The order in which one task reads its rows. A retry repeats it, as long as no shuffle comes first.
+AS_READ = "_as_read"
+
 
 def accumulated(table: KeyedTable, rows: DataFrame, folds: Folds, batch: str) -> DataFrame:
     """For the keys in ``rows``, the table's sums and maxima from before ``batch`` with ``rows`` folded in."""
@@ -42,7 +47,17 @@ def emit_running(
 ) -> None:
     """:func:`running` on a stream: ``emit`` picks what to append to ``sink`` from each batch's rows.
 
-    Rows may come in any order within a micro-batch, but a key's batches must follow ``order``.
+    Rows may come in any order within a micro-batch, but a key's batches must follow ``order``. For
+    sources that number nothing, ``order`` may end in ``AS_READ``.
     """
-    state = job.state(name, totals(stream, keys, folds, order).schema, keys)
-    job.each_batch(name, stream, lambda rows, batch: sink.write(emit(advance(state, rows, order, folds, batch)), batch))
+    state = job.state(name, totals(_numbered(stream), keys, folds, order).schema, keys)
+
+    def step(micro_batch: DataFrame, batch: str) -> None:
+        with cached(_numbered(micro_batch) if AS_READ in order else micro_batch) as rows:
+            sink.write(emit(advance(state, rows, order, folds, batch)), batch)
+
+    job.each_batch(name, stream, step, cache=False)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(AS_READ, F.monotonically_increasing_id())

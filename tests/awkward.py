@@ -132,6 +132,7 @@ class _Draw(random.Random):
             "odd.csv": ODD_RECORDS,
             "one bad line.csv": ["a,1,2", "a,x,2"],
             "": ["a,1,2", "a,1,2"],
+            "marked.csv": ["\ufeffa,1,2"] * 400,
             "../_50%=é" + "n" * 300: [",,"],
         }
         return [(name, 2 * number, line) for name, lines in files.items() for number, line in enumerate(lines)]

@@ -14,7 +14,8 @@ _MESSAGE = "crash injected by the test"
 def crash_and_restart_jobs(monkeypatch: pytest.MonkeyPatch) -> set[tuple[str, str]]:
     """Fail every query's second micro-batch twice: after its first write, then after its last.
 
-    Returns the set in which the crashes are noted.
+    The first micro-batch loses its cached rows after every write instead, as it would with its
+    executors. Returns the set in which the crashes are noted.
     """
     crashes = set()
     add, each_batch, start, wait = CommitFolder.add, Job.each_batch, Job._start, Job.wait
@@ -26,6 +27,8 @@ def crash_and_restart_jobs(monkeypatch: pytest.MonkeyPatch) -> set[tuple[str, st
 
     def add_then_crash(folder, commit, write):
         add(folder, commit, write)
+        if commit.batch.endswith("-0"):
+            folder.spark.catalog.clearCache()
         crash_once(commit.batch, "after the first write")
 
     def each_batch_then_crash(job, name, stream, step, *args, **kwargs):

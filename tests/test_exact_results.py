@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tallybrook.plans.changelogs import duckdb_sql as changelog_sql
-from tallybrook.plans.changelogs import producing, retract_logs, upsert_topics
+from tallybrook.plans.changelogs import producing, retract_logs, tracing, upsert_topics
 from tallybrook.plans.files import duckdb_sql as file_sql
 from tallybrook.plans.files import loading
 from tallybrook.plans.files import publishing as file_jobs
@@ -25,6 +25,8 @@ from tallybrook.plans.totals import duckdb_sql as total_sql
 from tallybrook.plans.totals import people, readings
 from tallybrook.plans.words import counting, ranking
 from tallybrook.plans.words import duckdb_sql as word_sql
+from tallybrook.sources.topics import POSITION
+from tallybrook.streaming.replay import replay
 from tests.helpers import assert_matches_sql, query, rows_of
 
 RESULTS = {
@@ -67,6 +69,8 @@ RESULTS = {
     producing.person_retract_changelog: changelog_sql.USER_RETRACT_LOG,
     producing.sensor_hourly_changelog: changelog_sql.HOURLY_SENSOR_RETRACT_LOG,
     producing.site_rolling_sum: changelog_sql.SITE_ROLLING_SUMS,
+    tracing.sensor_topic_changelog: changelog_sql.TOPIC_SENSOR_RETRACT_LOG,
+    tracing.matching_user_changelog: changelog_sql.MATCHING_USER_RETRACT_LOG,
     retract_logs.retract_log_fold: changelog_sql.FOLDED_RETRACT_LOG,
     retract_logs.retract_log_to_upserts: changelog_sql.RETRACT_LOG_AS_UPSERTS,
     retract_logs.retract_log_audit: changelog_sql.RETRACT_LOG_FAULTS,
@@ -124,6 +128,11 @@ def test_retract_topic_keeps_each_key_in_order_in_one_partition(spark, data_dir)
     assert len(set(dict(places).values())) != 1
 
 
+def test_traced_user_stats_equal_the_log_rebuilt_from_history(spark, awkward):
+    log = replay(spark, awkward, "person_messages", tracing.trace_user_stats, POSITION)
+    assert_matches_sql(log.read(), awkward, changelog_sql.USER_RETRACT_LOG)
+
+
 def test_drift_lines(spark, data_dir):
     actual = {row[0]: row[1:] for row in rows_of(temperatures.sensor_drift_fit(spark, data_dir))}
     expected = {row[0]: pytest.approx(row[1:], rel=1e-9, abs=1e-9) for row in query(data_dir, model_sql.DRIFT_LINES)}

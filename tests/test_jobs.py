@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +13,7 @@ from tallybrook import storage
 from tallybrook.cli import main
 from tallybrook.operators.changelog import standing_rows
 from tallybrook.plans.changelogs.producing import log_hourly_changes
+from tallybrook.plans.changelogs.tracing import trace_sensor_files, trace_words
 from tallybrook.plans.changelogs.upsert_topics import fold_user_counts
 from tallybrook.plans.files.loading import load_files_strictly, stamp_readings
 from tallybrook.plans.files.publishing import index_sensor_files, index_sensor_files_by_sql, store_sensor_files
@@ -21,6 +24,8 @@ from tallybrook.plans.topics.offsets import resume_consumer
 from tallybrook.plans.topics.publishing import print_user_stats, publish_user_counts
 from tallybrook.plans.totals.readings import fan_out_stats, merge_new_readings
 from tallybrook.plans.words.counting import count_words
+from tallybrook.session import temporary_settings
+from tallybrook.sinks.console import CONSOLE_ROWS
 from tallybrook.sources.files import stream_files, stream_socket
 from tallybrook.sources.tables import SCHEMAS
 from tallybrook.sources.topics import MESSAGE_SCHEMA, stream_topic
@@ -86,6 +91,32 @@ def test_index_job_resumes_prints_changes_and_quarantines(operator, tmp_path, ca
     assert_rows(operator.side_output("quarantine").select("line", "fault"), [("s1,x,99", "bad_ts")])
 
 
+def test_words_are_traced_in_the_order_of_their_files(spark, operator, as_if_big, capsys):
+    words = [f"w{number * number % 7}" for number in range(600)]
+    for age, name, part in ((2, "b.txt", words[:200]), (1, "a.txt", words[200:])):
+        (operator.inbox / name).write_text("\n".join(" ".join(part[at : at + 5]) for at in range(0, len(part), 5)))
+        os.utime(operator.inbox / name, (time.time() - age, time.time() - age))
+    with temporary_settings(spark, {CONSOLE_ROWS: "all", "spark.sql.files.maxPartitionBytes": "250"}):
+        operator.run(trace_words, str(operator.inbox))
+    expected = [f"res> ({word},{words[: at + 1].count(word)})" for at, word in enumerate(words)]
+    assert capsys.readouterr().out.splitlines() == expected
+
+
+def test_sensor_files_are_traced_line_by_line(operator, capsys):
+    operator.run_on_text("a,9,-2\nb,1,1\na,1,3\n", trace_sensor_files)
+    operator.run_on_text("a,5,0\n", trace_sensor_files)
+    changes = ["true,(a,1,-2.0)", "true,(b,1,1.0)", "false,(a,1,-2.0)", "true,(a,2,3.0)"]
+    changes += ["false,(a,2,3.0)", "true,(a,3,3.0)"]
+    assert capsys.readouterr().out.splitlines() == [f"res> ({change})" for change in changes]
+
+
+def test_an_old_file_that_is_moved_in_still_counts(operator):
+    operator.run_on_text("a", count_words)
+    (operator.inbox / "old.txt").write_text("a")
+    os.utime(operator.inbox / "old.txt", (1, 1))
+    assert_rows(operator.run(count_words, str(operator.inbox)).read(), [("a", 2)])
+
+
 def test_a_new_job_is_not_mistaken_for_a_replay(spark, tmp_path):
     for name, text in {"first": "a,1,1\n", "second": "b,1,2\n"}.items():
         (tmp_path / name).mkdir()

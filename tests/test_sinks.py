@@ -113,6 +113,13 @@ def test_database_applies_a_batch_whole_or_not_at_all(spark):
     assert database.value("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == "1"
 
 
+def test_database_tolerates_rows_staged_twice(spark):
+    target = embedded_target(frame(spark, STATS_SCHEMA, [("a", 1, 1.0)]))
+    rows = [("a", 2, None), ("b", 3, 3.0), ("b ", 3, 3.0)]
+    target.write(frame(spark, STATS_SCHEMA, rows * 2), "retried")
+    assert_rows(target.read(), rows)
+
+
 def test_database_refuses_names_that_would_need_quoting(spark):
     with pytest.raises(ValueError, match="identifier"):
         DatabaseTable(Database(spark, "jdbc:derby:memory:none"), "t; DROP TABLE u", "id INT", ["id"])
