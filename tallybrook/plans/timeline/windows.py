@@ -45,11 +45,12 @@ def keep_event_windows(job: Job, readings: DataFrame, tolerance_ms: int = 10 * M
         "late": ts < arrival - tolerance_ms,
         "ahead": ts > arrival + tolerance_ms,
     }
-    accepted = job.screen(flag(readings, checks), name="set_aside").withColumn("measured_at", F.timestamp_millis(ts))
-    on_time = accepted.withWatermark("measured_at", f"{2 * tolerance_ms} milliseconds")
-    windows = count_and_maximum(on_time, F.window("measured_at", "1 hour"))
-    start = F.unix_millis("window.start").alias("window_start")
-    return _keep_windows(job, windows.select("id", start, "cnt", "max_temp"))
+    accepted = job.screen(flag(readings, checks), name="set_aside")
+    # Spark's watermark starts at 1970, so the state of any earlier hour is kept as long as that year's first.
+    timed = accepted.withColumn("measured_at", F.timestamp_millis(F.greatest(ts, F.lit(0))))
+    watermarked = timed.withWatermark("measured_at", f"{2 * tolerance_ms} milliseconds")
+    start = floor_to(ts, HOUR_MS).alias("window_start")
+    return _keep_windows(job, count_and_maximum(watermarked, start, F.window("measured_at", "1 hour")).drop("window"))
 
 
 def sensor_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> Keye
     """Add a stream of readings to the ``stored`` figures. A row that is delivered again counts once.
 
     Merged ``seq`` values are kept in a log. A batch reads only the part of it that lies in the batch's
-    own range, which for a new delivery is nothing.
+    own range, which is nothing as long as deliveries come in order.
     """
     table = job.table("stats", STATS_SCHEMA, ["id"])
     table.write(stored, "stored")
@@ -87,10 +89,8 @@ def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> Keye
 
 def sensor_stats_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures with all recorded readings merged in."""
-    stored = read_table(spark, data_dir, "stored_sensor_stats")
-    with Job(spark) as job:
-        table = merge_new_readings(job, stream_table(spark, data_dir, "sensor_readings"), stored)
-    return table.read()
+    start = partial(merge_new_readings, stored=read_table(spark, data_dir, "stored_sensor_stats"))
+    return replay(spark, data_dir, "sensor_readings", start, order=["seq"]).read()
 
 
 def backfill_then_follow(job: Job, history: DataFrame, messages: DataFrame) -> KeyedTable:

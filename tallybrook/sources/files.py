@@ -39,19 +39,21 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, format_name: str, schema: Schema, **options: str | None
+    spark: SparkSession, path: str, format_name: str, schema: Schema, limited: bool = True, **options: str | None
 ) -> DataFrame:
-    """A file, or a folder and all below it, in micro-batches of bounded size."""
+    """A file, or a folder and all below it. Unless ``limited``, a micro-batch takes all new files at once."""
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the path of one file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.format(format_name).schema(schema)
-    given = {key: value for key, value in options.items() if value is not None}
-    files = _files_per_batch(spark)
-    limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": _bytes_per_batch(spark)}
     # By default Spark passes over a file that is moved in with a modification time more than a week back.
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **limit, **given).load(path)
+    settings = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    settings.update((key, value) for key, value in options.items() if value is not None)
+    if limited and _files_per_batch(spark):
+        settings["maxFilesPerTrigger"] = _files_per_batch(spark)
+    elif limited:
+        settings["maxBytesPerTrigger"] = _bytes_per_batch(spark)
+    return spark.readStream.format(format_name).schema(schema).options(**settings).load(path)
 
 
 def batches_needed(folder: Folder) -> int:

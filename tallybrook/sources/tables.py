@@ -57,9 +57,14 @@ def ordered_deliveries(spark: SparkSession, data_dir: str, table: str, order: Se
     Yields the stream each time another range of ``order`` has been delivered; the caller reads it to
     its end before asking for more. A table that fits one micro-batch is streamed where it lies.
     """
+
+    def whole_deliveries(path: str) -> DataFrame:
+        # The files of one delivery are in no order, so they must be read together.
+        return stream_files(spark, path, "parquet", SCHEMAS[table], limited=False)
+
     deliveries = batches_needed(Folder(spark, table_path(data_dir, table)))
     if deliveries <= 1:
-        yield stream_table(spark, data_dir, table)
+        yield whole_deliveries(table_path(data_dir, table))
         return
     files_per_delivery = spark.sparkContext.defaultParallelism
     ranges = read_table(spark, data_dir, table).repartitionByRange(deliveries * files_per_delivery, *order)
@@ -68,8 +73,7 @@ def ordered_deliveries(spark: SparkSession, data_dir: str, table: str, order: Se
         waiting, delivered = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/delivered")
         ranges.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
         delivered.create()
-        # No size limit here: the files of one delivery are in no order and must be read together.
-        stream = spark.readStream.schema(SCHEMAS[table]).parquet(delivered.path, recursiveFileLookup=True)
+        stream = whole_deliveries(delivered.path)
         names = [name for name in waiting.names() if name.startswith("delivery=")]
         for name in names:
             waiting.move(name, f"{delivered.path}/{name}")

@@ -26,7 +26,6 @@ _STREAMING_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     **JIT_FRIENDLY_CODEGEN,
 }
 # On a mounted file system, Hadoop's default way to rename starts several processes for every checkpoint file.
@@ -130,7 +129,7 @@ class Job:
         writer = writer.outputMode(mode).trigger(**self._trigger)
         try:
             # A query copies the session's settings as it starts, so they need to hold no longer than that.
-            with temporary_settings(self.spark, self._unset_defaults()):
+            with temporary_settings(self.spark, self._unset_defaults(mode)):
                 query = writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
         except AnalysisException as error:
             if mode == "append" and (error.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
@@ -139,11 +138,14 @@ class Job:
         self.queries.append(query)
         return query
 
-    def _unset_defaults(self) -> dict[str, str]:
+    def _unset_defaults(self, mode: str) -> dict[str, str]:
         # A checkpoint fixes the number of state partitions for good, and nothing coalesces them.
         cores = self.spark.sparkContext.defaultParallelism
         partitions = cores if runs_on_one_machine(self.spark) else max(cores, 200)
         defaults = {**_STREAMING_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+        if mode != "append":
+            # Only in append mode can a batch without input emit rows.
+            defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         if Folder(self.spark, self.folder).is_mounted():
             defaults.update(_MOUNTED_FOLDER_DEFAULTS)
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}

@@ -33,6 +33,7 @@ TEMPERATURES = [
     *[-100.0, 200.0, 99999999.99, -99999999.99, 99999999.995, 1e300],
 ]
 TIMESTAMPS = [None, 0, -1, 1, 21_599_999, 4_102_444_799_999, 4_102_444_800_000, 2**53 + 1, LONG_MIN, LONG_MAX]
+EARLY = [-1, 599_999, 600_000, -600_001]
 INTEGER_FIELDS = ["", '""', " ", " 7 ", "+7", "-0", "007", '"8"', "3.0", "1e3", "\t7", "7L", "\u0667", "x"]
 INTEGER_FIELDS += [str(LONG_MIN), str(LONG_MAX), str(LONG_MAX + 1)]
 DECIMAL_FIELDS = ["", '""', " ", "7.", ".5", ".", "-.5e1", " 1.5E-01 ", '" 2 "', "1e", "1e999", "1e-999", "nan"]
@@ -110,6 +111,8 @@ class _Draw(random.Random):
         rows += [(LONG_MIN + n, *reading, START) for n, reading in enumerate(first)]
         rows += [(10**6 + n, "edge-1", 1, 1.0, end - n * six_hours) for n in (1, 2)]
         rows += [(10**7 + n, "edge-2", 1, 1.0, end - n * (six_hours + timedelta(microseconds=1))) for n in (1, 2)]
+        epoch = datetime(1970, 1, 1)
+        rows += [(10**8 + n, "early-1", ts, 1.0, epoch - n * timedelta(microseconds=1)) for n, ts in enumerate(EARLY)]
         return [*rows, (LONG_MAX, None, 1, 1.0, end)]
 
     def field(self, text):
@@ -135,7 +138,7 @@ class _Draw(random.Random):
             "marked.csv": ["\ufeffa,1,2"] * 400,
             "../_50%=é" + "n" * 300: [",,"],
         }
-        return [(name, 2 * number, line) for name, lines in files.items() for number, line in enumerate(lines)]
+        return [(name, 10**9 * number, line) for name, lines in files.items() for number, line in enumerate(lines)]
 
     def values(self, record):
         texts = [record() for _ in range(500)] + ODD_RECORDS

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,7 +31,7 @@ from tallybrook.sources.files import stream_files, stream_socket
 from tallybrook.sources.tables import SCHEMAS
 from tallybrook.sources.topics import MESSAGE_SCHEMA, stream_topic
 from tallybrook.streaming.job import Job, UpdatingResultError
-from tallybrook.streaming.replay import replay
+from tallybrook.streaming.replay import replay, replay_files
 from tests.helpers import assert_rows, deliver, frame, rows_of
 
 MIDNIGHT = datetime(1970, 1, 2)
@@ -293,6 +294,17 @@ def test_scratch_space_is_the_configured_checkpoint_folder(spark):
     assert Job(spark).folder.startswith(configured)
 
 
+def test_a_cluster_gets_no_machine_local_scratch_space():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_restored_files_are_removed_after_their_job(spark, recorded):
+    folder = replay_files(spark, recorded, "sensor_lines", lambda job, restored: restored)
+    assert storage.Folder(spark, folder).names() == []
+
+
 def test_command_line_runs_jobs_and_queries(spark, operator, tmp_path, recorded):
     deliver(operator.inbox, SCHEMAS["person_records"], [("a1", None, 1), ("b1", None, 2)])
     options = [f"--people={operator.inbox}", "--pattern=a_", f"--folder={operator.folder}"]
