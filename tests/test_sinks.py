@@ -88,6 +88,17 @@ def test_keyed_table_compacts_and_removes_only_its_own_old_commits(spark, tmp_pa
     assert any(name.endswith("_earlier") for name in names)
 
 
+def test_a_large_table_is_rewritten_only_for_large_changes(spark, tmp_path):
+    def rows(count):
+        return spark.range(count, numPartitions=1).selectExpr("id AS k", f"xxhash64(id, {count}) AS v")
+
+    table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"], snapshot_every=1)
+    for step, count in enumerate([20_000, 1, 2, 3, 19_000, 4]):
+        table.write(rows(count), f"step-{step}")
+    assert [path.name.rpartition("_")[2] for path in sorted(tmp_path.glob("*_snapshot_*"))] == ["step-0", "step-5"]
+    assert_rows(table.read(), dict(rows_of(rows(20_000)) + rows_of(rows(19_000)) + rows_of(rows(4))).items())
+
+
 def test_database_keeps_other_columns_and_reads_in_ranges(spark):
     database = Database.embedded(spark)
     database.execute(
