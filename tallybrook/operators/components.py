@@ -6,27 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.operators.lookup import Lookup
-from tallybrook.storage import materialize
+from tallybrook.storage import materialize, scratch_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, into: str | None = None) -> DataFrame:
     """``node`` and ``component``, one of the component's nodes, for the edges between ``a`` and ``b``.
 
     In each pass, every node merges into the member of its neighbourhood with the lowest hash. That
     is expected to remove at least a quarter of the nodes whatever the graph's shape, so even long
     chains take a logarithmic number of passes, each over fewer edges. Nodes linked only to
-    themselves are left out.
+    themselves are left out. The result is stored in the folder ``into``, or under the shared root.
     """
-    edges = materialize(_simplified(edges))
-    merges: list[Lookup] = []
-    while (merge := Lookup.materialized(_lowest_neighbours(edges, len(merges)))).size:
-        merges.append(merge)
-        edges = materialize(_simplified(_renamed(_renamed(edges, "a", merge), "b", merge)))
-    # Resolving the smallest merge first keeps all but the last of these joins small.
-    components = merges.pop() if merges else merge
-    while merges:
-        components = Lookup.materialized(_renamed(merges.pop().table, "component", components))
-    return components.table
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        edges = materialize(_simplified(edges), folder)
+        merges: list[Lookup] = []
+        while (merge := Lookup.materialized(_lowest_neighbours(edges, len(merges)), folder)).size:
+            merges.append(merge)
+            edges = materialize(_simplified(_renamed(_renamed(edges, "a", merge), "b", merge)), folder)
+        # Resolving the smallest merge first keeps all but the last of these joins small.
+        components = merges.pop() if merges else merge
+        while merges:
+            components = Lookup.materialized(_renamed(merges.pop().table, "component", components), folder)
+        return materialize(components.table, into)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

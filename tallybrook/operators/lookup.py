@@ -30,10 +30,10 @@ class Lookup:
         return cls(table, table.agg(_total_size(table)).first()[0])
 
     @classmethod
-    def materialized(cls, table: DataFrame) -> Lookup:
+    def materialized(cls, table: DataFrame, folder: str | None = None) -> Lookup:
         """Compute a table once, into shared storage, and measure it on the way."""
         measured = Observation()
-        stored = materialize(table.observe(measured, _total_size(table)))
+        stored = materialize(table.observe(measured, _total_size(table)), folder)
         return cls(stored, measured.get["size"])
 
     def named(self, *columns: str) -> Lookup:

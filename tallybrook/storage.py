@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +40,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         Folder(spark, root).remove(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back, so that losing an executor loses no work."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back, so that losing an executor loses no work.
+
+    Rows that are only needed for a while go into a :func:`scratch_folder`, and disappear with it.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = f"{folder or shared_root(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -63,6 +66,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the cluster's default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def is_mounted(self) -> bool:
         """Whether the path is on a local disk or a network mount, as opposed to HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
@@ -86,6 +93,13 @@ class Folder:
         listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create the file ``name``, which must be new, and return its URI."""
+        path = self._files.makeQualified(self._new_path(self._root, name))
+        with closing(self._files.create(path, False)) as stream:
+            stream.write(content)
+        return path.toString()
+
     def move(self, name: str, destination: str) -> None:
         """Rename the entry ``name`` to the full path ``destination``, which must be free."""
         target = self._new_path(destination)
