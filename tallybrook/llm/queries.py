@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from tallybrook.llm.bpe import BpeCodec
 from tallybrook.llm.digest_index import DigestIndex
+from tallybrook.llm.identifiers import IDENTIFIERS, format_spans
+from tallybrook.llm.jaccard_join import ChosenPathJoin
 from tallybrook.llm.language import LanguageIdentifier
+from tallybrook.llm.line_dedup import LineDedup
+from tallybrook.llm.neighbours import ProjectedSearch
 from tallybrook.llm.packing import cut_pieces, pack
 from tallybrook.llm.quality import QualityClassifier
+from tallybrook.llm.sanitising import Sanitiser
 from tallybrook.llm.token_files import read_token_files, write_token_files
 from tallybrook.llm.tokenizing import tokenizer_file
 from tallybrook.sources.tables import table_path
@@ -21,6 +26,7 @@ from tallybrook.storage import scratch_path
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 SEQUENCE_TOKENS, PACKED_END_ID, FILE_END_ID = 1024, 2, 0
 MIN_QUALITY = 0.3
+QUERY_EVERY = 50
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -33,6 +39,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for every fiftieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return ProjectedSearch(k=5).search(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the ``held_out`` quarter."""
     docs, held_out = read(spark, data_dir), _in_fold(2, folds=4)
@@ -52,6 +64,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, by five-word shingles at 0.8."""
+    return ChosenPathJoin().classes(read(spark, data_dir))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that came before, give or take two edits, and the numbers of those lines."""
+    return LineDedup().apply(read(spark, data_dir).select("doc_id", "text"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all spans that sanitising would mask."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("identifiers", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = Sanitiser().find(read(spark, data_dir))
+    return found.select(
+        "doc_id",
+        *[count(kind.name) for kind in IDENTIFIERS],
+        F.sha2(format_spans(F.col("identifiers")), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     folder = scratch_path(spark, "tokens")
