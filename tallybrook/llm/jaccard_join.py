@@ -153,10 +153,10 @@ class ChosenPathJoin:
 
     def _around_pivots(self, members: DataFrame, work: Workspace) -> DataFrame:
         """Mark the members that are candidates of one member of their bucket, which connects them all."""
-        pivots = work.lookup(members.groupBy("bucket").agg(F.min(F.struct("node", "sketch")).alias("pivot")))
+        pivots = work.lookup(members.groupBy("bucket").agg(F.min(F.struct("node", "sketch")).alias("first")))
         positions = F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1))
-        agreeing = F.filter(positions, lambda at: _token(F.col("sketch"), at) == _token(F.col("pivot.sketch"), at))
-        marks = {"is_core": F.size(agreeing) >= self.min_agreement, "pivot": F.col("pivot.node")}
+        agreeing = F.filter(positions, lambda at: _token(F.col("sketch"), at) == _token(F.col("first.sketch"), at))
+        marks = {"is_core": F.size(agreeing) >= self.min_agreement, "pivot": F.col("first.node")}
         return pivots.join(members.select("bucket", "node", "sketch"), ["bucket"]).withColumns(marks)
 
     def _compare_sketches(self, members: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
