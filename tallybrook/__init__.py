@@ -1,3 +1,3 @@
 """Continuously updated per-key figures over files, sockets and topics, published as changelogs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -31,6 +31,7 @@ _STREAM_INPUTS = {
 }
 _BATCH_INPUTS = {"stored": "stored_sensor_stats", "commits": "offset_commits"}
 
+_TABLE_KINDS = ("DataFrame", "OrderedStream")
 _OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
@@ -38,7 +39,7 @@ _OPTION_KINDS = {
     "bool": {"action": "store_true"},
     "list[str]": {"nargs": "+"},
     "Column": {"metavar": "SQL_EXPRESSION"},
-    "DataFrame": {"metavar": "PATH"},
+    **dict.fromkeys(_TABLE_KINDS, {"metavar": "PATH"}),
 }
 
 
@@ -72,7 +73,7 @@ def _kind(parameter: inspect.Parameter) -> str:
 
 
 def _can_be_given(parameter: inspect.Parameter) -> bool:
-    if _kind(parameter) == "DataFrame":
+    if _kind(parameter) in _TABLE_KINDS:
         return parameter.name in ("messages", "history", *_STREAM_INPUTS, *_BATCH_INPUTS)
     return _kind(parameter) in _OPTION_KINDS
 
@@ -124,18 +125,18 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     if parameter.name == "password":
         return os.environ.get(PASSWORD_VARIABLE)
-    if _kind(parameter) == "DataFrame":
-        return _open(spark, parameter.name, options)
+    if _kind(parameter) in _TABLE_KINDS:
+        return _open(spark, parameter.name, options, limited=_kind(parameter) != "OrderedStream")
     value = getattr(options, parameter.name)
     return F.expr(value) if _kind(parameter) == "Column" else value
 
 
-def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
+def _open(spark: SparkSession, name: str, options: argparse.Namespace, limited: bool) -> DataFrame:
     path = getattr(options, name)
     if name == "messages":
-        return stream_topic(spark, path, options.brokers, options.group)
+        return stream_topic(spark, path, options.brokers, options.group, limited)
     if name == "history":
         return read_lines(spark, path)
     if name in _BATCH_INPUTS:
         return spark.read.schema(SCHEMAS[_BATCH_INPUTS[name]]).parquet(path)
-    return stream_files(spark, path, "parquet", SCHEMAS[_STREAM_INPUTS[name]])
+    return stream_files(spark, path, "parquet", SCHEMAS[_STREAM_INPUTS[name]], limited)

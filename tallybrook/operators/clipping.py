@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.operators.lookup import Lookup
 from tallybrook.operators.skew import HotKeys
-from tallybrook.storage import materialize
+from tallybrook.storage import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -69,17 +69,19 @@ class Clipping:
         def with_kept_mean(limits: DataFrame, name: str, term: Column) -> DataFrame:
             kept = marked_by(limits).where(F.col("discarded_in").isNull())
             mean = kept.groupBy(key).agg((F.sum(F.col("copies") * term) / F.sum("copies")).alias(name))
-            return materialize(limits.join(mean, key, "left"))
+            return limits.join(mean, key, "left")
 
         no_limits = F.array().cast("array<struct<mean: double, reach: double>>")
-        limits = materialize(counts.select(key).distinct().withColumn("limits", no_limits))
-        for _ in range(self.passes):
-            centred = with_kept_mean(limits, "mean", F.col("value"))
-            spread = with_kept_mean(centred, "variance", (F.col("value") - F.col("mean")) ** 2)
-            limit = F.struct("mean", self._reach(F.col("variance")).alias("reach"))
-            limits = spread.select(key, F.array_append("limits", limit).alias("limits"))
-            if marked_by(limits).where(F.col("discarded_in") == F.array_size("limits")).isEmpty():
-                break
+        with scratch_folder(counts.sparkSession, "clipping") as folder:
+            limits = materialize(counts.select(key).distinct().withColumn("limits", no_limits), folder)
+            for _ in range(self.passes):
+                centred = materialize(with_kept_mean(limits, "mean", F.col("value")), folder)
+                spread = materialize(with_kept_mean(centred, "variance", (F.col("value") - F.col("mean")) ** 2), folder)
+                limit = F.struct("mean", self._reach(F.col("variance")).alias("reach"))
+                limits = spread.select(key, F.array_append("limits", limit).alias("limits"))
+                if marked_by(limits).where(F.col("discarded_in") == F.array_size("limits")).isEmpty():
+                    break
+            limits = materialize(limits)
         return marked_by(limits).drop("limits").withColumn(key, F.col(key)[key])
 
     def _reach(self, variance: Column) -> Column:

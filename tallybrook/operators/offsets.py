@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybrook.operators.changelog import last_per_key
 from tallybrook.operators.lookup import Lookup
+from tallybrook.operators.running import PREVIOUS, Fold, running
+from tallybrook.storage import materialize
 
 _PARTITION = ["topic", "partition_no"]
 _POSITION = ["group_id", *_PARTITION]
@@ -67,6 +69,36 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """The commits that move a group back from its ``previous_offset``, and how many messages it will ``read_twice``.
+
+    A null ``next_offset`` goes back to the earliest message. Rows of ``commits`` that share a number are copies.
+    """
+    steps = running(materialize(commits.distinct()), _POSITION, ["commit_no"], {"next_offset": Fold.LAST})
+    moves = steps.withColumn("previous_offset", F.col(PREVIOUS)["next_offset"]).drop(PREVIOUS)
+    back = materialize(moves.where("coalesce(next_offset < previous_offset, previous_offset IS NOT NULL)"))
+    ends = back.select(*_PARTITION, F.explode(F.array("previous_offset", "next_offset")).alias("msg_offset"))
+    ranks = Lookup.materialized(_messages_before(messages, ends.dropna().distinct()))
+    for end in ("previous_offset", "next_offset"):
+        back = ranks.named(*_PARTITION, end, f"before_{end}").join(back, [*_PARTITION, end], "left")
+    read_twice = F.col("before_previous_offset") - F.coalesce("before_next_offset", F.lit(0))
+    return back.select(*commits.columns, "previous_offset", read_twice.alias("read_twice"))
+
+
+def _messages_before(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each ``msg_offset`` in ``marks``, how many messages of its partition lie before it.
+
+    A block of offsets without a mark enters the running count as a single row.
+    """
+    marked = Lookup.of(marks.select(*_PARTITION, _block_of("msg_offset"), F.lit(True).alias("has_mark")).distinct())
+    placed = marked.join(messages.select(*marks.columns, _block_of("msg_offset")), [*_PARTITION, "block"], "left")
+    offset = F.when(F.col("has_mark"), F.col("msg_offset")).otherwise(F.shiftleft("block", _BLOCK_BITS))
+    counts = placed.groupBy(*_PARTITION, offset.alias("msg_offset")).agg(F.count("*").alias("size"))
+    steps = materialize(counts.union(marks.withColumn("size", F.lit(0))).withColumn("before", F.col("size")))
+    counted = running(steps, _PARTITION, ["msg_offset", "size"], {"before": Fold.SUM})
+    return counted.where("size = 0").select(*marks.columns, "before")
+
+
 def _is_unread(offset: Column) -> Column:
     return F.col("next_offset").isNull() | (offset >= F.col("next_offset"))
 

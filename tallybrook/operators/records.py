@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import BinaryType, IntegralType, StringType, StructType
 
 from tallybrook.frames import Schema, stored_schema, with_computed_once
 from tallybrook.functions.csv import has_line_break, split_fields, unquote
@@ -78,6 +78,17 @@ def check_plain_fields(rows: DataFrame, source: str, schema: Schema) -> DataFram
     return flag(with_computed_once(pieces, values), checks).drop(_FIELDS)
 
 
+def check_raw(rows: DataFrame, source: str, schema: Schema) -> DataFrame:
+    """Add all of ``source`` as the only column of ``schema``, and a ``fault`` if it is no value of that type."""
+    field, *others = stored_schema(schema)
+    if others:
+        raise ValueError(f"The raw format holds exactly one column, not {1 + len(others)}.")
+    raw = F.col(source)
+    value = raw.cast("binary") if field.dataType == BinaryType() else parse_value(utf8_text(raw), field.dataType)
+    is_invalid = F.col(field.name).isNull() & raw.isNotNull()
+    return flag(with_computed_once(rows, {field.name: value}), {f"bad_{field.name}": is_invalid})
+
+
 def without_comments(rows: DataFrame, source: str) -> DataFrame:
     """Drop the rows whose record has ``#`` as its very first character."""
     record = F.col(source).cast("string")

@@ -115,7 +115,7 @@ SITE_ROLLUP = f"""
 """
 
 # The length prefix ends at the first byte below 0x80; a zero there would be padding.
-_VALID_USER_COUNTS = f"""
+VALID_USER_COUNTS = f"""
     WITH prefixed AS (
         SELECT *, regexp_extract(hex(msg_key), '^([89A-F].)*[0-7].') AS prefix
         FROM ({with_fields("user_count_messages", MESSAGE_TEXT)})),
@@ -124,13 +124,13 @@ _VALID_USER_COUNTS = f"""
                list_sum(list_transform(range(length(prefix) // 2),
                    lambda i: (CAST('0x' || prefix[2 * i + 1:2 * i + 2] AS INT) & 127) * 128 ** i)) AS zigzag
         FROM prefixed)
-    SELECT partition_no, msg_offset, user_id, ct FROM decoded
+    SELECT partition_no, msg_offset, appended_at, user_id, ct FROM decoded
     WHERE zigzag = 2 * strlen(user_id) AND (prefix = '00' OR NOT ends_with(prefix, '00'))
       AND (msg_value IS NULL OR (len(f) = 2 AND ct IS NOT NULL))
 """
 
 FOLDED_UPSERT_TOPIC = f"""
-    SELECT user_id, ct FROM ({_VALID_USER_COUNTS})
+    SELECT user_id, ct FROM ({VALID_USER_COUNTS})
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY partition_no DESC, msg_offset DESC) = 1
         AND ct IS NOT NULL
 """
@@ -138,7 +138,15 @@ FOLDED_UPSERT_TOPIC = f"""
 UPSERT_TOPIC_AS_RETRACT_LOG = f"""
     WITH steps AS (
         SELECT *, lag(ct) OVER (PARTITION BY user_id ORDER BY partition_no, msg_offset) AS old_ct
-        FROM ({_VALID_USER_COUNTS}) QUALIFY old_ct IS DISTINCT FROM ct)
+        FROM ({VALID_USER_COUNTS}) QUALIFY old_ct IS DISTINCT FROM ct)
     SELECT partition_no, msg_offset, true AS is_add, user_id, ct FROM steps WHERE ct IS NOT NULL
     UNION ALL SELECT partition_no, msg_offset, false, user_id, old_ct FROM steps WHERE old_ct IS NOT NULL
 """
+
+COMPACTED_UPSERT_TOPIC = """
+    SELECT partition_no, msg_offset, appended_at, hex(msg_key) AS key_hex, hex(msg_value) AS value_hex
+    FROM user_count_messages WHERE msg_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY partition_no DESC, msg_offset DESC) = 1
+        AND (msg_value IS NOT NULL
+             OR appended_at + INTERVAL 24 HOUR >= (SELECT max(appended_at) FROM user_count_messages))
+"""

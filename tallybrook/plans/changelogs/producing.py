@@ -10,14 +10,7 @@ from tallybrook.functions.text import site_of
 from tallybrook.functions.times import hour_start
 from tallybrook.operators.changelog import IS_ADD, changed_steps, retract_steps
 from tallybrook.operators.running import Fold, running
-from tallybrook.plans.sensors import (
-    ARRIVAL_ORDER,
-    LARGEST_STORABLE,
-    STATS_FOLDS,
-    STATS_SCHEMA,
-    contributions,
-    readings_between,
-)
+from tallybrook.plans.sensors import LARGEST_STORABLE, STATS_FOLDS, STATS_SCHEMA, contributions, readings_between
 from tallybrook.plans.topics.decoding import decode_people
 from tallybrook.plans.totals.people import USER_FOLDS, user_contributions
 from tallybrook.sinks.log import AppendLog
@@ -25,12 +18,13 @@ from tallybrook.sources.tables import read_table
 from tallybrook.sources.topics import POSITION
 from tallybrook.storage import materialize
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import OrderedStream
 from tallybrook.streaming.periodic import PeriodicChangelog
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import emit_running
 
 
-def log_sensor_changes(job: Job, readings: DataFrame) -> AppendLog:
+def log_sensor_changes(job: Job, readings: OrderedStream) -> AppendLog:
     """Log a withdrawal and an add for each reading that changes its sensor's figures, in ``seq`` order."""
     log = job.log("changes", f"seq BIGINT, {IS_ADD} BOOLEAN, {STATS_SCHEMA}")
     emit_running(job, contributions(readings, "seq"), ["id"], ["seq"], STATS_FOLDS, log, retract_steps)
@@ -39,7 +33,7 @@ def log_sensor_changes(job: Job, readings: DataFrame) -> AppendLog:
 
 def sensor_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record-by-record retract log of the recorded readings."""
-    return replay(spark, data_dir, "sensor_readings", log_sensor_changes, order=["seq"]).read()
+    return replay(spark, data_dir, "sensor_readings", log_sensor_changes, ordered=True).read()
 
 
 def sensor_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +49,7 @@ def person_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return retract_steps(steps).select(*POSITION, IS_ADD, "user_id", "cnt", "max_ts")
 
 
-def log_hourly_changes(job: Job, readings: DataFrame) -> PeriodicChangelog:
+def log_hourly_changes(job: Job, readings: OrderedStream) -> PeriodicChangelog:
     """Log at most one withdrawal and one add per sensor and hour. Readings must come in arrival order."""
     rows = contributions(readings, hour_start(F.col("arrived_at")).alias("hour_start"))
     return PeriodicChangelog(job, rows, ["id"], "hour_start", STATS_FOLDS).start()
@@ -63,12 +57,12 @@ def log_hourly_changes(job: Job, readings: DataFrame) -> PeriodicChangelog:
 
 def sensor_hourly_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly retract log of the recorded readings, their last hour included."""
-    changelog = replay(spark, data_dir, "sensor_readings", log_hourly_changes, ARRIVAL_ORDER)
+    changelog = replay(spark, data_dir, "sensor_readings", log_hourly_changes, ordered=True)
     changelog.close()
     return changelog.read()
 
 
-def log_rolling_sums(job: Job, readings: DataFrame, key: Column, amount: Column) -> AppendLog:
+def log_rolling_sums(job: Job, readings: OrderedStream, key: Column, amount: Column) -> AppendLog:
     """Log for every record, in ``seq`` order, the ``cnt`` and the ``total`` amount of its key so far."""
     total_type = readings.select(F.sum(amount)).schema[0].dataType
     figures = F.lit(1).cast("long").alias("cnt"), amount.cast(total_type).alias("total")
@@ -78,7 +72,7 @@ def log_rolling_sums(job: Job, readings: DataFrame, key: Column, amount: Column)
     return log
 
 
-def log_site_sums(job: Job, readings: DataFrame) -> AppendLog:
+def log_site_sums(job: Job, readings: OrderedStream) -> AppendLog:
     """Log each site's rolling sum of temperatures, in whole hundredths so that batching cannot change it."""
     usable = readings_between(readings, -LARGEST_STORABLE, LARGEST_STORABLE)
     return log_rolling_sums(job, usable, site_of(F.col("id")), hundredths(F.col("temperature")))
@@ -86,5 +80,5 @@ def log_site_sums(job: Job, readings: DataFrame) -> AppendLog:
 
 def site_rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and temperature sum of its site at every usable recorded reading."""
-    log = replay(spark, data_dir, "sensor_readings", log_site_sums, order=["seq"])
+    log = replay(spark, data_dir, "sensor_readings", log_site_sums, ordered=True)
     return log.read().withColumnsRenamed({"key": "site", "total": "sum_hundredths"})

@@ -1,30 +1,34 @@
 """The aggregates of the whole jobs, logged and printed for every record instead of every micro-batch.
 
 Records count in the order of their source: files by age and then line by line, a socket as it sends,
-and a topic by partition and offset.
+and a topic by partition and offset among the messages that have arrived since the last batch. A job
+that is ``quiet`` only logs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.frames import cached
 from tallybrook.operators.changelog import IS_ADD, changed_steps, retract_steps
-from tallybrook.operators.records import check_csv
+from tallybrook.operators.faults import FAULT
 from tallybrook.operators.running import Fold, Folds
-from tallybrook.plans.sensors import READING_RECORD, STATS_FOLDS, STATS_SCHEMA, contributions
+from tallybrook.plans.files.loading import checked_lines
+from tallybrook.plans.sensors import STATS_FOLDS, STATS_SCHEMA, contributions
 from tallybrook.plans.topics.decoding import decode_people, decode_readings
 from tallybrook.plans.totals.people import USER_FOLDS, user_contributions
 from tallybrook.plans.words.counting import open_lines, split_words
 from tallybrook.sinks.console import Console
 from tallybrook.sinks.log import AppendLog
-from tallybrook.sources.files import BLOCK_ORDER, stream_lines
+from tallybrook.sources.files import BLOCK_ORDER
 from tallybrook.sources.topics import POSITION
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import OrderedStream
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import AS_READ, emit_running
 
@@ -35,7 +39,7 @@ def trace_words(
     job: Job, input_folder: str | None = None, host: str | None = None, port: int | None = None
 ) -> AppendLog:
     """Print a word's new total for each word read from a socket or a folder."""
-    lines = open_lines(job.spark, input_folder, host, port)
+    lines = open_lines(job.spark, input_folder, host, port, limited=False)
     block = BLOCK_ORDER if input_folder else ()
     occurrences = split_words(lines).select(*block, "word", F.lit(1).alias("total"))
     trace = _Trace(job, "res", "word STRING, total BIGINT", [*block, AS_READ])
@@ -44,38 +48,38 @@ def trace_words(
 
 def trace_sensor_files(job: Job, input_folder: str, fail_on_bad_line: bool = False) -> AppendLog:
     """Print the change that each line of the sensor files makes to its sensor's count and maximum."""
-    readings = job.screen(check_csv(stream_lines(job.spark, input_folder), "line", READING_RECORD), fail_on_bad_line)
+    readings = checked_lines(job.spark, input_folder, fail_on_bad_line, limited=False)
     trace = _Trace(job, "res", f"{IS_ADD} BOOLEAN, {STATS_SCHEMA}", [*BLOCK_ORDER, AS_READ])
-    return trace.start(contributions(readings, *BLOCK_ORDER), "id", STATS_FOLDS)
+    return trace.start(contributions(readings, *BLOCK_ORDER, "line", FAULT), "id", STATS_FOLDS)
 
 
-def trace_sensor_topic(job: Job, messages: DataFrame) -> AppendLog:
+def trace_sensor_topic(job: Job, messages: OrderedStream, quiet: bool = False) -> AppendLog:
     """Print the change that each sensor message makes to its sensor's count and maximum."""
-    trace = _Trace(job, "res", f"{_TOPIC_CHANGE}, {STATS_SCHEMA}", POSITION)
+    trace = _Trace(job, "res", f"{_TOPIC_CHANGE}, {STATS_SCHEMA}", POSITION, quiet)
     return trace.start(contributions(decode_readings(messages), *POSITION), "id", STATS_FOLDS)
 
 
 def sensor_topic_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message-by-message retract log of each sensor's figures in the recorded sensor topic."""
-    return replay(spark, data_dir, "sensor_messages", trace_sensor_topic, POSITION).read()
+    return replay(spark, data_dir, "sensor_messages", partial(trace_sensor_topic, quiet=True), ordered=True).read()
 
 
-def trace_user_stats(job: Job, messages: DataFrame) -> AppendLog:
+def trace_user_stats(job: Job, messages: OrderedStream, quiet: bool = False) -> AppendLog:
     """Print the change that each person message makes to its user's name count and latest timestamp."""
-    trace = _Trace(job, "t1", f"{_TOPIC_CHANGE}, user_id STRING, cnt BIGINT, max_ts BIGINT", POSITION)
+    trace = _Trace(job, "t1", f"{_TOPIC_CHANGE}, user_id STRING, cnt BIGINT, max_ts BIGINT", POSITION, quiet)
     return trace.start(user_contributions(decode_people(messages), *POSITION), "user_id", USER_FOLDS)
 
 
-def trace_user_counts(job: Job, messages: DataFrame, pattern: str = "uid_%") -> AppendLog:
+def trace_user_counts(job: Job, messages: OrderedStream, pattern: str = "uid_%", quiet: bool = False) -> AppendLog:
     """Print the change that each person message makes to the count of a user whose id is LIKE ``pattern``."""
     matching = decode_people(messages).where(F.col("user_id").like(pattern))
-    trace = _Trace(job, "agg", f"{_TOPIC_CHANGE}, user_id STRING, ct BIGINT", POSITION)
+    trace = _Trace(job, "agg", f"{_TOPIC_CHANGE}, user_id STRING, ct BIGINT", POSITION, quiet)
     return trace.start(matching.select(*POSITION, "user_id", F.lit(1).alias("ct")), "user_id", {"ct": Fold.SUM})
 
 
 def matching_user_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message-by-message retract log of the matching users' counts in the recorded person topic."""
-    return replay(spark, data_dir, "person_messages", trace_user_counts, POSITION).read()
+    return replay(spark, data_dir, "person_messages", partial(trace_user_counts, quiet=True), ordered=True).read()
 
 
 @dataclass(frozen=True)
@@ -86,18 +90,21 @@ class _Trace:
     label: str
     schema: str
     order: Sequence[str]
+    quiet: bool = False
 
     def start(
         self, rows: DataFrame, key: str, folds: Folds, emit: Callable[[DataFrame], DataFrame] = retract_steps
     ) -> AppendLog:
-        emit_running(self.job, rows, [key], self.order, folds, self, emit)
+        sink = self._log() if self.quiet else self
+        emit_running(self.job, rows, [key], self.order, folds, sink, emit, rising=(), screen=FAULT in rows.columns)
         return self._log()
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(rows) as changes:
             self._log().write(changes, batch)
             withdrawals_first = [IS_ADD] if IS_ADD in changes.columns else []
-            Console(self.label).write(changes.orderBy(*self.order, *withdrawals_first).drop(*self.order), batch)
+            shown = [name for name in self._log().schema.names if name not in self.order]
+            Console(self.label).write(changes.orderBy(*self.order, *withdrawals_first).select(*shown), batch)
 
     def _log(self) -> AppendLog:
         return self.job.log("changes", self.schema)

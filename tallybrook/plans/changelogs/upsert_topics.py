@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from tallybrook.operators.records import check_csv
 from tallybrook.operators.running import PREVIOUS, Fold
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog
-from tallybrook.sources.topics import POSITION
+from tallybrook.sources.tables import table_path
+from tallybrook.sources.topics import POSITION, read_topic
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import OrderedStream
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import emit_running
@@ -43,7 +47,7 @@ def upsert_topic_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "user_count_messages", fold_user_counts).read()
 
 
-def log_user_count_changes(job: Job, messages: DataFrame) -> AppendLog:
+def log_user_count_changes(job: Job, messages: OrderedStream) -> AppendLog:
     """Turn the topic into a retract log. A user's messages must come in the order of their positions."""
     log = job.log("changes", f"partition_no BIGINT, msg_offset BIGINT, {IS_ADD} BOOLEAN, user_id STRING, ct BIGINT")
 
@@ -60,4 +64,29 @@ def log_user_count_changes(job: Job, messages: DataFrame) -> AppendLog:
 
 def upsert_topic_to_retract_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded upsert topic with each old count withdrawn before it is replaced or deleted."""
-    return replay(spark, data_dir, "user_count_messages", log_user_count_changes, order=POSITION).read()
+    return replay(spark, data_dir, "user_count_messages", log_user_count_changes, ordered=True).read()
+
+
+def compact_topic(
+    job: Job, input_topic: str, output_folder: str, brokers: str | None = None, delete_hours: float = 24
+) -> AppendLog:
+    """Rewrite any upsert topic to a folder with only each key's last message, at its old partition and offset.
+
+    Nothing is decoded. A delete is kept until it is ``delete_hours`` older than the topic's newest message, so that
+    consumers get to see it. Messages without a key are quarantined.
+    """
+    messages = read_topic(job.spark, input_topic, brokers)
+    job.log("quarantine", messages.schema).write(messages.where("msg_key IS NULL"), "compaction")
+    last = last_per_key(messages.where("msg_key IS NOT NULL"), ["msg_key"], POSITION)
+    age = messages.agg(F.max("appended_at")).scalar() - F.col("appended_at")
+    compacted = AppendLog(job.spark, output_folder, messages.schema)
+    compacted.write(last.where(F.isnotnull("msg_value") | (age <= F.lit(timedelta(hours=delete_hours)))), "compaction")
+    return compacted
+
+
+def upsert_topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the recorded upsert topic that survive compaction, with their bytes in hexadecimal."""
+    with Job(spark) as job:
+        compacted = compact_topic(job, table_path(data_dir, "user_count_messages"), job.path("topic"))
+    as_hex = F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
+    return read_topic(spark, compacted.path).select(*POSITION, "appended_at", *as_hex)

@@ -53,7 +53,7 @@ DECODED_SENSOR_MESSAGES = f"""
 """
 
 DECODED_PERSON_MESSAGES = f"""
-    SELECT partition_no, msg_offset, f[1] AS user_id, f[2] AS user_name, {integer("f[3]")} AS ts
+    SELECT partition_no, msg_offset, appended_at, f[1] AS user_id, f[2] AS user_name, {integer("f[3]")} AS ts
     FROM ({with_fields("person_messages", MESSAGE_TEXT)})
     WHERE record <> '' AND NOT starts_with(record, '#') AND len(f) <= 3
 """

@@ -38,3 +38,9 @@ STORED_STATS_AFTER_FILES = f"""
         GROUP BY id)
     SELECT * FROM fresh UNION ALL SELECT * FROM stored_sensor_stats ANTI JOIN fresh USING (id)
 """
+
+RESENT_FILES = """
+    SELECT file_name, len(lines) AS line_count, min(file_name) OVER (PARTITION BY lines) AS original_name,
+           original_name <> file_name AS is_resent
+    FROM (SELECT file_name, list(line ORDER BY line_no) AS lines FROM sensor_lines GROUP BY file_name)
+"""

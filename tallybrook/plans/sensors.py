@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallybrook.operators.faults import constraint_checks
 from tallybrook.operators.running import Fold
-from tallybrook.sinks.database import Database, DatabaseTable
+from tallybrook.sinks.database import DatabaseTable, EmbeddedDatabase
 
 READING_RECORD = "id STRING, ts BIGINT, temperature DOUBLE"
-ARRIVAL_ORDER = ("arrived_at", "seq")
 STATS_SCHEMA = "id STRING, cnt BIGINT, max_temp DOUBLE"
 STATS_FOLDS = {"cnt": Fold.SUM, "max_temp": Fold.MAX}
 
@@ -42,18 +41,6 @@ def target_checks(temperature: str) -> dict[str, Column]:
 
 def embedded_target(stored: DataFrame) -> DatabaseTable:
     """A database table that starts as ``stored``, in an embedded database for local sessions."""
-    database = Database.embedded(stored.sparkSession)
-    # Derby ignores trailing spaces unless the length is part of the key. It also counts UTF-16 units
-    # instead of characters, so the column is roomy and the jobs enforce the limit.
-    database.execute(
-        """
-        CREATE TABLE temp_count (
-            id VARCHAR(1024) NOT NULL, cnt BIGINT, max_temp DOUBLE,
-            id_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(id)),
-            PRIMARY KEY (id, id_length)
-        )
-        """
-    )
-    target = DatabaseTable(database, "temp_count", "id VARCHAR(512), cnt BIGINT, max_temp DOUBLE", ["id"])
+    target = EmbeddedDatabase(stored.sparkSession).create_table("temp_count", "id", "cnt BIGINT, max_temp DOUBLE")
     target.write(stored, "stored")
     return target

@@ -1,4 +1,4 @@
-"""The result of the three example statements, stated for DuckDB."""
+"""The results of the example statements, stated for DuckDB."""
 
 from tallybrook.plans.duckdb_sql import DECODED_PERSON_MESSAGES, DECODED_SENSOR_MESSAGES, GOOD_SENSOR_LINES
 
@@ -11,3 +11,8 @@ DECLARED_SINK_CONTENTS = f"""
     SELECT 'retract', user_id, count(*), count(user_name) / count(*)
     FROM ({DECODED_PERSON_MESSAGES}) WHERE user_id LIKE 'uid_%' GROUP BY user_id
 """
+
+COUNTS_IN_THREE_SINKS = f"""
+    SELECT unnest(['database', 'topic', 'console']) AS sink, user_id, count(user_name) AS ct
+    FROM ({DECODED_PERSON_MESSAGES}) WHERE length(user_id) <= 64 GROUP BY user_id
+"""

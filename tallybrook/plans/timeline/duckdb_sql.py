@@ -67,3 +67,25 @@ ACTIVE_SENSOR_STATS = f"""
     LEFT JOIN (SELECT id, max(silent_from) AS forgotten_after FROM ({SILENCES}) GROUP BY id) USING (id)
     WHERE id IS NOT NULL AND coalesce(arrived_at > forgotten_after, true) GROUP BY id
 """
+
+LATENESS_PROFILE = f"""
+    SELECT site, cnt, untimed, early,
+           {", ".join(f"sorted[({p} * cnt + 99) // 100] AS p{p}_ms" for p in (50, 90, 95, 99))}, max_ms
+    FROM (
+        SELECT site, count(lateness) AS cnt, count(*) - count(lateness) AS untimed,
+               count(*) FILTER (lateness < 0) AS early, list_sort(list(lateness)) AS sorted, max(lateness) AS max_ms
+        FROM (
+            SELECT {SITE} AS site, CASE WHEN {PLAUSIBLE_TS} THEN {ARRIVAL_MILLIS} - ts END AS lateness
+            FROM sensor_readings WHERE id IS NOT NULL)
+        GROUP BY site)
+"""
+
+NAME_HISTORY = f"""
+    WITH changes AS (
+        SELECT user_id, ts, max(user_name) AS name FROM person_records
+        WHERE user_id IS NOT NULL AND user_name IS NOT NULL AND {PLAUSIBLE_TS} GROUP BY user_id, ts
+        QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY user_id ORDER BY ts))
+    SELECT user_id, row_number() OVER in_time AS version_no, name AS user_name, ts AS valid_from,
+           lead(ts) OVER in_time AS valid_to
+    FROM changes WINDOW in_time AS (PARTITION BY user_id ORDER BY ts)
+"""

@@ -14,38 +14,53 @@ from tallybrook.functions.times import MINUTE_MS, epoch_millis
 from tallybrook.operators.changelog import last_per_key
 from tallybrook.operators.running import PREVIOUS, Fold
 from tallybrook.operators.spans import merge_spans, short_spans, with_pauses
-from tallybrook.plans.sensors import ARRIVAL_ORDER, READING_RECORD, STATS_FOLDS, contributions, readings_between
+from tallybrook.plans.sensors import READING_RECORD, STATS_FOLDS, contributions, readings_between
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import Clock, OrderedStream, out_of_order
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.ranking import keep_leaders
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import emit_running
 
 
-def log_first_deliveries(job: Job, readings: DataFrame) -> AppendLog:
+def log_first_deliveries(job: Job, readings: OrderedStream) -> AppendLog:
     """Append the first delivery of each reading, and drop its copies for ever. Needs ``seq`` order.
 
     ``dropDuplicates`` would keep any one of a batch's copies and shuffle them all to one task. An
     aggregation picks the first, and reduces copies before the shuffle.
     """
     log = job.log("readings", readings.schema)
+    newest = job.state("newest", "seq BIGINT, seen_at TIMESTAMP", ["seq"])
     # The clock is fixed for each micro-batch, even across a replay, so it tells which one saw a reading first.
     stamped = readings.withColumn("seen_at", F.current_timestamp())
     firsts = stamped.groupBy("id", "ts", F.col("temperature").alias("compared_as")).agg(
         *[F.min_by(name, "seq").alias(name) for name in ("seq", "temperature", "arrived_at", "seen_at")]
     )
-    job.each_batch("readings", firsts.where(F.col("seen_at") == F.current_timestamp()), log.write, "update")
+
+    def step(found: DataFrame, batch: str) -> None:
+        before = newest.read(before=batch)
+        reached, reached_at = (before.agg(F.max(name)).scalar() for name in before.columns)
+        # An earlier `seq` has been logged already if two batches read the same time, and is out of order otherwise.
+        is_new = (
+            F.when(reached.isNull() | (F.col("seq") > reached), True)
+            .when(F.col("seen_at") == reached_at, False)
+            .otherwise(out_of_order(F.col("seq"), reached))
+        )
+        log.write(found.where(is_new), batch)
+        newest.replace(last_per_key(found.select(*before.columns).union(before), [], ["seq"]), batch)
+
+    job.each_batch("readings", firsts.where(F.col("seen_at") == F.current_timestamp()), step, "update")
     return log
 
 
 def readings_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded readings without the resent ones."""
-    return replay(spark, data_dir, "sensor_readings", log_first_deliveries, order=["seq"]).read()
+    return replay(spark, data_dir, "sensor_readings", log_first_deliveries, ordered=True).read()
 
 
-def log_record_highs(job: Job, readings: DataFrame) -> AppendLog:
+def log_record_highs(job: Job, readings: OrderedStream) -> AppendLog:
     """Append an alert for each reading that is its sensor's first or warmest so far, in ``seq`` order."""
     log = job.log("alerts", f"seq BIGINT, {READING_RECORD}, previous_max DOUBLE")
 
@@ -60,7 +75,7 @@ def log_record_highs(job: Job, readings: DataFrame) -> AppendLog:
 
 def sensor_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded readings that raised their sensor's maximum, each with the one it broke."""
-    return replay(spark, data_dir, "sensor_readings", log_record_highs, order=["seq"]).read()
+    return replay(spark, data_dir, "sensor_readings", log_record_highs, ordered=True).read()
 
 
 def keep_latest_readings(job: Job, readings: DataFrame, tolerance_ms: int = 10 * MINUTE_MS) -> KeyedTable:
@@ -92,7 +107,7 @@ def hottest_sensors_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.read().select("site", "place", "id", "max_temp")
 
 
-def keep_silences(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable:
+def keep_silences(job: Job, readings: OrderedStream, hours: float = 6) -> KeyedTable:
     """Keep a table of the times when a sensor sent nothing for more than ``hours``. Needs arrival order.
 
     Time is the latest arrival of any reading. A silence gets its row as soon as it is long enough,
@@ -102,10 +117,12 @@ def keep_silences(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable
     columns = "id STRING, silent_from TIMESTAMP_NTZ, silent_until TIMESTAMP_NTZ"
     silences = job.table("silences", columns, ["id", "silent_from"])
     last_heard = job.state("last_heard", "id STRING, last TIMESTAMP_NTZ", ["id"])
+    clock = Clock(job, readings.schema["arrived_at"])
 
     def step(arrivals: DataFrame, batch: str) -> None:
         earlier = last_heard.read(before=batch)
         with cached(short_spans(arrivals, ["id"], "arrived_at", limit, {})) as spans:
+            clock.advance(spans, batch)
             heard = spans.unionByName(earlier.withColumn("first", F.col("last")))
             ended = with_pauses(heard, ["id"], limit).select("id", "paused_since", "first").dropna()
             latest = heard.groupBy("id").agg(F.max("last").alias("last"))
@@ -120,21 +137,25 @@ def keep_silences(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable
 
 def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of more than six hours in each sensor's recorded arrivals, finished or not."""
-    return replay(spark, data_dir, "sensor_readings", keep_silences, ARRIVAL_ORDER).read()
+    return replay(spark, data_dir, "sensor_readings", keep_silences, ordered=True).read()
 
 
-def keep_active_stats(job: Job, readings: DataFrame, hours: float = 6) -> KeyedTable:
+def keep_active_stats(job: Job, readings: OrderedStream, hours: float = 6) -> KeyedTable:
     """Keep each sensor's figures until it has been idle for more than ``hours``. Needs arrival order.
 
-    The table is the job's only state, so that grows with the active sensors and not with history.
+    The table is the job's only state per sensor, so that grows with the active sensors and not with history.
     """
     limit = timedelta(hours=hours)
     columns = "id STRING, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ, cnt BIGINT, max_temp DOUBLE"
     active = job.table("active", columns, ["id"])
+    clock = Clock(job, readings.schema["arrived_at"])
 
     def step(arrivals: DataFrame, batch: str) -> None:
-        spans = short_spans(arrivals, ["id"], "arrived_at", limit, STATS_FOLDS).unionByName(active.read(before=batch))
-        with cached(merge_spans(spans, ["id"], limit, STATS_FOLDS)) as stretches:
+        with (
+            cached(short_spans(arrivals, ["id"], "arrived_at", limit, STATS_FOLDS)) as spans,
+            cached(merge_spans(spans.unionByName(active.read(before=batch)), ["id"], limit, STATS_FOLDS)) as stretches,
+        ):
+            clock.advance(spans, batch)
             active.replace(stretches.where(F.col("id").isNotNull() & ~_is_idle(stretches, limit)), batch)
 
     job.each_batch("active", contributions(readings, "arrived_at"), step, cache=False)
@@ -143,7 +164,7 @@ def keep_active_stats(job: Job, readings: DataFrame, hours: float = 6) -> KeyedT
 
 def sensor_stats_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the sensors still active at the end of the recording, since their last long pause."""
-    active = replay(spark, data_dir, "sensor_readings", keep_active_stats, ARRIVAL_ORDER)
+    active = replay(spark, data_dir, "sensor_readings", keep_active_stats, ordered=True)
     return active.read().select("id", F.col("first").alias("active_since"), "cnt", "max_temp")
 
 

@@ -12,12 +12,13 @@ from tallybrook.operators.changelog import upserts_between
 from tallybrook.operators.faults import flag
 from tallybrook.operators.running import Fold
 from tallybrook.operators.spans import merge_spans, short_spans
-from tallybrook.plans.sensors import ARRIVAL_ORDER, count_and_maximum
+from tallybrook.plans.sensors import STATS_FOLDS, count_and_maximum
 from tallybrook.plans.totals.people import dated_activity
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.streaming.job import Job
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.replay import replay
+from tallybrook.streaming.running import accumulated
 
 
 def keep_arrival_windows(job: Job, readings: DataFrame) -> KeyedTable:
@@ -32,11 +33,11 @@ def sensor_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_event_windows(job: Job, readings: DataFrame, tolerance_ms: int = 10 * MINUTE_MS) -> KeyedTable:
-    """Keep each sensor's figures per hour of measuring. Readings must come in arrival order.
+    """Keep each sensor's figures per hour of measuring. Readings may come in any order.
 
     A reading whose ``ts`` is further than the tolerance from its own arrival goes to ``set_aside``.
-    That does not depend on batching, and it bounds how far the rest can be out of order: the
-    watermark frees the state of old windows without ever dropping a reading.
+    Unlike a watermark, that does not depend on batching. The windows are the job's only state, and
+    a batch reads just the hours that it touches.
     """
     ts, arrival = F.col("ts"), epoch_millis(F.col("arrived_at"))
     checks = {
@@ -45,17 +46,20 @@ def keep_event_windows(job: Job, readings: DataFrame, tolerance_ms: int = 10 * M
         "late": ts < arrival - tolerance_ms,
         "ahead": ts > arrival + tolerance_ms,
     }
-    accepted = job.screen(flag(readings, checks), name="set_aside")
-    # Spark's watermark starts at 1970, so the state of any earlier hour is kept as long as that year's first.
-    timed = accepted.withColumn("measured_at", F.timestamp_millis(F.greatest(ts, F.lit(0))))
-    watermarked = timed.withWatermark("measured_at", f"{2 * tolerance_ms} milliseconds")
     start = floor_to(ts, HOUR_MS).alias("window_start")
-    return _keep_windows(job, count_and_maximum(watermarked, start, F.window("measured_at", "1 hour")).drop("window"))
+    schema = count_and_maximum(readings, start).schema
+    table = job.table("windows", schema, ["id", "window_start"], found_by=["window_start"])
+
+    def step(accepted: DataFrame, batch: str) -> None:
+        table.write(accumulated(table, count_and_maximum(accepted, start), STATS_FOLDS, batch), batch)
+
+    job.each_batch("windows", flag(readings, checks), job.screening(step, "set_aside"), cache=False)
+    return table
 
 
 def sensor_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's count and maximum per hour in which its well-timed readings were measured."""
-    return replay(spark, data_dir, "sensor_readings", keep_event_windows, ARRIVAL_ORDER).read()
+    return replay(spark, data_dir, "sensor_readings", keep_event_windows).read()
 
 
 def keep_sliding_windows(job: Job, readings: DataFrame, slide_ms: int = 6 * HOUR_MS, slides: int = 4) -> KeyedTable:
@@ -75,14 +79,18 @@ def keep_sessions(job: Job, people: DataFrame, gap_ms: int = 30 * MINUTE_MS) ->
     """Keep each user's sessions, which end when more than ``gap_ms`` pass without a record.
 
     Records may come in any order, and a late one can join two sessions. Spark's session windows
-    allow that only by rewriting all sessions in every batch; this touches only the users in it.
+    allow that only by rewriting all sessions in every batch; this merges only those within
+    the gap of a new record.
     """
-    sessions = job.table("sessions", "user_id STRING, first BIGINT, last BIGINT, records BIGINT", ["user_id", "first"])
     user, folds = ["user_id"], {"records": Fold.SUM}
+    columns = "user_id STRING, first BIGINT, last BIGINT, records BIGINT"
+    sessions = job.table("sessions", columns, ["user_id", "first"], found_by=user)
+    is_near = F.expr(f"user_id = span_user AND first <= span_last + {gap_ms} AND last >= span_first - {gap_ms}")
 
     def step(records: DataFrame, batch: str) -> None:
         with cached(short_spans(records, user, "ts", gap_ms, folds)) as spans:
-            old = sessions.read(before=batch, matching=spans.select(*user))
+            reach = spans.select(*user, "first", "last").toDF("span_user", "span_first", "span_last")
+            old = sessions.read(before=batch, matching=spans.select(*user)).join(reach, is_near, "left_semi")
             new = merge_spans(spans.unionByName(old), user, gap_ms, folds)
             sessions.write(upserts_between(old, new, sessions.keys), batch)
 

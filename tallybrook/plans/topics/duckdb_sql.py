@@ -1,5 +1,6 @@
 """The results of the topic jobs, stated for DuckDB."""
 
+from tallybrook.plans.changelogs.duckdb_sql import VALID_USER_COUNTS
 from tallybrook.plans.duckdb_sql import DECODED_PERSON_MESSAGES, DECODED_SENSOR_MESSAGES, PARSED_SENSOR_MESSAGES
 
 
@@ -24,7 +25,7 @@ _SPECIAL = r'[,"\r\n]'
 
 TOPIC_READINGS = f"SELECT * EXCLUDE (appended_at) FROM ({DECODED_SENSOR_MESSAGES})"
 
-TOPIC_PEOPLE = DECODED_PERSON_MESSAGES
+TOPIC_PEOPLE = f"SELECT * EXCLUDE (appended_at) FROM ({DECODED_PERSON_MESSAGES})"
 
 DEAD_LETTERS = f"""
     SELECT partition_no, msg_offset,
@@ -110,3 +111,25 @@ MATCHING_USER_COUNTS = f"""
     SELECT *, {_avro_string_hex("user_id")} AS key_hex
     FROM (SELECT user_id, count(*) AS ct FROM ({TOPIC_PEOPLE}) WHERE user_id LIKE 'uid_%' GROUP BY user_id)
 """
+
+CONSUMER_REWINDS = f"""
+    SELECT *, (
+        SELECT count(*) FROM ({_CONSUMED_MESSAGES}) m
+        WHERE m.topic = c.topic AND m.partition_no = c.partition_no
+          AND msg_offset < previous_offset AND coalesce(msg_offset >= next_offset, true)) AS read_twice
+    FROM (
+        SELECT commit_no, group_id, topic, partition_no, committed_at,
+               lag(next_offset) OVER (PARTITION BY group_id, topic, partition_no ORDER BY commit_no) AS previous_offset,
+               next_offset
+        FROM (SELECT DISTINCT * FROM offset_commits) WHERE topic IN ('sensor_messages', 'person_messages')) c
+    WHERE previous_offset IS NOT NULL AND (next_offset IS NULL OR next_offset < previous_offset)
+"""
+
+PEOPLE_WITH_COUNTS_AT_THE_TIME = f"""
+    WITH versions AS (
+        SELECT * FROM ({VALID_USER_COUNTS})
+        QUALIFY row_number() OVER (PARTITION BY user_id, appended_at ORDER BY partition_no DESC, msg_offset DESC) = 1)
+    SELECT p.partition_no, p.msg_offset, p.user_id, ct, CASE WHEN ct IS NOT NULL THEN v.appended_at END AS version_at
+    FROM ({DECODED_PERSON_MESSAGES}) p
+    ASOF LEFT JOIN versions v ON p.user_id = v.user_id AND p.appended_at >= v.appended_at
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.frames import cached, union_all
 from tallybrook.operators.lookup import Lookup
-from tallybrook.operators.offsets import committed_positions, consumer_lag, offset_ranges, unread_messages
+from tallybrook.operators.offsets import committed_positions, consumer_lag, offset_ranges, rewinds, unread_messages
 from tallybrook.operators.running import Fold
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog
@@ -28,6 +28,15 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_lag(messages, read_table(spark, data_dir, "offset_commits"))
 
 
+def consumer_group_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that move a group backwards, with the number of messages that it will read twice."""
+    topics = "sensor_messages", "person_messages"
+    commits = read_table(spark, data_dir, "offset_commits").where(F.col("topic").isin(*topics))
+    return rewinds(_topics(spark, data_dir, *topics), commits).select(
+        "commit_no", "group_id", "topic", "partition_no", "committed_at", "previous_offset", "next_offset", "read_twice"
+    )
+
+
 def resume_consumer(job: Job, messages: DataFrame, start: DataFrame) -> tuple[AppendLog, KeyedTable]:
     """Store the messages from each partition's ``next_offset`` in ``start`` on, then move the positions.
 

@@ -23,6 +23,7 @@ from tallybrook.streaming.job import Job
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import accumulated
+from tallybrook.streaming.seen import SeenNumbers
 
 # The stored maxima have two decimals, so up to half a hundredth of difference is only rounding.
 _ROUNDING_TOLERANCE = 0.0051
@@ -67,21 +68,18 @@ def sensor_stats_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> KeyedTable:
     """Add a stream of readings to the ``stored`` figures. A row that is delivered again counts once.
 
-    Merged ``seq`` values are kept in a log. A batch reads only the part of it that lies in the batch's
-    own range, which is nothing as long as deliveries come in order.
+    Merged ``seq`` values are remembered at a bit each, so deliveries may come in any order.
     """
     table = job.table("stats", STATS_SCHEMA, ["id"])
     table.write(stored, "stored")
     readings = readings.select("seq", "id", "ts", "temperature")
-    merged, quarantine = job.log("state/merged", "seq BIGINT"), job.log("quarantine", readings.schema)
+    merged, quarantine = SeenNumbers(job, "merged", "seq"), job.log("quarantine", readings.schema)
 
     def step(delivery: DataFrame, batch: str) -> None:
-        lowest, highest = delivery.agg(F.min("seq"), F.max("seq")).first()
-        known = merged.read(before=batch).where(F.col("seq").between(lowest, highest))
-        with cached(delivery.distinct().join(known, "seq", "left_anti")) as fresh:
+        with cached(delivery) as rows:
+            fresh = merged.admit(rows, batch)
             quarantine.write(fresh.where("id IS NULL"), batch)
             table.write(accumulated(table, contributions(fresh.where("id IS NOT NULL")), STATS_FOLDS, batch), batch)
-            merged.write(fresh, batch)
 
     job.each_batch("merge", readings, step, cache=False)
     return table
@@ -90,7 +88,7 @@ def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> Keye
 def sensor_stats_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures with all recorded readings merged in."""
     start = partial(merge_new_readings, stored=read_table(spark, data_dir, "stored_sensor_stats"))
-    return replay(spark, data_dir, "sensor_readings", start, order=["seq"]).read()
+    return replay(spark, data_dir, "sensor_readings", start).read()
 
 
 def backfill_then_follow(job: Job, history: DataFrame, messages: DataFrame) -> KeyedTable:

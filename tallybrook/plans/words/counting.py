@@ -17,15 +17,18 @@ from tallybrook.sinks.log import AppendLog
 from tallybrook.sources.files import stream_lines, stream_socket
 from tallybrook.sources.tables import read_spread, read_table
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import OrderedStream
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import accumulated, emit_running
 
 
-def open_lines(spark: SparkSession, input_folder: str | None, host: str | None, port: int | None) -> DataFrame:
+def open_lines(
+    spark: SparkSession, input_folder: str | None, host: str | None, port: int | None, limited: bool = True
+) -> DataFrame:
     """A stream of lines from whichever of a folder and a socket is given."""
     if input_folder and not host:
-        return stream_lines(spark, input_folder)
+        return stream_lines(spark, input_folder, limited=limited)
     if host and port and not input_folder:
         return stream_socket(spark, host, port)
     raise ValueError("Give either an input folder, or a host and a port.")
@@ -72,17 +75,17 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "socket_lines", keep_word_totals).read()
 
 
-def log_running_totals(job: Job, lines: DataFrame) -> AppendLog:
+def log_running_totals(job: Job, lines: OrderedStream) -> AppendLog:
     """Log a word's new total for each of its occurrences. Lines must arrive in ``seq`` order."""
     log = job.log("totals", "seq BIGINT, word_no BIGINT, word STRING, total BIGINT")
     occurrences = split_words(lines.select("seq", "line")).withColumn("total", F.lit(1))
-    emit_running(job, occurrences, ["word"], ["seq", "word_no"], {"total": Fold.SUM}, log)
+    emit_running(job, occurrences, ["word"], ["seq", "word_no"], {"total": Fold.SUM}, log, rising=["seq"])
     return log
 
 
 def word_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total at every word occurrence of the recorded lines."""
-    return replay(spark, data_dir, "socket_lines", log_running_totals, order=["seq"]).read()
+    return replay(spark, data_dir, "socket_lines", log_running_totals, ordered=True).read()
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,12 @@ from tallybrook.operators.dataflow import Dataflow, python_step
 from tallybrook.operators.running import Fold
 from tallybrook.sinks.log import AppendLog
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import OrderedStream
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import emit_running
 
 
-def run_dataflow(job: Job, lines: DataFrame, dataflow: Dataflow) -> AppendLog:
+def run_dataflow(job: Job, lines: OrderedStream, dataflow: Dataflow) -> AppendLog:
     """Log each item of ``dataflow`` with the ``total`` of its key so far. Lines must arrive in ``seq`` order.
 
     The steps must be deterministic, because Spark runs them again when it recovers from a failure.
@@ -22,7 +23,7 @@ def run_dataflow(job: Job, lines: DataFrame, dataflow: Dataflow) -> AppendLog:
     total_type = items.select(F.sum("amount")).schema[0].dataType
     items = items.withColumn("total", F.col("amount").cast(total_type))
     log = job.log("totals", items.schema)
-    emit_running(job, items, ["key"], ["seq", "item_no"], {"total": Fold.SUM}, log)
+    emit_running(job, items, ["key"], ["seq", "item_no"], {"total": Fold.SUM}, log, rising=["seq"])
     return log
 
 
@@ -34,5 +35,5 @@ def user_function_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
         key=lambda word: F.left(word, F.lit(1)),
         amount=F.length,
     )
-    log = replay(spark, data_dir, "socket_lines", lambda job, lines: run_dataflow(job, lines, dataflow), ["seq"])
+    log = replay(spark, data_dir, "socket_lines", lambda job, lines: run_dataflow(job, lines, dataflow), ordered=True)
     return log.read()

@@ -2,38 +2,66 @@
 
 from __future__ import annotations
 
+import fcntl
+import sys
+from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallybrook.frames import other_columns
 from tallybrook.operators.changelog import IS_ADD
+from tallybrook.sinks.log import AppendLog
 
-CONSOLE_ROWS = "spark.tallybrook.consoleRows"
+CONSOLE = "spark.tallybrook.console"
+TRANSCRIPT_SCHEMA = "line STRING"
 
 
 @dataclass(frozen=True)
 class Console:
-    """Prints ``label> (a,b)`` for a row, and ``label> (true,(a,b))`` for a change.
+    """Prints ``label> (a,b)`` for every row, and ``label> (true,(a,b))`` for every change.
 
-    Like Spark's own console sink it shows the first 20 rows of a batch. ``spark.tallybrook.consoleRows``
-    sets another number, or ``all`` to stream every row to the terminal, one partition at a time.
+    By default each task prints its own rows, to its executor's standard error; in a local session that is the
+    terminal. ``spark.tallybrook.console`` can be set to ``driver`` instead, to stream all rows in order to this
+    process's standard output, or to ``off``. A replayed batch is printed again, but enters the ``transcript`` once.
     """
 
     label: str = ""
+    transcript: AppendLog | None = None
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        prefix = f"{self.label}> " if self.label else ""
         values = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in other_columns(rows, [IS_ADD])]
         text = F.format_string("(%s)", F.concat_ws(",", *values))
         if IS_ADD in rows.columns:
             text = F.format_string("(%s,%s)", IS_ADD, text)
-        lines = rows.select(text)
-
-        setting = rows.sparkSession.conf.get(CONSOLE_ROWS, "20")
-        shown = None if setting == "all" else int(setting)
-        if shown == 0:
-            return
-        for position, (line,) in enumerate(lines.toLocalIterator() if shown is None else lines.take(shown + 1)):
-            print(prefix + ("..." if position == shown else line), flush=True)
+        lines = rows.select(F.concat(F.lit(f"{self.label}> " if self.label else ""), text).alias("line"))
+        if self.transcript:
+            self.transcript.write(lines, batch)
+        match rows.sparkSession.conf.get(CONSOLE, "tasks"):
+            case "tasks":
+                _print_in_tasks(lines)
+            case "driver":
+                for (line,) in lines.toLocalIterator():
+                    print(line, flush=True)
+            case other if other != "off":
+                raise ValueError(f"{CONSOLE} must be tasks, driver or off, not {other!r}.")
+
+
+def _print_in_tasks(lines: DataFrame) -> None:
+    # Local functions are sent whole, so the executors need no copy of the library.
+    def lock(operation: int) -> None:
+        with suppress(OSError):
+            fcntl.lockf(sys.stdout, operation)
+
+    def print_all(partition: Iterable[Row]) -> None:
+        for some in batched(partition, 1000):
+            # The tasks of an executor share one pipe, and would otherwise cut into each other's lines.
+            lock(fcntl.LOCK_EX)
+            with open(sys.stdout.fileno(), "wb", closefd=False) as output:
+                output.write("".join(f"{line}\n" for (line,) in some).encode())
+            lock(fcntl.LOCK_UN)
+
+    lines.foreachPartition(print_all)

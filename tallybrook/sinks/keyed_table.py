@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.frames import Schema, conform, empty, having_keys, stored_schema
@@ -12,9 +13,15 @@ from tallybrook.operators.changelog import IS_ADD, as_upserts, current_table
 from tallybrook.sinks.commits import Commit, CommitFolder
 from tallybrook.storage import Folder
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "_bucket"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MAX_SKIPPED_SNAPSHOTS = 16
+_BUCKETS = 1 << 16
+# A longer list would cost more to plan than it saves, as it leaves hardly a row group untouched.
+_MAX_LISTED_BUCKETS = 1 << 12
+# Parquet skips row groups for a list of any length, but single pages only for lists of up to ten values.
+_SHORT_LIST, _MAX_SHORT_LISTS = 10, 20
+_SMALL_BLOCKS = {"parquet.block.size": 1 << 22, "parquet.page.row.count.limit": 1000}
 
 
 class KeyedTable:
@@ -24,28 +31,38 @@ class KeyedTable:
     snapshot, unless that would rewrite a large table for the sake of a few small changes.
     Because a batch can read the table as it was before that batch, a replayed batch computes what
     it computed the first time. That makes the table usable as the state of a stream.
+
+    Files are sorted by a hash bucket of the key columns ``found_by``, by default all of them. Reading
+    a few keys pushes their buckets into the scan, which skips all other row groups and pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        found_by: Sequence[str] = (),
+        snapshot_every: int = 16,
     ):
         self.spark = spark
         self.schema = stored_schema(schema)
         self.keys = list(keys)
+        self._found_by = list(found_by or keys)
         self._snapshot_every = snapshot_every
-        self._file_schema = stored_schema(schema).add(IS_ADD, "boolean").add(_VERSION, "long")
+        self._file_schema = stored_schema(schema).add(IS_ADD, "boolean").add(_VERSION, "long").add(_BUCKET, "integer")
         self._folder = CommitFolder(spark, path)
         self._own_commits: list[Commit] = []
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were ``before`` a batch.
 
-        ``matching`` holds some or all of the key columns, and narrows the files' rows before any shuffle.
+        ``matching`` holds key columns, ``found_by`` among them, and narrows the files' rows before any shuffle.
         """
         commits = self._live_commits(before)
         log = self._read_files(commits)
-        if matching is not None:
-            log = having_keys(log, matching)
+        if matching is not None and commits:
+            log = having_keys(log.where(self._in_buckets_of(matching)), matching)
         rows = current_table(log, self.keys, [_VERSION]) if len(commits) > 1 else log
         return rows.select(*self.schema.names)
 
@@ -70,6 +87,25 @@ class KeyedTable:
         while superseded and self._own_commits and self._own_commits[0].number < superseded[0].number:
             self._folder.remove(self._own_commits.pop(0).name)
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of earlier runs that neither a reader nor a replay needs any more, for the owner to expire."""
+        commits = self._folder.commits()
+        needed = self._live_commits(before=commits[-1].batch) if commits else []
+        return [self._folder.path_of(commit) for commit in commits if needed and commit.number < needed[0].number]
+
+    def _bucket(self) -> Column:
+        columns = [F.col(name).cast(self.schema[name].dataType) for name in self._found_by]
+        return F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS))
+
+    def _in_buckets_of(self, keys: DataFrame) -> Column:
+        buckets = keys.select(self._bucket()).distinct().take(_MAX_LISTED_BUCKETS + 1)
+        if len(buckets) > _MAX_LISTED_BUCKETS:
+            return F.lit(True)
+        lists = batched(buckets, _SHORT_LIST) if len(buckets) <= _SHORT_LIST * _MAX_SHORT_LISTS else [buckets]
+        # As SQL text, the lists cost one call to the JVM instead of one for each bucket.
+        tests = [f"{_BUCKET} IN ({', '.join(str(bucket) for (bucket,) in some)})" for some in lists]
+        return F.expr(" OR ".join(tests) or "false")
+
     def _is_snapshot_due(self, commits: Sequence[Commit]) -> bool:
         chances, remainder = divmod(len(commits) - 1, self._snapshot_every)
         if remainder or not chances:
@@ -79,11 +115,14 @@ class KeyedTable:
 
     def _commit(self, changes: DataFrame, batch: str, kind: str) -> None:
         if commit := self._folder.next_commit(batch, kind):
-            self._folder.add(commit, self._versioned(changes, commit.number).write.parquet)
+            rows = self._versioned(changes, commit.number)
+            # A snapshot is read by many batches, so it is worth a shuffle that gathers each bucket in one file.
+            clustered = (rows.hint("rebalance", _BUCKET) if kind == _SNAPSHOT else rows).sortWithinPartitions(_BUCKET)
+            self._folder.add(commit, clustered.write.options(**_SMALL_BLOCKS).parquet)
             self._own_commits.append(commit)
 
     def _versioned(self, changes: DataFrame, version: int) -> DataFrame:
-        return conform(changes.withColumn(_VERSION, F.lit(version)), self._file_schema)
+        return conform(changes.withColumns({_VERSION: F.lit(version), _BUCKET: self._bucket()}), self._file_schema)
 
     def _live_commits(self, before: str | None) -> list[Commit]:
         commits = self._folder.commits(before)

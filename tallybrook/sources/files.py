@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.frames import Schema
@@ -25,9 +23,9 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return text.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
-def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, line_end: str | None = None, limited: bool = True) -> DataFrame:
     """Like :func:`read_lines`, also picking up files that arrive later, and with the ``BLOCK_ORDER`` columns."""
-    text = stream_files(spark, path, "text", "value STRING", lineSep=line_end)
+    text = stream_files(spark, path, "text", "value STRING", limited, lineSep=line_end)
     block = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"]
     return text.select(*block, "value").toDF(*BLOCK_ORDER, "line")
 
@@ -56,13 +54,6 @@ def stream_files(
     return spark.readStream.format(format_name).schema(schema).options(**settings).load(path)
 
 
-def batches_needed(folder: Folder) -> int:
-    """Into how many micro-batches the session's limit cuts the files at a path."""
-    if files := _files_per_batch(folder.spark):
-        return math.ceil(folder.file_count() / files)
-    return math.ceil(folder.size() / _bytes_per_batch(folder.spark))
-
-
 def _files_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(FILES_PER_BATCH, "0"))
 

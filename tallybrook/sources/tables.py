@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybrook.session import size_setting
-from tallybrook.sources.files import batches_needed, stream_files
+from tallybrook.sources.files import stream_files
 from tallybrook.sources.topics import MESSAGE_SCHEMA
-from tallybrook.storage import Folder, scratch_folder
+from tallybrook.storage import Folder
 
 SCHEMAS = {
     "sensor_readings": "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE, arrived_at TIMESTAMP_NTZ",
@@ -46,37 +43,6 @@ def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table as a stream in no particular order, read where it lies."""
-    return stream_files(spark, table_path(data_dir, table), "parquet", SCHEMAS[table])
-
-
-def ordered_deliveries(spark: SparkSession, data_dir: str, table: str, order: Sequence[str]) -> Iterator[DataFrame]:
-    """Feed the table to a stream so that no micro-batch holds rows that belong before an earlier one.
-
-    Yields the stream each time another range of ``order`` has been delivered; the caller reads it to
-    its end before asking for more. A table that fits one micro-batch is streamed where it lies.
-    """
-
-    def whole_deliveries(path: str) -> DataFrame:
-        # The files of one delivery are in no order, so they must be read together.
-        return stream_files(spark, path, "parquet", SCHEMAS[table], limited=False)
-
-    deliveries = batches_needed(Folder(spark, table_path(data_dir, table)))
-    if deliveries <= 1:
-        yield whole_deliveries(table_path(data_dir, table))
-        return
-    files_per_delivery = spark.sparkContext.defaultParallelism
-    ranges = read_table(spark, data_dir, table).repartitionByRange(deliveries * files_per_delivery, *order)
-    delivery = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_delivery))
-    with scratch_folder(spark, table) as root:
-        waiting, delivered = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/delivered")
-        ranges.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-        delivered.create()
-        stream = whole_deliveries(delivered.path)
-        names = [name for name in waiting.names() if name.startswith("delivery=")]
-        for name in names:
-            waiting.move(name, f"{delivered.path}/{name}")
-            yield stream
-        if not names:
-            yield stream
+def stream_table(spark: SparkSession, data_dir: str, table: str, limited: bool = True) -> DataFrame:
+    """The table as a stream, read where it lies. Unless ``limited``, it comes as one micro-batch."""
+    return stream_files(spark, table_path(data_dir, table), "parquet", SCHEMAS[table], limited)

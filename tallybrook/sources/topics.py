@@ -28,13 +28,13 @@ def read_topic(spark: SparkSession, topic: str, brokers: str | None = None, grou
 
 
 def stream_topic(
-    spark: SparkSession, topic: str, brokers: str | None = None, group: str | None = None
+    spark: SparkSession, topic: str, brokers: str | None = None, group: str | None = None, limited: bool = True
 ) -> DataFrame:
-    """The topic as a stream, from the earliest offset of every partition."""
+    """The topic as a stream from its earliest offsets. Unless ``limited``, a micro-batch takes all new messages."""
     if brokers:
-        limit = {"maxOffsetsPerTrigger": spark.conf.get(MESSAGES_PER_BATCH, "1000000000")}
+        limit = {"maxOffsetsPerTrigger": spark.conf.get(MESSAGES_PER_BATCH, "1000000000")} if limited else {}
         return _load_kafka(spark.readStream, {**kafka_options(topic, brokers, group), **limit})
-    return stream_files(spark, topic, "parquet", MESSAGE_SCHEMA)
+    return stream_files(spark, topic, "parquet", MESSAGE_SCHEMA, limited)
 
 
 def kafka_options(topic: str, brokers: str, group: str | None) -> dict[str, str]:

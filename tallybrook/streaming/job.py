@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybrook.frames import Schema, cached
-from tallybrook.operators.faults import fail_on_fault, faulty, sound
+from tallybrook.operators.faults import faulty, sound
 from tallybrook.session import JIT_FRIENDLY_CODEGEN, runs_on_one_machine, temporary_settings
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog, ParquetFolder
@@ -84,12 +84,12 @@ class Job:
     def log(self, name: str, schema: Schema) -> AppendLog:
         return AppendLog(self.spark, self.path(name), schema)
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+    def table(self, name: str, schema: Schema, keys: Sequence[str], found_by: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys, found_by)
 
-    def state(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
+    def state(self, name: str, schema: Schema, keys: Sequence[str], found_by: Sequence[str] = ()) -> KeyedTable:
         """A table that the job keeps for its own use."""
-        return self.table(f"state/{name}", schema, keys)
+        return self.table(f"state/{name}", schema, keys, found_by)
 
     def each_batch(self, name: str, stream: DataFrame, step: Step, mode: str = "append", cache: bool = True) -> None:
         """Call ``step(rows, batch)`` for every micro-batch of ``stream``.
@@ -104,7 +104,7 @@ class Job:
 
         def process(micro_batch: DataFrame, number: int) -> None:
             with (
-                _computed(micro_batch) if cache else nullcontext(micro_batch) as rows,
+                computed(micro_batch) if cache else nullcontext(micro_batch) as rows,
                 temporary_settings(rows.sparkSession, step_settings),
             ):
                 step(rows, f"{query_id.result()}-{number}")
@@ -118,13 +118,24 @@ class Job:
         self._start(name, writer.partitionBy(*partition_by) if partition_by else writer, "append")
         return output
 
-    def screen(self, checked: DataFrame, fail: bool = False, name: str = "quarantine") -> DataFrame:
-        """The rows of a stream that have no ``fault``. The others go to the folder ``name``, or fail the job."""
-        if fail:
-            return fail_on_fault(checked)
+    def screen(self, checked: DataFrame, name: str = "quarantine") -> DataFrame:
+        """The rows of a stream that have no ``fault``. A second query appends the others to the folder ``name``.
+
+        This is for streams that go on into Spark's state. For others, :meth:`screening` saves the second reading.
+        """
         self.append(name, faulty(checked))
         return sound(checked)
 
+    def screening(self, step: Step, name: str = "quarantine") -> Step:
+        """A step that parses a batch once, logs its rows with a ``fault`` in ``name``, and hands ``step`` the rest."""
+
+        def screened(checked: DataFrame, batch: str) -> None:
+            with cached(checked) as rows:
+                self.log(name, rows.schema).write(faulty(rows), batch)
+                step(sound(rows), batch)
+
+        return screened
+
     def _start(self, name: str, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         writer = writer.outputMode(mode).trigger(**self._trigger)
         try:
@@ -152,7 +163,7 @@ class Job:
 
 
 @contextmanager
-def _computed(micro_batch: DataFrame) -> Iterator[DataFrame]:
+def computed(micro_batch: DataFrame) -> Iterator[DataFrame]:
     """The batch in the cache. A small one is gathered up, or it would write a tiny file per state partition."""
     with cached(micro_batch) as rows:
         yield rows.coalesce(rows.count() // _MIN_ROWS_PER_TASK + 1)

@@ -12,14 +12,14 @@ from tallybrook.frames import cached, stored_schema
 from tallybrook.operators.changelog import IS_ADD, retract_steps
 from tallybrook.operators.running import Folds, totals
 from tallybrook.streaming.job import Job
-from tallybrook.streaming.running import advance
+from tallybrook.streaming.running import RunningState
 
 
 class PeriodicChangelog:
     """Logs each key's change over a period once a later period has begun, so batching does not show.
 
-    The stream must come in the order of its ``period`` column. Subtotals of the newest period wait
-    in a table until it is over, or until :meth:`close`.
+    A row fails the job if its key has already been logged for the same or a later ``period``. Subtotals
+    of the newest period wait in a table until it is over, or until :meth:`close`.
     """
 
     def __init__(
@@ -32,7 +32,7 @@ class PeriodicChangelog:
         fields = stored_schema(subtotals.schema).fields
         fields.insert(len(self._groups), StructField(IS_ADD, BooleanType()))
         self._log = job.log(name, StructType(fields))
-        self._logged = job.state(f"{name}_logged", subtotals.drop(period).schema, keys)
+        self._logged = RunningState(job, f"{name}_logged", subtotals, keys, [period], folds, rising=[period])
         self._waiting = job.state(f"{name}_waiting", subtotals.schema, self._groups)
 
     def start(self) -> PeriodicChangelog:
@@ -56,4 +56,4 @@ class PeriodicChangelog:
             self._waiting.replace(subtotals.where(~is_over), batch)
 
     def _emit(self, subtotals: DataFrame, batch: str) -> None:
-        self._log.write(retract_steps(advance(self._logged, subtotals, [self._period], self._folds, batch)), batch)
+        self._log.write(retract_steps(self._logged.advance(subtotals, batch)), batch)

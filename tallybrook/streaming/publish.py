@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallybrook.frames import cached
 from tallybrook.operators.changelog import retractions_between, upserts_between
+from tallybrook.operators.running import Folds, totals
 from tallybrook.sinks import Sink
 from tallybrook.sinks.keyed_table import KeyedTable
-from tallybrook.streaming.job import Job
+from tallybrook.streaming.job import Job, computed
 
 
-def publish_appends(
-    job: Job, rows: DataFrame, sinks: Sequence[Sink], name: str = "result", stateless: bool = False
-) -> None:
-    """Hand the rows of an insert-only stream to every sink. An updating result is refused.
-
-    Rows of a ``stateless`` stream go straight to a lone sink, without being cached.
-    """
-    job.each_batch(name, rows, partial(_write_all, sinks), cache=len(sinks) > 1 or not stateless)
+def publish_appends(job: Job, rows: DataFrame, sinks: Sequence[Sink], name: str = "result") -> None:
+    """Hand the rows of an insert-only stream to every sink. An updating result is refused."""
+    job.each_batch(name, rows, partial(_write_all, sinks))
 
 
 def publish(
@@ -60,6 +56,35 @@ def publish(
     return published
 
 
+def publish_totals(
+    job: Job,
+    checked: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    folds: Folds,
+    upsert_to: Sequence[Sink] = (),
+    retract_to: Sequence[Sink] = (),
+    name: str = "result",
+) -> None:
+    """Like :func:`publish` for sums and maxima over a stream that has a ``fault``, which is parsed only once.
+
+    Each batch quarantines its faulty rows, and folds the ``aggregate`` of the others into the published rows.
+    The columns that are not in ``folds`` are the key.
+    """
+    schema = aggregate(checked).schema
+    keys = [column for column in schema.names if column not in folds]
+    published = job.state(name, schema, keys)
+
+    def step(rows: DataFrame, batch: str) -> None:
+        increments = aggregate(rows)
+        old = published.read(before=batch, matching=increments.select(*keys))
+        with computed(totals(increments.unionByName(old), keys, folds)) as new:
+            _write_all(upsert_to, new, batch)
+            _write_all(retract_to, retractions_between(old, new, keys), batch)
+            published.write(new, batch)
+
+    job.each_batch(name, checked, job.screening(step), cache=False)
+
+
 def _write_all(sinks: Sequence[Sink], rows: DataFrame, batch: str) -> None:
     for sink in sinks:
         sink.write(rows, batch)

@@ -20,7 +20,7 @@ def keep_leaders(
     a maximum. The new leaders are then among the old ones and the best of the items that a batch
     touched, so the rest of the items are never read again.
     """
-    ranking = job.table(name, stored_schema(scores.schema).add("place", "integer"), [group, "place"])
+    ranking = job.table(name, stored_schema(scores.schema).add("place", "integer"), [group, "place"], found_by=[group])
 
     def best(candidates: DataFrame) -> DataFrame:
         # Spark applies this limit in every task before the shuffle, so a large group is no bottleneck.

@@ -2,36 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.sources.archive import restore_lines
-from tallybrook.sources.tables import ordered_deliveries, read_spread, stream_table
-from tallybrook.storage import scratch_folder, scratch_path
+from tallybrook.sources.tables import read_spread, stream_table
+from tallybrook.storage import scratch_folder
 from tallybrook.streaming.job import Job
 
 Output = TypeVar("Output")
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start: Callable[[Job, DataFrame], Output],
-    order: Sequence[str] = (),
+    spark: SparkSession, data_dir: str, table: str, start: Callable[[Job, DataFrame], Output], ordered: bool = False
 ) -> Output:
     """Stream ``table`` through ``start(job, stream)`` and return what that returns, once it has finished.
 
-    With ``order``, micro-batches follow that order, and the job resumes from its checkpoint for each.
+    ``ordered`` is for jobs that take an :data:`~tallybrook.streaming.order.OrderedStream`.
     """
-    folder = scratch_path(spark, "job")
-    streams = ordered_deliveries(spark, data_dir, table, order) if order else [stream_table(spark, data_dir, table)]
-    for stream in streams:
-        with Job(spark, folder) as job:
-            output = start(job, stream)
-    return output
+    with Job(spark) as job:
+        return start(job, stream_table(spark, data_dir, table, limited=not ordered))
 
 
 def replay_files(spark: SparkSession, data_dir: str, table: str, start: Callable[[Job, str], Output]) -> Output:

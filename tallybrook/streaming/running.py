@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.frames import cached
@@ -16,10 +16,13 @@ from tallybrook.operators.running import Folds, running, totals
 from tallybrook.sinks import Sink
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.streaming.job import Job
+from tallybrook.streaming.order import OrderedStream, out_of_order
 
 # The order in which one task reads its rows. A retry repeats it, as long as no shuffle comes first.
 AS_READ = "_as_read"
 
+_PLACE, _REACHED = "_place", "_reached"
+
 
 def accumulated(table: KeyedTable, rows: DataFrame, folds: Folds, batch: str) -> DataFrame:
     """For the keys in ``rows``, the table's sums and maxima from before ``batch`` with ``rows`` folded in."""
@@ -28,35 +31,62 @@ def accumulated(table: KeyedTable, rows: DataFrame, folds: Folds, batch: str) ->
     return totals(increments.unionByName(stored), table.keys, folds)
 
 
-def advance(state: KeyedTable, rows: DataFrame, order: Sequence[str], folds: Folds, batch: str) -> DataFrame:
-    """:func:`running` over one micro-batch, starting from ``state`` and leaving it at the batch's end."""
-    opening = state.read(before=batch, matching=rows.select(*state.keys).distinct())
-    state.write(totals(rows.unionByName(opening, allowMissingColumns=True), state.keys, folds, order), batch)
-    return running(rows, state.keys, order, folds, opening)
+class RunningState:
+    """Each key's figures so far, and how far it has come in the ``rising`` columns, which later batches must exceed."""
+
+    def __init__(
+        self,
+        job: Job,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        folds: Folds,
+        rising: Sequence[str],
+    ):
+        self._keys, self._order, self._folds = keys, order, folds
+        self._place = F.struct(*rising) if len(rising) > 1 else F.col(*rising) if rising else F.lit(None).cast("long")
+        self._table = job.state(name, self._closing(rows, F.max(self._place)).schema, keys)
+
+    def advance(self, rows: DataFrame, batch: str) -> DataFrame:
+        """:func:`running` over one micro-batch, starting from the state and leaving it at the batch's end."""
+        opening = self._table.read(before=batch, matching=rows.select(*self._keys).distinct())
+        both = rows.withColumn(_PLACE, self._place).unionByName(opening, allowMissingColumns=True)
+        first, before = F.min(_PLACE), F.max(_REACHED)
+        reached = F.when(first <= before, out_of_order(first, before)).otherwise(F.max(_PLACE))
+        self._table.write(self._closing(both, reached), batch)
+        return running(rows, self._keys, self._order, self._folds, opening)
+
+    def _closing(self, rows: DataFrame, reached: Column) -> DataFrame:
+        figures = [fold.total(name, self._order).alias(name) for name, fold in self._folds.items()]
+        return rows.groupBy(*self._keys).agg(*figures, reached.alias(_REACHED))
 
 
 def emit_running(
     job: Job,
-    stream: DataFrame,
+    stream: OrderedStream,
     keys: Sequence[str],
     order: Sequence[str],
     folds: Folds,
     sink: Sink,
     emit: Callable[[DataFrame], DataFrame] = lambda steps: steps,
     name: str = "running",
+    rising: Sequence[str] | None = None,
+    screen: bool = False,
 ) -> None:
     """:func:`running` on a stream: ``emit`` picks what to append to ``sink`` from each batch's rows.
 
-    Rows may come in any order within a micro-batch, but a key's batches must follow ``order``. For
-    sources that number nothing, ``order`` may end in ``AS_READ``.
+    Rows may come in any order within a micro-batch. The job fails unless a key's batches follow each other in the
+    columns ``rising``, by default all of ``order``. With none, batches count in the order in which they come; for
+    sources that number nothing, ``order`` may then end in ``AS_READ``.
     """
-    state = job.state(name, totals(_numbered(stream), keys, folds, order).schema, keys)
+    state = RunningState(job, name, _numbered(stream), keys, order, folds, order if rising is None else rising)
 
     def step(micro_batch: DataFrame, batch: str) -> None:
         with cached(_numbered(micro_batch) if AS_READ in order else micro_batch) as rows:
-            sink.write(emit(advance(state, rows, order, folds, batch)), batch)
+            sink.write(emit(state.advance(rows, batch)), batch)
 
-    job.each_batch(name, stream, step, cache=False)
+    job.each_batch(name, stream, job.screening(step) if screen else step, cache=False)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

@@ -135,6 +135,8 @@ class _Draw(random.Random):
             "odd.csv": ODD_RECORDS,
             "one bad line.csv": ["a,1,2", "a,x,2"],
             "": ["a,1,2", "a,1,2"],
+            "big again.csv": [f"hot-0,{n},{n % 40}.5" for n in range(300)],
+            "reordered.csv": ["a,x,2", "a,1,2"],
             "marked.csv": ["\ufeffa,1,2"] * 400,
             "../_50%=é" + "n" * 300: [",,"],
         }

@@ -3,20 +3,29 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybrook.operators.skew import MIN_SLICE_ROWS
 from tallybrook.session import build_session, temporary_settings
+from tallybrook.sinks.console import CONSOLE
 from tallybrook.sources.files import FILES_PER_BATCH
+from tallybrook.sources.tables import stream_table, table_path
 from tests.awkward import awkward_tables, write_tables
 from tests.crashes import crash_and_restart_jobs
+from tests.printing import ExecutorOutput
 
 # Settings that send small data down the paths meant for big data.
 AS_IF_BIG = {MIN_SLICE_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def executor_log(tmp_path_factory):
+    return tmp_path_factory.mktemp("executor") / "stderr"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, executor_log):
     settings = {
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "2",
@@ -25,10 +34,24 @@ def spark(tmp_path_factory):
     }
     session = build_session("tallybrook-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    java = session._jvm.java
+    java.lang.System.setErr(java.io.PrintStream(java.io.FileOutputStream(str(executor_log)), True))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def executor_output(spark, executor_log):
+    return ExecutorOutput(spark, executor_log)
+
+
+@pytest.fixture
+def terminal(spark, capsys):
+    """What consoles print when they are set to stream to this process."""
+    with temporary_settings(spark, {CONSOLE: "driver"}):
+        yield capsys
+
+
 @pytest.fixture
 def as_if_big(spark):
     with temporary_settings(spark, AS_IF_BIG):
@@ -42,6 +65,8 @@ def crashes(monkeypatch):
 
 @pytest.fixture(scope="session")
 def recorded():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -65,3 +90,22 @@ def awkward(spark, awkward_folder, as_if_big, crashes):
 @pytest.fixture(params=["recorded", "awkward", "blank"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def arrive_in_parts(monkeypatch, tmp_path):
+    """Make replayed tables come as three files that follow each other in a given order."""
+
+    def arrange(order):
+        def stream_parts(spark, data_dir, table, limited):
+            rows = pq.read_table(table_path(data_dir, table)).sort_by([(name, "ascending") for name in order])
+            folder, size = Path(table_path(tmp_path, table)), len(rows) // 3 + 1
+            folder.mkdir()
+            for part in range(3):
+                pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+                os.utime(folder / f"{part}.parquet", (part + 1, part + 1))
+            return stream_table(spark, tmp_path, table)
+
+        monkeypatch.setattr("tallybrook.streaming.replay.stream_table", stream_parts)
+
+    return arrange

@@ -146,7 +146,8 @@ def test_linked_accounts_match_a_search(spark, data_dir):
     assert_rows(accounts.linked_user_accounts(spark, data_dir), expected)
 
 
-def test_user_functions_match_a_loop(spark, data_dir):
+def test_user_functions_match_a_loop(spark, data_dir, arrive_in_parts):
+    arrive_in_parts(["seq"])
     totals, expected = Counter(), []
     for seq, line in query(data_dir, "SELECT seq, line FROM socket_lines ORDER BY seq"):
         for number, word in enumerate(line.casefold().split(), start=1):

@@ -10,15 +10,15 @@ import pytest
 from tallybrook.plans.changelogs import duckdb_sql as changelog_sql
 from tallybrook.plans.changelogs import producing, retract_logs, tracing, upsert_topics
 from tallybrook.plans.files import duckdb_sql as file_sql
-from tallybrook.plans.files import loading
+from tallybrook.plans.files import copies, loading
 from tallybrook.plans.files import publishing as file_jobs
 from tallybrook.plans.models import duckdb_sql as model_sql
 from tallybrook.plans.models import temperatures
 from tallybrook.plans.statements import declared
 from tallybrook.plans.statements import duckdb_sql as statement_sql
 from tallybrook.plans.timeline import duckdb_sql as timeline_sql
-from tallybrook.plans.timeline import monitoring, windows
-from tallybrook.plans.topics import decoding, encoding, offsets
+from tallybrook.plans.timeline import history, monitoring, windows
+from tallybrook.plans.topics import decoding, encoding, joining, offsets
 from tallybrook.plans.topics import duckdb_sql as topic_sql
 from tallybrook.plans.topics import publishing as topic_jobs
 from tallybrook.plans.totals import duckdb_sql as total_sql
@@ -89,6 +89,28 @@ RESULTS = {
     monitoring.sensor_silences: timeline_sql.SILENCES,
     monitoring.sensor_stats_idle_expiry: timeline_sql.ACTIVE_SENSOR_STATS,
     temperatures.sensor_clipped_maximum: model_sql.CLIPPED_MAXIMA,
+    copies.sensor_files_resent: file_sql.RESENT_FILES,
+    offsets.consumer_group_rewinds: topic_sql.CONSUMER_REWINDS,
+    joining.person_topic_temporal_join: topic_sql.PEOPLE_WITH_COUNTS_AT_THE_TIME,
+    declared.declared_sql_to_several_sinks: statement_sql.COUNTS_IN_THREE_SINKS,
+    upsert_topics.upsert_topic_compaction: changelog_sql.COMPACTED_UPSERT_TOPIC,
+    history.sensor_lateness_profile: timeline_sql.LATENESS_PROFILE,
+    history.user_name_history: timeline_sql.NAME_HISTORY,
+}
+
+BY_SEQ, BY_ARRIVAL = ("seq",), ("arrived_at", "seq")
+ORDERS = {
+    counting.word_running_totals: BY_SEQ,
+    producing.sensor_retract_changelog: BY_SEQ,
+    producing.sensor_hourly_changelog: BY_ARRIVAL,
+    producing.site_rolling_sum: BY_SEQ,
+    tracing.sensor_topic_changelog: POSITION,
+    tracing.matching_user_changelog: POSITION,
+    upsert_topics.upsert_topic_to_retract_log: POSITION,
+    monitoring.readings_first_delivery: BY_SEQ,
+    monitoring.sensor_record_highs: BY_SEQ,
+    monitoring.sensor_silences: BY_ARRIVAL,
+    monitoring.sensor_stats_idle_expiry: BY_ARRIVAL,
 }
 
 STAMPED_RESULTS = {
@@ -102,6 +124,13 @@ def test_result(spark, data_dir, run):
     assert_matches_sql(run(spark, data_dir), data_dir, RESULTS[run])
 
 
+@pytest.mark.parametrize("run", ORDERS)
+def test_result_when_ordered_input_arrives_in_parts(spark, awkward, arrive_in_parts, crashes, run):
+    arrive_in_parts(ORDERS[run])
+    assert_matches_sql(run(spark, awkward), awkward, RESULTS[run])
+    assert crashes
+
+
 @pytest.mark.parametrize("run", STAMPED_RESULTS)
 def test_result_with_processing_time(spark, data_dir, run):
     started = datetime.now(UTC) - timedelta(milliseconds=1)
@@ -128,8 +157,9 @@ def test_retract_topic_keeps_each_key_in_order_in_one_partition(spark, data_dir)
     assert len(set(dict(places).values())) != 1
 
 
-def test_traced_user_stats_equal_the_log_rebuilt_from_history(spark, awkward):
-    log = replay(spark, awkward, "person_messages", tracing.trace_user_stats, POSITION)
+def test_traced_user_stats_equal_the_log_rebuilt_from_history(spark, awkward, arrive_in_parts):
+    arrive_in_parts(POSITION)
+    log = replay(spark, awkward, "person_messages", tracing.trace_user_stats, ordered=True)
     assert_matches_sql(log.read(), awkward, changelog_sql.USER_RETRACT_LOG)
 
 

@@ -9,30 +9,34 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallybrook import storage
 from tallybrook.cli import main
 from tallybrook.operators.changelog import standing_rows
-from tallybrook.plans.changelogs.producing import log_hourly_changes
+from tallybrook.plans.changelogs.producing import log_hourly_changes, log_sensor_changes
 from tallybrook.plans.changelogs.tracing import trace_sensor_files, trace_words
-from tallybrook.plans.changelogs.upsert_topics import fold_user_counts
+from tallybrook.plans.changelogs.upsert_topics import compact_topic, fold_user_counts
 from tallybrook.plans.files.loading import load_files_strictly, stamp_readings
 from tallybrook.plans.files.publishing import index_sensor_files, index_sensor_files_by_sql, store_sensor_files
 from tallybrook.plans.sensors import STATS_SCHEMA, embedded_target
-from tallybrook.plans.timeline.monitoring import keep_active_stats, keep_silences
+from tallybrook.plans.timeline import windows
+from tallybrook.plans.timeline.monitoring import keep_active_stats, keep_silences, log_first_deliveries
 from tallybrook.plans.timeline.windows import keep_event_windows, keep_sessions
+from tallybrook.plans.topics.decoding import keep_dead_letters, land_readings_by_day
+from tallybrook.plans.topics.joining import enrich_readings, join_user_counts
 from tallybrook.plans.topics.offsets import resume_consumer
 from tallybrook.plans.topics.publishing import print_user_stats, publish_user_counts
+from tallybrook.plans.totals.people import forward_matching_people
 from tallybrook.plans.totals.readings import fan_out_stats, merge_new_readings
 from tallybrook.plans.words.counting import count_words
 from tallybrook.session import temporary_settings
-from tallybrook.sinks.console import CONSOLE_ROWS
-from tallybrook.sources.files import stream_files, stream_socket
+from tallybrook.sources.files import FILES_PER_BATCH, stream_files, stream_socket
 from tallybrook.sources.tables import SCHEMAS
 from tallybrook.sources.topics import MESSAGE_SCHEMA, stream_topic
 from tallybrook.streaming.job import Job, UpdatingResultError
-from tallybrook.streaming.replay import replay, replay_files
-from tests.helpers import assert_rows, deliver, frame, rows_of
+from tallybrook.streaming.replay import replay_files
+from tests.helpers import assert_rows, avro_bytes, deliver, frame, rows_of
 
 MIDNIGHT = datetime(1970, 1, 2)
 
@@ -69,11 +73,11 @@ def operator(spark, tmp_path):
     return Operator(spark, tmp_path)
 
 
-def test_word_count_resumes_and_prints_rising_totals(operator, capsys):
+def test_word_count_resumes_and_prints_rising_totals(operator, terminal):
     operator.run_on_text("a b a\r\n\n", count_words)
-    capsys.readouterr()
+    terminal.readouterr()
     totals = operator.run_on_text("a", count_words)
-    assert capsys.readouterr().out == "res> (a,3)\n"
+    assert terminal.readouterr().out == "res> (a,3)\n"
     assert_rows(totals.read(), [("a", 3), ("b", 1), ("", 1)])
 
 
@@ -83,32 +87,32 @@ def test_word_count_takes_one_source(spark, operator):
         operator.run(count_words, "folder", host="lines.invalid", port=7777)
 
 
-def test_index_job_resumes_prints_changes_and_quarantines(operator, tmp_path, capsys):
+def test_index_job_resumes_prints_changes_and_quarantines(operator, tmp_path, terminal):
     operator.run_on_text("s1,1,2.5\ns1,x,99\n", index_sensor_files, str(tmp_path / "index"))
     index = operator.run_on_text("s1,0,1\n", index_sensor_files, str(tmp_path / "index"))
     printed = ["res> (true,(s1,1,2.5))", "res> (false,(s1,1,2.5))", "res> (true,(s1,2,2.5))"]
-    assert capsys.readouterr().out.splitlines() == printed
+    assert terminal.readouterr().out.splitlines() == printed
     assert_rows(index.read(), [("s1", 2, 2.5)])
     assert_rows(operator.side_output("quarantine").select("line", "fault"), [("s1,x,99", "bad_ts")])
 
 
-def test_words_are_traced_in_the_order_of_their_files(spark, operator, as_if_big, capsys):
+def test_words_are_traced_in_the_order_of_their_files(spark, operator, as_if_big, terminal):
     words = [f"w{number * number % 7}" for number in range(600)]
     for age, name, part in ((2, "b.txt", words[:200]), (1, "a.txt", words[200:])):
         (operator.inbox / name).write_text("\n".join(" ".join(part[at : at + 5]) for at in range(0, len(part), 5)))
         os.utime(operator.inbox / name, (time.time() - age, time.time() - age))
-    with temporary_settings(spark, {CONSOLE_ROWS: "all", "spark.sql.files.maxPartitionBytes": "250"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
         operator.run(trace_words, str(operator.inbox))
     expected = [f"res> ({word},{words[: at + 1].count(word)})" for at, word in enumerate(words)]
-    assert capsys.readouterr().out.splitlines() == expected
+    assert terminal.readouterr().out.splitlines() == expected
 
 
-def test_sensor_files_are_traced_line_by_line(operator, capsys):
+def test_sensor_files_are_traced_line_by_line(operator, terminal):
     operator.run_on_text("a,9,-2\nb,1,1\na,1,3\n", trace_sensor_files)
     operator.run_on_text("a,5,0\n", trace_sensor_files)
     changes = ["true,(a,1,-2.0)", "true,(b,1,1.0)", "false,(a,1,-2.0)", "true,(a,2,3.0)"]
     changes += ["false,(a,2,3.0)", "true,(a,3,3.0)"]
-    assert capsys.readouterr().out.splitlines() == [f"res> ({change})" for change in changes]
+    assert terminal.readouterr().out.splitlines() == [f"res> ({change})" for change in changes]
 
 
 def test_an_old_file_that_is_moved_in_still_counts(operator):
@@ -143,10 +147,10 @@ def test_database_job_quarantines_what_the_table_cannot_hold(spark, operator):
     assert not spark.streams.active
 
 
-def test_stamped_readings_are_appended_once(operator, capsys):
+def test_stamped_readings_are_appended_once(operator, terminal):
     operator.run_on_text("a,1,2\n", stamp_readings)
     log = operator.run_on_text("a,1,2,more\n", stamp_readings, console=True)
-    assert capsys.readouterr().out.startswith("(a,2.0,1,")
+    assert terminal.readouterr().out.startswith("(a,2.0,1,")
     assert_rows(log.read().drop("pt"), [("a", 2.0, 1)] * 2)
 
 
@@ -158,12 +162,12 @@ def test_strict_load_lists_the_failed_files(operator):
     assert (name.rpartition("/")[2], bad_lines) == ("bad.csv", 1)
 
 
-def test_unchanged_users_publish_nothing(operator, capsys):
+def test_unchanged_users_publish_nothing(operator, terminal):
     for values in ([b"u1,ann,5", b"u2,,5"], [b"u1,,4", b"#u1,bo,9", b"u2,,6"]):
-        capsys.readouterr()
+        terminal.readouterr()
         deliver(operator.inbox, MESSAGE_SCHEMA, [(0, 0, MIDNIGHT, None, value) for value in values])
         operator.run(print_user_stats, str(operator.inbox))
-    assert capsys.readouterr().out.splitlines() == ["t1> (false,(u2,0,5))", "t1> (true,(u2,0,6))"]
+    assert terminal.readouterr().out.splitlines() == ["t1> (false,(u2,0,5))", "t1> (true,(u2,0,6))"]
 
 
 def test_one_job_can_consume_the_topic_that_another_writes(spark, operator, tmp_path):
@@ -242,13 +246,13 @@ def test_a_late_record_joins_two_sessions(operator):
     assert_rows(sessions.read(), [("u", 0, 3_600_000, 3)])
 
 
-def test_the_watermark_drops_no_accepted_reading(operator):
+def test_event_windows_drop_no_accepted_reading(operator):
     arrival, millis = at(1) + timedelta(minutes=10, milliseconds=-1), 90_599_999
     operator.run_on_rows("sensor_readings", [(1, "a", millis + 600_000, 1.0, arrival)], keep_event_windows)
     for seq in (2, 4):
         rows = [(seq, "a", millis - 600_000, 2.0, arrival), (seq + 1, "a", millis - 600_001, 3.0, arrival)]
-        windows = operator.run_on_rows("sensor_readings", rows, keep_event_windows)
-    assert_rows(windows.read(), [("a", 86_400_000, 2, 2.0), ("a", 90_000_000, 1, 1.0)])
+        hours = operator.run_on_rows("sensor_readings", rows, keep_event_windows)
+    assert_rows(hours.read(), [("a", 86_400_000, 2, 2.0), ("a", 90_000_000, 1, 1.0)])
     assert_rows(operator.side_output("set_aside").select("seq", "fault"), [(3, "late"), (5, "late")])
 
 
@@ -277,16 +281,85 @@ def test_a_job_leaves_the_session_as_it_was(spark, operator):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-def test_an_ordered_replay_delivers_whole_ranges_in_order(spark, awkward):
-    batches = {}
+def test_interleaved_files_give_the_right_log_whatever_the_batch_size(spark, operator):
+    for numbers in ([2, 4], [1, 3]):
+        deliver(operator.inbox, SCHEMAS["sensor_readings"], [(seq, "a", 0, float(seq)) for seq in numbers])
+    with temporary_settings(spark, {FILES_PER_BATCH: "1"}):
+        main(["run", "log_record_highs", f"--readings={operator.inbox}", f"--folder={operator.folder}"])
+    assert_rows(operator.side_output("alerts").select("seq", "previous_max"), [(1, None), (2, 1.0), (3, 2.0), (4, 3.0)])
 
-    def note(rows, batch):
-        batches[batch] = sorted(row.seq for row in rows.select("seq").collect())
 
-    replay(spark, awkward, "socket_lines", lambda job, lines: job.each_batch("note", lines, note), ["seq"])
-    delivered = [seq for batch in batches.values() for seq in batch]
-    assert len(batches) == 3
-    assert delivered == sorted(row.seq for row in spark.read.parquet(f"{awkward}/socket_lines.parquet").collect())
+@pytest.mark.parametrize(
+    "start", [log_sensor_changes, log_hourly_changes, log_first_deliveries, keep_silences, keep_active_stats]
+)
+def test_ordered_jobs_refuse_a_row_from_the_past(operator, start):
+    output = operator.run_on_rows("sensor_readings", [(2, "a", 2, 1.0, at(2)), (9, "a", 9, 1.0, at(9))], start)
+    before = rows_of(output.read())
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        operator.run_on_rows("sensor_readings", [(1, "a", 1, 5.0, at(1))], start)
+    assert_rows(output.read(), before)
+
+
+def test_two_batches_at_one_clock_time_log_a_reading_once(operator, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_millis(F.lit(0)))
+    for rows in ([(1, "a", 0, 1.0)], [(2, "a", 0, 1.0), (3, "b", 0, 1.0)]):
+        log = operator.run_on_rows("sensor_readings", rows, log_first_deliveries)
+    assert_rows(log.read().select("seq"), [(1,), (3,)])
+
+
+def test_only_nearby_sessions_are_merged_again(operator, monkeypatch):
+    operator.run_on_rows("person_records", [("u", None, hour * 3_600_000) for hour in range(50)], keep_sessions)
+    merged, merge_spans = [], windows.merge_spans
+    monkeypatch.setattr(windows, "merge_spans", lambda *args: merged.append(args[0].count()) or merge_spans(*args))
+    sessions = operator.run_on_rows("person_records", [("u", None, 1_800_000)], keep_sessions)
+    assert (merged, sessions.read().count()) == ([3], 49)
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "row"),
+    [
+        (forward_matching_people, "person_records", ("uid_1", "ann", 1)),
+        (keep_dead_letters, "sensor_messages", (0, 0, MIDNIGHT, None, b"a,x,2")),
+        (land_readings_by_day, "sensor_messages", (0, 0, MIDNIGHT, None, b"a,1,2")),
+    ],
+)
+def test_appending_jobs_resume_after_a_stop_before_their_commit(operator, start, table, row):
+    operator.run_on_rows(table, [row], start)
+    [commit] = operator.folder.glob("checkpoints/*/commits/0")
+    commit.unlink()
+    output = operator.run_on_rows(table, [row, row], start)
+    assert [progress["batchId"] for progress in operator.job.queries[0].recentProgress] == [0, 1]
+    assert output.read().count() == 3
+
+
+def test_readings_are_enriched_from_a_database_across_restarts(spark, operator, tmp_path, crashes):
+    table = embedded_target(frame(spark, STATS_SCHEMA, [("a", 7, 20.0), ("b", None, None)]))
+    arguments = str(operator.inbox), table.database.url, table.name, str(tmp_path / "out"), table.database.DRIVER
+    for values in ([b"a,1,20", b"a,2,21"], [b"b,3,5", b"a ,4,99", b",5,"]):
+        deliver(operator.inbox, MESSAGE_SCHEMA, [(0, 0, MIDNIGHT, None, value) for value in values])
+        log = operator.run(enrich_readings, *arguments)
+    expected = [(1, True, 7, False), (2, True, 7, True), (3, True, None, False)]
+    expected += [(4, False, None, False), (5, False, None, False)]
+    assert_rows(log.read().select("ts", "known", "stored_cnt", "above_stored"), expected)
+    assert crashes
+
+
+def test_a_late_version_corrects_the_records_after_it(operator, tmp_path):
+    people = [(0, hour, at(hour), None, b"u,ann,1") for hour in (1, 3, 5, 7)]
+    deliver(operator.inbox, MESSAGE_SCHEMA, people)
+    for hour, value, counts in [(5, b"u,50", [None, None, 50, 50]), (2, b"u,20", [None, 20, 50, 50])]:
+        deliver(tmp_path / "counts", MESSAGE_SCHEMA, [(0, hour, at(hour), avro_bytes("u"), value)])
+        joined = operator.run(join_user_counts, str(operator.inbox), str(tmp_path / "counts"), str(tmp_path / "out"))
+        assert_rows(joined.read().select("msg_offset", "ct"), zip((1, 3, 5, 7), counts, strict=True))
+
+
+def test_compaction_keeps_recent_deletes_and_changes_nothing_the_second_time(spark, operator, tmp_path):
+    entries = [(0, b"a", b"old"), (0.9, b"a", None), (1, b"b", None), (25, b"", b""), (25, None, b"keyless")]
+    deliver(operator.inbox, MESSAGE_SCHEMA, [(0, n, at(hour), *message) for n, (hour, *message) in enumerate(entries)])
+    once = operator.run(compact_topic, str(operator.inbox), str(tmp_path / "once"))
+    assert_rows(once.read().select("msg_offset"), [(2,), (3,)])
+    assert_rows(operator.side_output("quarantine").select("msg_value"), [(b"keyless",)])
+    assert_rows(compact_topic(Job(spark), once.path, str(tmp_path / "twice")).read(), rows_of(once.read()))
 
 
 def test_scratch_space_is_the_configured_checkpoint_folder(spark):

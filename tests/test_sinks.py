@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from tallybrook.operators.binding import BindingError
 from tallybrook.plans.sensors import STATS_SCHEMA, embedded_target
 from tallybrook.session import temporary_settings
-from tallybrook.sinks.console import CONSOLE_ROWS, Console
-from tallybrook.sinks.database import Database, DatabaseTable
+from tallybrook.sinks.console import CONSOLE, Console
+from tallybrook.sinks.database import Database, DatabaseTable, EmbeddedDatabase
 from tallybrook.sinks.keyed_table import KeyedTable
 from tallybrook.sinks.log import AppendLog
 from tallybrook.sinks.named_table import NamedTable
 from tallybrook.sinks.search_index import SearchIndex, bulk_sender
 from tallybrook.sinks.topics import Topic, TopicTable, to_kafka_columns
 from tallybrook.sources.declarations import declare
-from tallybrook.sources.topics import from_kafka_columns, kafka_options
-from tests.helpers import assert_rows, frame, rows_of
+from tallybrook.sources.topics import MESSAGE_SCHEMA, from_kafka_columns, kafka_options
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 CHANGES = f"{STATS_SCHEMA}, is_add BOOLEAN"
 
@@ -86,6 +86,19 @@ def test_keyed_table_compacts_and_removes_only_its_own_old_commits(spark, tmp_pa
     names = [path.name for path in tmp_path.iterdir()]
     assert len(names) <= 7
     assert any(name.endswith("_earlier") for name in names)
+    assert [path.rpartition("_")[2] for path in open_table().obsolete_paths()] == ["earlier"]
+
+
+@pytest.mark.parametrize("wanted", [3, 20])
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"])
+    table.write(spark.range(500_000).selectExpr("id AS k", "-id AS v"), "all")
+    keys = [(key,) for key in range(0, 500_000, 500_000 // wanted)]
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=frame(spark, "k BIGINT", keys))
+        assert sorted(found.collect()) == [(key, -key) for (key,) in keys]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(keys) <= scan.metrics().apply("numOutputRows").value() <= 50_000
 
 
 def test_a_large_table_is_rewritten_only_for_large_changes(spark, tmp_path):
@@ -100,7 +113,7 @@ def test_a_large_table_is_rewritten_only_for_large_changes(spark, tmp_path):
 
 
 def test_database_keeps_other_columns_and_reads_in_ranges(spark):
-    database = Database.embedded(spark)
+    database = EmbeddedDatabase(spark)
     database.execute(
         "CREATE TABLE notes (id VARCHAR(9) PRIMARY KEY, note VARCHAR(9), owner VARCHAR(9))",
         "INSERT INTO notes VALUES ('k''1', 'old', 'ops')",
@@ -115,7 +128,7 @@ def test_database_keeps_other_columns_and_reads_in_ranges(spark):
 
 
 def test_database_applies_a_batch_whole_or_not_at_all(spark):
-    database = Database.embedded(spark)
+    database = EmbeddedDatabase(spark)
     database.execute("CREATE TABLE counts (id INT PRIMARY KEY, n INT NOT NULL)", "INSERT INTO counts VALUES (1, 1)")
     table = DatabaseTable(database, "counts", "id INT, n INT", ["id"])
     with pytest.raises(Py4JJavaError, match="NULL"):
@@ -131,6 +144,30 @@ def test_database_tolerates_rows_staged_twice(spark):
     assert_rows(target.read(), rows)
 
 
+def test_database_takes_any_key_that_its_table_can_hold(spark):
+    rows = [("k" * 600, 1, 1.0)]
+    assert_rows(embedded_target(frame(spark, STATS_SCHEMA, rows)).read(), rows)
+
+
+def test_database_connects_through_the_declared_driver_until_it_is_closed(spark):
+    embedded = EmbeddedDatabase(spark)
+    assert Database.with_login(spark, embedded.url, None, None, embedded.DRIVER).value("VALUES 1") == "1"
+    with pytest.raises(Py4JJavaError, match="no.such.Driver"):
+        Database.with_login(spark, embedded.url, None, None, "no.such.Driver").value("VALUES 1")
+    embedded.close()
+    with pytest.raises(Py4JJavaError, match="not found"):
+        embedded.value("VALUES 1")
+
+
+def test_mysql_is_merged_from_the_staged_rows(spark):
+    table = DatabaseTable(Database(spark, "jdbc:mysql://database.invalid/stats"), "t", "id STRING, n INT", ["id"])
+    delete = "DELETE t FROM staged s STRAIGHT_JOIN t ON t.id = s.`id` WHERE s.`is_add` = 0"
+    upsert = "INSERT INTO t (id, n) SELECT s.`id`, s.`n` FROM staged s WHERE s.`is_add` = 1"
+    upsert += " ON DUPLICATE KEY UPDATE t.n = s.`n`"
+    assert table.merge_statements("staged", has_deletes=True) == [delete, upsert]
+    assert table.merge_statements("staged", has_deletes=False) == [upsert]
+
+
 def test_database_refuses_names_that_would_need_quoting(spark):
     with pytest.raises(ValueError, match="identifier"):
         DatabaseTable(Database(spark, "jdbc:derby:memory:none"), "t; DROP TABLE u", "id INT", ["id"])
@@ -214,17 +251,42 @@ def test_kafka_options_and_columns(spark):
     headers = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
     messages = from_kafka_columns(frame(spark, f"{columns}, {headers}", records))
     assert rows_of(messages)[0] == (0, 3, datetime(2025, 3, 9), b"k", b"\x03", None)
-    expected = [(b"k", bytes([n]), [{"key": "batch", "value": b"first"}]) for n in (1, 2, 3)]
+    stamps = [[{"key": "batch", "value": b"first"}, {"key": "change", "value": b"%d" % n}] for n in range(4)]
+    expected = [(b"k", bytes([n]), None, stamps[n]) for n in (1, 2, 3)]
     assert rows_of(to_kafka_columns(messages, ["msg_offset"], "first")) == expected
-
-
-@pytest.mark.parametrize(("setting", "shown"), [("all", 3), ("3", 3), ("2", 2)])
-def test_console_labels_changes(spark, capsys, setting, shown):
-    changes = frame(spark, CHANGES, [("a", 1, None, False), ("a", 2, 1.5, True), (None, 0, 2.0, True)])
-    with temporary_settings(spark, {CONSOLE_ROWS: setting}):
-        Console("res").write(changes, "first")
-    lines = ["res> (false,(a,1,null))", "res> (true,(a,2,1.5))", "res> (true,(null,0,2.0))"]
-    assert capsys.readouterr().out.splitlines() == lines[:shown] + ["res> ..."] * (shown < 3)
+    assert_rows(to_kafka_columns(messages, [], "first").select("partition", F.size("headers")), [(None, 1)] * 3)
+
+
+def test_a_batch_that_reaches_kafka_twice_counts_once(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(Topic, "send", lambda topic, *arguments: sent.extend(rows_of(to_kafka_columns(*arguments))))
+    table = TopicTable(Topic(spark, "changes", "broker.invalid:9092"), STATS_SCHEMA, ["id"], "retract")
+    table.write(frame(spark, CHANGES, [(None, 0, 1.0, True), ("a", 1, 1.0, True)]), "first")
+    updates = [(None, 0, 2.0, True), (None, 0, 1.0, False), ("a", 2, 1.0, True), ("a", 1, 1.0, False)]
+    for changes in (updates, updates[::-1]):
+        table.write(frame(spark, CHANGES, changes), "second")
+    assert {(key, partition) for key, _, partition, _ in sent} == {(None, 0), (b"a", None)}
+    assert [value for key, value, _, _ in sent if key is None][:3] == [b",0,1.0", b",0,1.0", b",0,2.0"]
+
+    stored = [(0, offset, None, key, value, headers) for offset, (key, value, _, headers) in enumerate(sent)]
+    monkeypatch.setattr("tallybrook.sinks.topics.read_topic", lambda *_: frame(spark, MESSAGE_SCHEMA, stored))
+    assert_rows(table.read(), [(None, 0, 2.0), ("a", 2, 1.0)])
+
+
+def test_unordered_messages_get_their_offsets_without_a_shuffle(spark, tmp_path):
+    messages = spark.range(100, numPartitions=3).selectExpr("X'00' AS msg_key", "X'01' AS msg_value", "NULL AS headers")
+    placed = Topic(spark, str(tmp_path))._placed(messages, [], 0)
+    assert "Exchange" not in plan_of(placed) and placed.select("msg_offset").distinct().count() == 100
+
+
+@pytest.mark.parametrize("place", ["tasks", "driver", "off"])
+def test_console_labels_changes(spark, capsys, executor_output, place):
+    changes = frame(spark, CHANGES, [("a", 1, None, False), ("é", 2, 1.5, True), (None, 0, 2.0, True)])
+    with temporary_settings(spark, {CONSOLE: place}):
+        Console("res").write(changes.coalesce(1), "first")
+    lines = ["res> (false,(a,1,null))", "res> (true,(é,2,1.5))", "res> (true,(null,0,2.0))"]
+    assert capsys.readouterr().out.splitlines() == (lines if place == "driver" else [])
+    assert executor_output.lines("res") == (lines if place == "tasks" else [])
 
 
 def test_named_table_checks_before_it_writes(spark, tmp_path):
