@@ -22,7 +22,8 @@ def brute_force(points, queries, k=5):
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [round(chi_square_quantile(*case), 3) for case in [(0.95, 1), (0.99, 8), (0.5, 30)]] == [3.841, 20.09, 29.336]
+    table = {(0.95, 1): 3.841, (0.99, 8): 20.09, (0.5, 30): 29.336}
+    assert {case: round(chi_square_quantile(*case), 3) for case in table} == table
 
 
 def test_tree_reaches_every_point_in_a_ball_and_skips_most_others():

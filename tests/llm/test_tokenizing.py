@@ -97,7 +97,8 @@ def test_codec_from_no_documents_merges_every_word(spark):
     nothing = documents(spark, [])
     codec = BpeCodec.compile(nothing, tokenizer_file(WORD_TOKENIZER))
     assert codec.encode(nothing).count() == 0
-    assert unpacked(codec.encode(documents(spark, [(1, prose(1))])).first().ids) == library_ids(WORD_TOKENIZER, prose(1))
+    encoded = codec.encode(documents(spark, [(1, prose(1))])).first()
+    assert unpacked(encoded.ids) == library_ids(WORD_TOKENIZER, prose(1))
     assert_rows(codec.decode(frame(spark, "doc_id BIGINT, ids BINARY", [(1, None)])), [(1, "")])
 
 
