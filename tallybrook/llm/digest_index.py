@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.llm.documents import keep_only, keyed_texts
+from tallybrook.llm.documents import keep_only, keyed
 from tallybrook.llm.runtime import RESULTS
 from tallybrook.session import shuffle_partitions
 from tallybrook.storage import Folder
@@ -51,8 +51,8 @@ class DigestIndex:
         return keep_only(docs, self._admit(docs, batch).where("kept").select("document"))
 
     def _admit(self, docs: DataFrame, batch: str) -> DataFrame:
-        digest, row_no = F.unhex(F.sha2("text", 256)).alias("digest"), F.monotonically_increasing_id().alias("row_no")
-        digests = RESULTS.table(keyed_texts(docs).select("document", digest, row_no))
+        digest = F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)).alias("digest")
+        digests = RESULTS.table(keyed(docs).select("document", digest, F.monotonically_increasing_id().alias("row_no")))
         groups = digests.groupBy("digest").agg(
             F.max(F.struct("document.doc_id", "row_no")).alias("last"), F.count("*").alias("group_size")
         )

@@ -60,11 +60,15 @@ class ChosenPathJoin:
 
         A class is what links connect, directly or not. It is named after its smallest id, and null is the smallest.
         """
-        return self._classify(docs).select("document.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+        # Jaccard distance is a metric, so sets within half the allowed distance of one pivot all match each other.
+        found = self._classify(docs, core_similarity=(1 + self.threshold) / 2)
+        return found.select("document.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
     def representatives(self, docs: DataFrame) -> DataFrame:
         """The row that each class is named after, with all its columns."""
-        return keep_only(docs, self._classify(docs).where("document = leader").select("document"))
+        # Sets that match one pivot are connected, which is enough if their links need not be counted.
+        found = self._classify(docs, core_similarity=self.threshold)
+        return keep_only(docs, found.where("document = leader").select("document"))
 
     @property
     def min_agreement(self) -> int:
@@ -85,7 +89,8 @@ class ChosenPathJoin:
         size, chance = SKETCH_SIZE, self.threshold
         return np.array([math.comb(size, k) * chance**k * (1 - chance) ** (size - k) for k in range(size + 1)])
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, core_similarity: float) -> DataFrame:
+        """Sets that are ``core_similarity`` alike to their neighbourhood's pivot are not compared with each other."""
         with workspace(docs.sparkSession, "jaccard") as work:
             sketched = work.table(self._sketched(docs))
             sets = work.table(
@@ -95,7 +100,8 @@ class ChosenPathJoin:
             )
             neighbourhoods = link_classes(self._candidate_links(sets.select("node", "sketch"), work), work)
             candidates = sets.join(neighbourhoods, "node").select("document", "node", "weight", "root")
-            matches = work.table(self._exact_matches(docs, candidates.withColumnRenamed("root", "bucket"), work))
+            shingled = work.table(self._shingled(docs, candidates.withColumnRenamed("root", "bucket")))
+            matches = work.table(self._exact_matches(shingled, core_similarity, work))
 
             linked = sets.join(link_classes(matches, work), "node").select("node", "root", "document")
             leaders = work.lookup(linked.groupBy("root").agg(F.min("document").alias("leader")))
@@ -164,23 +170,21 @@ class ChosenPathJoin:
         needed, ends = self.min_agreement, np.repeat(tiles[1:], np.diff(tiles))
         return spanning_links(members["node"], ends, lambda a, b: (tokens[a] == tokens[b]).sum(axis=1) >= needed)
 
-    def _exact_matches(self, docs: DataFrame, candidates: DataFrame, work: Workspace) -> DataFrame:
-        """Rows of ``node``, a ``root`` that it is connected with, and a part of its number of ``links``."""
-
-        def shingle(batches: Batches) -> Batches:
+    def _shingled(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
+        def step(batches: Batches) -> Batches:
             for batch in in_slices(batches):
                 sets = shingle_sets(batch["text"], self.shingle_words)
                 shingles = pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values)
                 yield batch.select(["node", "weight", "bucket"]).append_column("shingles", shingles)
 
         fetched = with_facts(keyed_texts(docs), candidates).dropDuplicates(["document"])
-        schema = "node BINARY, weight BIGINT, bucket BINARY, shingles ARRAY<BIGINT>"
-        sets = work.table(map_batches(fetched, shingle, schema))
+        return map_batches(fetched, step, "node BINARY, weight BIGINT, bucket BINARY, shingles ARRAY<BIGINT>")
 
-        # Jaccard distance is a metric, so sets within half the allowed distance of one pivot all match each other.
+    def _exact_matches(self, sets: DataFrame, core_similarity: float, work: Workspace) -> DataFrame:
+        """Rows of ``node``, a ``root`` that it is connected with, and a part of its number of ``links``."""
         pivots = work.lookup(sets.where("node = bucket").select("bucket", F.col("shingles").alias("pivot")))
         overlap = F.size(F.array_intersect("shingles", "pivot"))
-        is_core = overlap / (F.size("shingles") + F.size("pivot") - overlap) > (1 + self.threshold) / 2
+        is_core = overlap / (F.size("shingles") + F.size("pivot") - overlap) >= core_similarity
         members = work.table(pivots.join(sets, ["bucket"]).withColumn("is_core", is_core).drop("pivot"))
         core = members.where("is_core").select("bucket", "node", "weight")
         within_cores = work.lookup(core.groupBy("bucket").agg(F.sum("weight").alias("total"))).join(core, ["bucket"])

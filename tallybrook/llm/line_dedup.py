@@ -111,7 +111,7 @@ class LineDedup:
         marks = {"length": F.length("line"), "is_core": F.lit(False)}
         members = work.table(members.join(lines, "node").withColumns(marks))
         load = F.greatest(F.col("length") / 1024, F.lit(1)) / self.block_lines
-        return map_tiles(tiled(members, load, work), self._compare, LINKS, order="length")
+        return map_tiles(tiled(members, load, work), self._compare, LINKS, "length")
 
     def _compare(self, members: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
         lines, lengths = strings_of(members["line"]), members["length"].to_numpy().astype(np.int64)

@@ -45,15 +45,18 @@ def tiled(members: DataFrame, load: Column, work: Workspace) -> DataFrame:
 
 
 def map_tiles(
-    members: DataFrame, step: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str, order: str = "node"
+    members: DataFrame, step: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str, *order: str
 ) -> DataFrame:
-    """Call ``step`` on batches of whole tiles, each sorted by ``order``, and the offsets of the tiles in the batch."""
+    """Call ``step`` on batches of whole tiles, each sorted by ``order``, and the offsets of the tiles in the batch.
+
+    Ties are sorted by ``node``, so that a retried task chooses the same links.
+    """
 
     def run(batches: Batches) -> Batches:
         for batch in _whole_tiles(batches):
             yield step(batch, np.append(np.unique(batch["tile"], return_index=True)[1], len(batch)))
 
-    return map_batches(members.repartition("tile").sortWithinPartitions("tile", order), run, schema)
+    return map_batches(members.repartition("tile").sortWithinPartitions("tile", *order, "node"), run, schema)
 
 
 def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybrook.llm.ragged import Ragged
 from tallybrook.operators.lookup import Lookup
 from tallybrook.session import temporary_settings
-from tallybrook.storage import Folder, materialize, scratch_folder, scratch_path
+from tallybrook.storage import Folder, materialize, scratch_folder, shared_root
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -39,8 +40,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "code"))
-        spark.sparkContext.addPyFile(folder.write(f"{package.name}-sources.zip", content.getvalue()))
+        name = f"{package.name}-{uuid.uuid4().hex}.zip"
+        spark.sparkContext.addPyFile(Folder(spark, shared_root(spark)).write(name, content.getvalue()))
     _shipped.add(spark.sparkContext)
 
 

@@ -42,8 +42,10 @@ def test_hot_groups_are_split_and_tiled_without_losing_links(spark, as_if_big):
 
 
 def test_one_row_of_each_class_stays(spark):
-    kept = ChosenPathJoin().representatives(documents(spark, [*ODD_ROWS, (50, edited(prose(4), 1, 0))]))
-    assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS))
+    drifting = [(100 + n, edited(prose(1, 150), n % 7, n)) for n in range(40)]
+    leaders = {class_id for _, class_id, _ in brute_force(drifting)}
+    kept = ChosenPathJoin().representatives(documents(spark, [*ODD_ROWS, (50, edited(prose(4), 1, 0)), *drifting]))
+    assert_rows(kept.select("doc_id", "text"), {*ODD_ROWS, *(row for row in drifting if row[0] in leaders)})
     assert_extras_kept(kept)
 
 
