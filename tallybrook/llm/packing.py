@@ -90,13 +90,15 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Ragged:
     """The items of each bin. Items of equal length are used in their given order."""
     if len(lengths) and not 0 < lengths.min() <= lengths.max() <= capacity:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-    bins = Ragged.of_lists(list(_fill_bins(_Stock(lengths, capacity))), np.int64)
+    # Swaps use up small items that later gaps may need. Which sizes to spare depends on the mix, so several are tried.
+    attempts = (list(_fill_bins(_Stock(lengths, capacity), spared)) for spared in (0, capacity // 6, capacity // 4))
+    bins = Ragged.of_lists(min(attempts, key=len), np.int64)
     items = np.empty(len(lengths), np.int64)
     items[np.argsort(bins.values, kind="stable")] = np.argsort(lengths, kind="stable")
     return Ragged(items, bins.offsets)
 
 
-def _fill_bins(stock: _Stock) -> Iterator[list[int]]:
+def _fill_bins(stock: _Stock, spared: int) -> Iterator[list[int]]:
     while stock.largest(stock.capacity):
         content, gap = [], stock.capacity
         while length := stock.largest(gap):
@@ -104,7 +106,7 @@ def _fill_bins(stock: _Stock) -> Iterator[list[int]]:
             content.append(length)
             gap -= length
         # A lone item stays: it is the largest one left, and would fit no better into a later bin.
-        if len(content) > 1 and (pair := stock.tightest_pair(content[-1] + 1, content[-1] + gap)):
+        if len(content) > 1 and (pair := stock.tightest_pair(content[-1] + 1, content[-1] + gap, spared)):
             stock.add(content.pop(), 1)
             for length in pair:
                 stock.add(length, -1)
@@ -133,10 +135,11 @@ class _Stock:
         """The greatest length up to ``limit``, or 0."""
         return ((self._present & ((2 << limit) - 1)) | 1).bit_length() - 1
 
-    def tightest_pair(self, least: int, most: int) -> tuple[int, int] | None:
-        """Two items with the greatest sum in the range: the most equal two, which saves small items for small gaps."""
+    def tightest_pair(self, least: int, most: int, spared: int) -> tuple[int, int] | None:
+        """The most equal two items, both longer than ``spared``, of those with the greatest sum in the range."""
         for total in range(most, least - 1, -1):
             half = total // 2 if total % 2 or self._counts[total // 2] > 1 else total // 2 - 1
-            if smaller := self._present & (self._mirrored >> (self.capacity - total)) & ((2 << half) - 1):
-                return total - smaller.bit_length() + 1, smaller.bit_length() - 1
+            paired = self._present & (self._mirrored >> (self.capacity - total)) & ((2 << half) - 1)
+            if (smaller := paired.bit_length() - 1) > spared:
+                return total - smaller, smaller
         return None
