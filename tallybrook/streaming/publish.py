@@ -75,12 +75,12 @@ def publish_totals(
     published = job.state(name, schema, keys)
 
     def step(rows: DataFrame, batch: str) -> None:
-        increments = aggregate(rows)
-        old = published.read(before=batch, matching=increments.select(*keys))
-        with computed(totals(increments.unionByName(old), keys, folds)) as new:
-            _write_all(upsert_to, new, batch)
-            _write_all(retract_to, retractions_between(old, new, keys), batch)
-            published.write(new, batch)
+        with computed(aggregate(rows)) as increments:
+            old = published.read(before=batch, matching=increments.select(*keys))
+            with cached(totals(increments.unionByName(old), keys, folds)) as new:
+                _write_all(upsert_to, new, batch)
+                _write_all(retract_to, retractions_between(old, new, keys), batch)
+                published.write(new, batch)
 
     job.each_batch(name, checked, job.screening(step), cache=False)
 
