@@ -36,6 +36,11 @@ class Lookup:
         stored = materialize(table.observe(measured, _total_size(table)), folder)
         return cls(stored, measured.get["size"])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= size_setting(self.table.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
+
     def named(self, *columns: str) -> Lookup:
         return replace(self, table=self.table.toDF(*columns))
 
@@ -47,7 +52,7 @@ class Lookup:
         that a retried task repeats it; if exact copies can be numerous, add a column that tells them apart.
         """
         spark = rows.sparkSession
-        if self.size <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         # Compressed files may look smaller to the planner than the table has proved to be.
         table = self.table.hint("merge")
