@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.ragged import Ragged, offsets_of
+from tallybrook.operators.lookup import Lookup
 
 
 def text_of(column: str = "text") -> Column:
@@ -34,9 +35,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).select("document", text_of("row.text").alias("text"))
 
 
-def with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join texts to one small row of ``facts`` per ``document``, without sorting the texts."""
-    return rows.join(facts.hint("shuffle_hash"), "document", how)
+def with_facts(rows: DataFrame, facts: Lookup, how: str = "inner") -> DataFrame:
+    """Join texts to one small row of ``facts`` per ``document``. Texts are never sorted, and stay put if they can."""
+    return rows.join(facts.table.hint("broadcast" if facts.is_small else "shuffle_hash"), "document", how)
 
 
 def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:

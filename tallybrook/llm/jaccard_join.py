@@ -26,6 +26,7 @@ from tallybrook.llm.linking import LINKS, link_classes, map_tiles, roots, spanni
 from tallybrook.llm.ragged import Ragged, offsets_of
 from tallybrook.llm.runtime import RESULTS, Batches, Workspace, in_slices, map_batches, workspace
 from tallybrook.llm.shingles import SKETCH_SIZE, SKETCH_TYPE, shingle_sets, similarities, sketches
+from tallybrook.operators.lookup import Lookup
 
 # Splitting needs no shuffle and counting does, so buckets are counted only after every few levels.
 _LEVELS_PER_PASS = 3
@@ -100,7 +101,7 @@ class ChosenPathJoin:
             )
             neighbourhoods = link_classes(self._candidate_links(sets.select("node", "sketch"), work), work)
             candidates = sets.join(neighbourhoods, "node").select("document", "node", "weight", "root")
-            shingled = work.table(self._shingled(docs, candidates.withColumnRenamed("root", "bucket")))
+            shingled = work.table(self._shingled(docs, work.lookup(candidates.withColumnRenamed("root", "bucket"))))
             matches = work.table(self._exact_matches(shingled, core_similarity, work))
 
             linked = sets.join(link_classes(matches, work), "node").select("node", "root", "document")
@@ -170,7 +171,7 @@ class ChosenPathJoin:
         needed, ends = self.min_agreement, np.repeat(tiles[1:], np.diff(tiles))
         return spanning_links(members["node"], ends, lambda a, b: (tokens[a] == tokens[b]).sum(axis=1) >= needed)
 
-    def _shingled(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _shingled(self, docs: DataFrame, candidates: Lookup) -> DataFrame:
         def step(batches: Batches) -> Batches:
             for batch in in_slices(batches):
                 sets = shingle_sets(batch["text"], self.shingle_words)

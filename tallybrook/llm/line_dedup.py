@@ -1,8 +1,7 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus (Pass-Join; Li, Deng, Wang and Feng, 2011).
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line is indexed by one more segment than it may have edits, so any line close to it contains one of those segments
-unchanged and near the same place. Lines probe the indexes for their own and slightly smaller lengths with just those
-substrings. Only hashes are shuffled to find the buckets that lines share, and only those lines are then compared.
+Exact copies become one line first. The distinct lines then meet in the buckets of their segments, for which only
+hashes are shuffled. Just the lines that share a bucket are fetched and compared.
 """
 
 from __future__ import annotations
@@ -20,8 +19,11 @@ from tallybrook.llm.expressions import between, let
 from tallybrook.llm.linking import LINKS, link_classes, map_tiles, spanning_links, tiled
 from tallybrook.llm.ragged import strings_of
 from tallybrook.llm.runtime import RESULTS, Workspace, workspace
+from tallybrook.llm.segments import SegmentIndex
 
 _HISTOGRAM_BINS = 32
+# Up to this many blocks, tiling a bucket copies its lines no more often than partitioning it again would.
+_BLOCKS_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class LineDedup:
 
     Two lines are linked if they differ by at most ``max_edits`` edits, and by at most one for every
     ``characters_per_edit`` of the shorter, since a few edits turn any short line into any other. ``block_lines`` is
-    the number of lines that one block of comparisons takes; larger buckets are spread over several tasks.
+    the number of lines that one block of comparisons takes; larger buckets are tiled or partitioned again.
 
     Lines end at LF. Blank lines always stay, so null and empty texts are unchanged. A null id comes first. Rows that
     share an id are told apart by their text, and repeated rows are one document whose copies get the same result.
@@ -56,12 +58,14 @@ class LineDedup:
         text = F.array_join(let(F.split(text_of("row.text"), "\n"), remaining), "\n")
         row = F.col("row").withField("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(text))
         row = row.withField("removed_lines", F.coalesce("removed", F.array()))
-        return with_facts(keyed(docs), removed, "left").select(F.inline(F.array(row)))
+        return with_facts(keyed(docs), RESULTS.lookup(removed), "left").select(F.inline(F.array(row)))
 
     def _repeats(self, docs: DataFrame) -> DataFrame:
         place = F.struct("document", "line_no")
         lines = keyed_texts(docs).select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        hashes = {"node": F.unhex(F.md5("line")), "keys": let(F.length("line"), self._keys)}
+        may_differ = F.substring("line", self.characters_per_edit, 1) != ""
+        keys = F.when(may_differ, SegmentIndex(self.max_edits).keys(F.col("line")))
+        hashes = {"node": F.unhex(F.md5("line")), "keys": keys}
         with workspace(docs.sparkSession, "lines") as work:
             occurrences = work.table(lines.where(F.col("line").rlike(r"(?U)\S")).withColumns(hashes).drop("line"))
             distinct = work.table(
@@ -78,28 +82,9 @@ class LineDedup:
             repeats = keepers.join(occurrences.drop("keys"), ["node"]).where(place != F.col("keep"))
             return RESULTS.table(repeats.drop("node"))
 
-    def _keys(self, length: Column) -> Column:
-        """Hashes of the line's segments, and after them of the other substrings that it probes with."""
-        edits = self.max_edits
-        # Segment i can only have moved by as many edits as fit before it, and by as many as fit after it.
-        moves = [(i, shift) for i in range(edits + 1) for shift in range(-min(i, edits - i), min(i, edits - i) + 1)]
-        moves.sort(key=lambda move: move[1] != 0)
-
-        def keys_in(index: Column) -> Column:
-            width = (index / (edits + 1)).cast("int")
-            starts = [i * width if 2 * i <= edits else length - (edits + 1 - i) * width for i in range(edits + 1)]
-            substrings = [(i, F.substring("line", starts[i] + shift + 1, width)) for i, shift in moves]
-            return F.array(*[F.xxhash64(index, F.lit(i), substring) for i, substring in substrings])
-
-        indexes = F.array_distinct(F.transform(F.sequence(length, F.greatest(length - edits, F.lit(1))), _index_of))
-        return F.when(length >= self.characters_per_edit, F.array_distinct(F.flatten(F.transform(indexes, keys_in))))
-
     def _links(self, docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
-        entries = distinct.select("node", F.posexplode("keys").alias("position", "bucket"))
-        is_shared = (F.count("*") > 1) & (F.min("position") <= self.max_edits)
-        buckets = work.lookup(entries.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared"))
-        members = work.table(buckets.join(entries.drop("position"), ["bucket"], "left_semi"))
-
+        index = SegmentIndex(self.max_edits)
+        members = index.members(distinct.select("node", "keys"), F.col("keys"), work)
         wanted = distinct.join(members.select("node"), "node", "left_semi").groupBy("first.document")
         wanted = wanted.agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
 
@@ -107,9 +92,9 @@ class LineDedup:
             return F.transform("wanted", lambda one: F.struct(one["node"], lines[one["line_no"]]))
 
         picks = F.inline(let(F.split("text", "\n"), picked)).alias("node", "line")
-        lines = with_facts(keyed_texts(docs), work.table(wanted)).select(picks).distinct()
-        marks = {"length": F.length("line"), "is_core": F.lit(False)}
-        members = work.table(members.join(lines, "node").withColumns(marks))
+        lines = with_facts(keyed_texts(docs), work.lookup(wanted)).select(picks).distinct()
+        members = index.uncrowded(work.table(members.join(lines, "node")), _BLOCKS_PER_BUCKET * self.block_lines, work)
+        members = members.withColumns({"length": F.length("line"), "is_core": F.lit(False)})
         load = F.greatest(F.col("length") / 1024, F.lit(1)) / self.block_lines
         return map_tiles(tiled(members, load, work), self._compare, LINKS, "length")
 

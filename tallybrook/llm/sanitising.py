@@ -20,6 +20,7 @@ from tallybrook.llm.documents import keyed, keyed_texts, text_of, with_facts
 from tallybrook.llm.expressions import between, let, running
 from tallybrook.llm.identifiers import IDENTIFIERS, Kind, identifier_spans
 from tallybrook.llm.runtime import RESULTS, workspace
+from tallybrook.operators.lookup import Lookup
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -63,7 +64,7 @@ class Sanitiser:
         spans = F.when(F.isnull("risky"), F.col("identifiers")).otherwise(self._all_spans(text_of("row.text")))
         return with_computed_once(rows, {"spans": spans})
 
-    def _risky_terms(self, docs: DataFrame) -> DataFrame:
+    def _risky_terms(self, docs: DataFrame) -> Lookup:
         """Each ``document`` that has any, with its ``risky`` terms and stems."""
         rows = keyed_texts(docs)
         together, texts = F.count_distinct("row_no"), F.count_distinct("document.text_hash").alias("texts")
@@ -83,7 +84,7 @@ class Sanitiser:
             scored = frequencies.join(work.table(pairs.where(is_supported)), ["term"])
             clues = work.lookup(scored.where(disclosure > self.max_disclosure).select("entity", "term"))
             risky = clues.join(contexts, ["entity", "term"], "left_semi")
-            return RESULTS.table(risky.groupBy("document").agg(F.collect_set("term").alias("risky")))
+            return RESULTS.lookup(risky.groupBy("document").agg(F.collect_set("term").alias("risky")))
 
     def _mentions(self, text: Column) -> Column:
         """A struct for each identifier in ``text``: a hash of the ``entity``, and the ``terms`` around it."""
