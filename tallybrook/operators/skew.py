@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallybrook.session import shuffle_partitions
 
@@ -38,6 +39,7 @@ class HotKeys:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: pa.Table
+    schema: StructType
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
@@ -50,7 +52,7 @@ class HotKeys:
         samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         place = F.row_number().over(Window.partitionBy(_HASH).orderBy(_HASH, *order))
         points = F.sort_array(F.collect_list(F.struct(*order)))
-        cuts = (
+        found = (
             rows.select(*keys, *order)
             .sample(samples_per_slice / slice_rows, seed=0)
             .select(F.xxhash64(*keys).alias(_HASH), *order)
@@ -58,9 +60,9 @@ class HotKeys:
             .where("_ends_slice")
             .groupBy(_HASH)
             .agg(F.count("*").alias(_CUT_COUNT), *[points[name].alias(_cuts_of(name)) for name in order])
-            .toArrow()
         )
-        return cls(keys, order, cuts) if cuts.num_rows else None
+        cuts = found.toArrow()
+        return cls(keys, order, cuts, found.schema) if cuts.num_rows else None
 
     @property
     def is_hot(self) -> Column:
@@ -68,7 +70,7 @@ class HotKeys:
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of its key's cuts that lie before each row, found by binary search."""
-        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts))
+        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts, self.schema))
         sliced = rows.join(cuts, F.xxhash64(*self.keys) == F.col(_HASH), "left").withColumn(name, F.lit(0))
         for bit in reversed(range(max(self.cuts[_CUT_COUNT].to_pylist()).bit_length())):
             further = F.col(name) + 2**bit

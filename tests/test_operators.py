@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 import statistics
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallybrook.operators.as_of import join_as_of
 from tallybrook.operators.binding import BindingError, bind_by_position
 from tallybrook.operators.changelog import (
     audit_retracts,
@@ -187,3 +189,16 @@ def test_binding_goes_by_position_and_widens(spark):
 def test_binding_refuses_other_counts_and_lossy_types(spark, target):
     with pytest.raises(BindingError):
         bind_by_position(frame(spark, "x STRING, y BIGINT", []), target)
+
+
+def test_as_of_join_splits_a_hot_key_within_an_hour_that_the_session_zone_skips(spark, as_if_big):
+    def moment(second):
+        return datetime(2025, 3, 9, 2) + timedelta(seconds=second)
+
+    columns = "key STRING, at TIMESTAMP_NTZ, number BIGINT"
+    rows = frame(spark, columns, [("hot", moment(second), 0) for second in range(300)] + [(None, moment(50), 0)])
+    versions = frame(spark, columns, [("hot", moment(at), at + tie) for at in range(10, 300, 10) for tie in (0, 1)])
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        joined = join_as_of(rows, versions, ["key"], "at", ["number"]).select("at", "version.number")
+        expected = [(moment(second), second // 10 * 10 + 1 if second >= 10 else None) for second in range(300)]
+        assert_rows(joined, [*expected, (moment(50), None)])
