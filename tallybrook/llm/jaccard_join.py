@@ -102,7 +102,7 @@ class ChosenPathJoin:
             neighbourhoods = link_classes(self._candidate_links(sets.select("node", "sketch"), work), work)
             candidates = sets.join(neighbourhoods, "node").select("document", "node", "weight", "root")
             shingled = work.table(self._shingled(docs, work.lookup(candidates.withColumnRenamed("root", "bucket"))))
-            matches = work.table(self._exact_matches(shingled, core_similarity, work))
+            matches = work.table(self._exact_matches(self._without_loners(shingled, work), core_similarity, work))
 
             linked = sets.join(link_classes(matches, work), "node").select("node", "root", "document")
             leaders = work.lookup(linked.groupBy("root").agg(F.min("document").alias("leader")))
@@ -181,18 +181,34 @@ class ChosenPathJoin:
         fetched = with_facts(keyed_texts(docs), candidates).dropDuplicates(["document"])
         return map_batches(fetched, step, "node BINARY, weight BIGINT, bucket BINARY, shingles ARRAY<BIGINT>")
 
+    def _without_loners(self, sets: DataFrame, work: Workspace) -> DataFrame:
+        """A set cannot match anything if too much of it occurs nowhere else in its neighbourhood.
+
+        One count thus dissolves the large neighbourhoods of documents that merely share a long passage.
+        """
+        large = work.lookup(sets.groupBy("bucket").count().where(F.col("count") > self.small_bucket))
+        if not large.size:
+            return sets
+        owner = F.struct("node", F.size("shingles").alias("size")).alias("owner")
+        elements = large.join(sets, ["bucket"]).select("bucket", owner, F.explode("shingles").alias("shingle"))
+        uses = elements.groupBy("bucket", "shingle").agg(F.count("*").alias("uses"), F.first("owner").alias("owner"))
+        unshared = uses.where("uses = 1").groupBy("owner.node", "owner.size").count()
+        loners = unshared.where((F.col("size") - F.col("count")) / F.col("size") < self.threshold)
+        return work.lookup(loners.select("node")).join(sets, ["node"], "left_anti")
+
     def _exact_matches(self, sets: DataFrame, core_similarity: float, work: Workspace) -> DataFrame:
         """Rows of ``node``, a ``root`` that it is connected with, and a part of its number of ``links``."""
-        pivots = work.lookup(sets.where("node = bucket").select("bucket", F.col("shingles").alias("pivot")))
+        first = F.min_by("shingles", "node").alias("pivot"), F.min("node").alias("root")
+        pivots = work.lookup(sets.groupBy("bucket").agg(*first))
         overlap = F.size(F.array_intersect("shingles", "pivot"))
         is_core = overlap / (F.size("shingles") + F.size("pivot") - overlap) >= core_similarity
         members = work.table(pivots.join(sets, ["bucket"]).withColumn("is_core", is_core).drop("pivot"))
-        core = members.where("is_core").select("bucket", "node", "weight")
-        within_cores = work.lookup(core.groupBy("bucket").agg(F.sum("weight").alias("total"))).join(core, ["bucket"])
+        core = members.where("is_core").select("root", "node", "weight")
+        within_cores = work.lookup(core.groupBy("root").agg(F.sum("weight").alias("total"))).join(core, ["root"])
 
         load = F.greatest(F.size("shingles") / _SHINGLES_PER_MEMBER, F.lit(1)) / self.small_bucket
         compared = map_tiles(tiled(members, load, work), self._compare_sets, f"{LINKS}, links BIGINT")
-        return compared.union(within_cores.select("node", "bucket", F.col("total") - F.col("weight")))
+        return compared.union(within_cores.select("node", "root", F.col("total") - F.col("weight")))
 
     def _compare_sets(self, members: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
         shingles, side, weight = members["shingles"], members["side"].to_numpy(), members["weight"].to_numpy()

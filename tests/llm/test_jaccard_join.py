@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallybrook.llm import jaccard_join
 from tallybrook.llm.jaccard_join import ChosenPathJoin
 from tallybrook.llm.linking import LINKS, link_classes, tiled
 from tallybrook.llm.runtime import workspace
@@ -41,6 +42,20 @@ def test_hot_groups_are_split_and_tiled_without_losing_links(spark, as_if_big):
         assert_rows(ChosenPathJoin(small_bucket=8, passes=2).classes(documents(spark, rows)), brute_force(rows))
 
 
+def test_documents_that_merely_share_a_passage_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def counting(members, load, work):
+        compared.append(members.count())
+        return tiled(members, load, work)
+
+    monkeypatch.setattr(jaccard_join, "tiled", counting)
+    texts = [f"{prose(3, 80)} {prose(100 + n, 20)}" for n in range(80)]
+    rows = list(enumerate([*texts, f"{texts[0]} again", f"{texts[1]} again"]))
+    assert_rows(ChosenPathJoin(small_bucket=30, passes=1).classes(documents(spark, rows)), brute_force(rows))
+    assert compared[-1] == 4
+
+
 def test_one_row_of_each_class_stays(spark):
     drifting = [(100 + n, edited(prose(1, 150), n % 7, n)) for n in range(40)]
     leaders = {class_id for _, class_id, _ in brute_force(drifting)}
