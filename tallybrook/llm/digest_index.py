@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.llm.documents import keep_only, keyed
-from tallybrook.llm.runtime import RESULTS
+from tallybrook.llm.runtime import RESULTS, workspace
 from tallybrook.session import shuffle_partitions
 from tallybrook.storage import Folder
 
@@ -53,10 +53,10 @@ class DigestIndex:
     def _admit(self, docs: DataFrame, batch: str) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)).alias("digest")
         digests = RESULTS.table(keyed(docs).select("document", digest, F.monotonically_increasing_id().alias("row_no")))
-        groups = digests.groupBy("digest").agg(
-            F.max(F.struct("document.doc_id", "row_no")).alias("last"), F.count("*").alias("group_size")
-        )
-        with self.as_table() as table:
+        last = F.max(F.struct("document.doc_id", "row_no")).alias("last")
+        with workspace(self.spark, "digests") as work, self.as_table() as table:
+            # Stored, or the optimizer may move the join below the aggregation and send a hot text to one task.
+            groups = work.table(digests.groupBy("digest").agg(last, F.count("*").alias("group_size")))
             unseen = groups.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
             entries = unseen.select("digest", "last.doc_id", F.lit(batch))
             entries.repartition(self.buckets, "digest").write.insertInto(table)
