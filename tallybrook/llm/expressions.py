@@ -1,7 +1,8 @@
-"""Array expressions whose cost stays close to linear in the length of a document."""
+"""Expressions whose cost stays close to linear in the length of a document."""
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -32,3 +33,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def between(items: Column, start: Column, end: Column) -> Column:
     """``items[start:end]``, for a ``start`` that is not negative."""
     return F.slice(items, start + 1, F.greatest(end - start, F.lit(0)))
+
+
+def code_points(text: Column) -> Column:
+    """``text`` at four bytes a character. Unlike ``substring``, :func:`excerpt` need not walk it from the start."""
+    return F.encode(text, "UTF-32")
+
+
+def excerpt(points: Column, start: Column, end: Column) -> Column:
+    """The text of ``points[start:end]``, for a ``start`` that is not negative."""
+    # The decoder drops one leading byte order mark, which must not be the text's own.
+    marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(points, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")

@@ -12,12 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.runtime import Batches, Workspace, map_batches
+from tallybrook.llm.runtime import Batches, Workspace, map_batches, runs
 from tallybrook.operators.components import connected_components
 from tallybrook.operators.lookup import Lookup
 
 LINKS = "node BINARY, root BINARY"
 
+_BYTES_PER_STEP = 1 << 22
+
 
 def tiled(members: DataFrame, load: Column, work: Workspace) -> DataFrame:
     """Copy the members of each ``bucket`` into tiles, so that any two that must be compared share exactly one.
@@ -54,7 +56,9 @@ def map_tiles(
 
     def run(batches: Batches) -> Batches:
         for batch in _whole_tiles(batches):
-            yield step(batch, np.append(np.unique(batch["tile"], return_index=True)[1], len(batch)))
+            tiles = np.append(np.unique(batch["tile"], return_index=True)[1], len(batch))
+            for first, last in runs(tiles, max(1, len(batch) * _BYTES_PER_STEP // batch.nbytes)):
+                yield step(batch[tiles[first] : tiles[last]], tiles[first : last + 1] - tiles[first])
 
     return map_batches(members.repartition("tile").sortWithinPartitions("tile", *order, "node"), run, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.frames import with_computed_once
 from tallybrook.llm.documents import keyed, keyed_texts, text_of, with_facts
-from tallybrook.llm.expressions import between, let, running
+from tallybrook.llm.expressions import code_points, excerpt, let, running
 from tallybrook.llm.identifiers import IDENTIFIERS, Kind, identifier_spans
 from tallybrook.llm.runtime import RESULTS, workspace
 from tallybrook.operators.lookup import Lookup
@@ -54,7 +54,7 @@ class Sanitiser:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row with all its columns, and its ``text`` sanitised."""
-        masked = let(F.split(text_of("row.text"), ""), self._masked)
+        masked = let(code_points(text_of("row.text")), self._masked)
         row = F.col("row").withField("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text")))
         return self._marked(docs).select(F.inline(F.array(row)))
 
@@ -90,12 +90,12 @@ class Sanitiser:
         """A struct for each identifier in ``text``: a hash of the ``entity``, and the ``terms`` around it."""
 
         def mention(span: Column, characters: Column) -> Column:
-            around = between(characters, F.greatest(span.start - self.window, F.lit(0)), span.end + self.window + 2)
-            terms = self._terms(F.array_join(around, ""), _WHOLE_WORD)
+            around = excerpt(characters, F.greatest(span.start - self.window, F.lit(0)), span.end + self.window + 2)
+            terms = self._terms(around, _WHOLE_WORD)
             return F.struct(F.xxhash64(span.kind, F.lower(span.value)).alias("entity"), terms.alias("terms"))
 
         def mentions(spans: Column) -> Column:
-            padded = F.split(F.concat(F.lit(" "), text, F.lit(" ")), "")
+            padded = code_points(F.concat(F.lit(" "), text, F.lit(" ")))
             found = let(padded, lambda characters: F.transform(spans, lambda span: mention(span, characters)))
             return F.when(F.size(spans) > 0, found)
 
@@ -133,11 +133,10 @@ class Sanitiser:
                 shows_stem = (span.kind == GENERALISED) & (span.start >= covered[i]) & _stands_clear(span, i + 1)
                 label = F.upper(F.when(span.kind == GENERALISED, REMOVED).otherwise(span.kind))
                 mask = F.when(shows_stem, self._stem(span.value)).otherwise(F.concat(F.lit("["), label, F.lit("]")))
-                plain = F.array_join(between(characters, covered[i], span.start), "")
-                return F.when(span.end > covered[i], F.concat(plain, mask))
+                return F.when(span.end > covered[i], F.concat(excerpt(characters, covered[i], span.start), mask))
 
-            rest = between(characters, F.element_at(covered, -1), F.size(characters))
-            return F.array_join(F.concat(F.transform("spans", up_to), rest), "")
+            rest = excerpt(characters, F.element_at(covered, -1), F.shiftright(F.length(characters), 2))
+            return F.concat(F.array_join(F.transform("spans", up_to), ""), rest)
 
         return let(_covered_before(F.col("spans")), rebuilt)
 
