@@ -27,7 +27,8 @@ def keyed(docs: DataFrame) -> DataFrame:
     The identity is the id together with a hash of the text. It tells rows apart whose id is null or shared,
     and it sorts by id, null first.
     """
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
+    # With exactly the type that it has after storing, a join needs no cast and can reuse a partitioning.
+    document = F.struct("doc_id", F.xxhash64(text_of())).cast("struct<doc_id: bigint, text_hash: bigint>")
     return docs.select(document.alias("document"), F.struct("*").alias("row"))
 
 

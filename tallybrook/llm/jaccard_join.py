@@ -108,8 +108,8 @@ class ChosenPathJoin:
             leaders = work.lookup(linked.groupBy("root").agg(F.min("document").alias("leader")))
             near = leaders.join(linked.drop("document"), ["root"]).join(matches.groupBy("node").sum("links"), "node")
             n_links = F.coalesce("sum(links)", F.lit(0)) + F.col("weight") - 1
-            verdicts = sets.join(near, "node", "left").select("node", _leader(), n_links.alias("n_links"))
-            rows = work.lookup(verdicts.where("n_links > 0")).join(sketched.drop("sketch"), ["node"], "left")
+            decisions = sets.join(near, "node", "left").select("node", _leader(), n_links.alias("n_links"))
+            rows = work.lookup(decisions.where("n_links > 0")).join(sketched.drop("sketch"), ["node"], "left")
             return RESULTS.table(rows.select("document", _leader(), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
     def _sketched(self, docs: DataFrame) -> DataFrame:
