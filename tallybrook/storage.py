@@ -81,9 +81,6 @@ class Folder:
         """Bytes stored at this path or anywhere below it."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._root).getFileCount()
-
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder does not exist yet."""
         if not self._files.exists(self._root):

@@ -31,6 +31,7 @@ from tallybrook.plans.totals.people import forward_matching_people
 from tallybrook.plans.totals.readings import fan_out_stats, merge_new_readings
 from tallybrook.plans.words.counting import count_words
 from tallybrook.session import temporary_settings
+from tallybrook.sources.archive import restore_files
 from tallybrook.sources.files import FILES_PER_BATCH, stream_files, stream_socket
 from tallybrook.sources.tables import SCHEMAS
 from tallybrook.sources.topics import MESSAGE_SCHEMA, stream_topic
@@ -162,6 +163,14 @@ def test_strict_load_lists_the_failed_files(operator):
     assert (name.rpartition("/")[2], bad_lines) == ("bad.csv", 1)
 
 
+def test_many_archived_files_are_restored_as_few(spark, tmp_path):
+    odd = [(None, "a,1,2"), ("", ""), ("a,b\n/é", "\ufeff,x"), ("n" * 500, '"')]
+    lines = [*odd, *((f"{number}.csv", f"a,{number},2") for number in range(300))]
+    archive = frame(spark, "file_name STRING, line STRING", lines).repartition(2)
+    assert_rows(restore_files(archive, str(tmp_path)), lines)
+    assert len(list(tmp_path.rglob("part-*"))) == 2
+
+
 def test_unchanged_users_publish_nothing(operator, terminal):
     for values in ([b"u1,ann,5", b"u2,,5"], [b"u1,,4", b"#u1,bo,9", b"u2,,6"]):
         terminal.readouterr()
