@@ -114,8 +114,3 @@ class LineDedup:
             return result
 
         return spanning_links(members["node"], np.searchsorted(rank, rank + allowed, "right"), match)
-
-
-def _index_of(length: Column) -> Column:
-    """Lengths with the same four leading bits share an index, so most lines have only one index to probe."""
-    return length - length % F.pow(2, F.greatest(F.length(F.bin(length)) - 4, F.lit(0))).cast("int")
