@@ -48,7 +48,7 @@ class DigestIndex:
 
     def new_documents(self, docs: DataFrame, batch: str) -> DataFrame:
         """The rows that :meth:`admit` keeps, with all their columns."""
-        return keep_only(docs, self._admit(docs, batch).where("kept").select("document"))
+        return keep_only(docs, self._admit(docs, batch))
 
     def _admit(self, docs: DataFrame, batch: str) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)).alias("digest")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.ragged import Ragged, offsets_of
+from tallybrook.llm.runtime import RESULTS
 from tallybrook.operators.lookup import Lookup
 
 
@@ -41,9 +42,15 @@ def with_facts(rows: DataFrame, facts: Lookup, how: str = "inner") -> DataFrame:
     return rows.join(facts.table.hint("broadcast" if facts.is_small else "shuffle_hash"), "document", how)
 
 
-def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``document`` in ``kept``."""
-    return keyed(docs).dropDuplicates(["document"]).join(kept, "document", "left_semi").select("row.*")
+def keep_only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``document`` that is ``kept`` in any of its ``decisions``.
+
+    There is a decision for every row. They show whether rows repeat, and only then must the texts be sorted.
+    """
+    fates = decisions.groupBy("document").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("copies"))
+    thinned = RESULTS.table(fates.where("copies > 1 OR NOT stays"))
+    rows = keyed(docs) if thinned.where("stays").isEmpty() else keyed(docs).dropDuplicates(["document"])
+    return with_facts(rows, Lookup.of(thinned.where("NOT stays").select("document")), "left_anti").select("row.*")
 
 
 def split_words(strings: pa.Array) -> tuple[Ragged, pa.Array]:

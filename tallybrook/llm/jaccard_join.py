@@ -69,7 +69,7 @@ class ChosenPathJoin:
         """The row that each class is named after, with all its columns."""
         # Sets that match one pivot are connected, which is enough if their links need not be counted.
         found = self._classify(docs, core_similarity=self.threshold)
-        return keep_only(docs, found.where("document = leader").select("document"))
+        return keep_only(docs, found.withColumn("kept", F.col("document") == F.col("leader")))
 
     @property
     def min_agreement(self) -> int:
