@@ -17,22 +17,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.llm.kd_tree import KdTree
-from tallybrook.llm.runtime import RESULTS, ship_library
+from tallybrook.llm.runtime import RESULTS, Workspace, ship_library, workspace
 
 _FIRST_SHELL, _SHELL_GROWTH = 0.02, 3
 _LEAF_SIZE = 128
+_QUERIES_IN_CACHE = 1024
 _VALUES_AT_ONCE = 1 << 20
-# Matrix products round differently from row to row, so they only preselect, with this margin.
-_ROUNDING = 1e-9
+_SMALLEST_DISTANCE = 1e-9
 
 
 @dataclass(frozen=True)
 class ProjectedSearch:
     """Finds each of a query's ``k`` true nearest neighbours with probability ``confidence`` or more.
 
-    All vectors are indexed, in shards of about ``shard_values`` numbers, and every block of about ``block_queries``
-    queries visits every shard. The search verifies few points if neighbours are much closer than other vectors, and
-    most points if they are not. A confidence of 1 verifies all.
+    All vectors are indexed, in shards of about ``shard_values`` numbers. The queries visit every shard, in blocks of
+    that size too, or of ``block_queries`` if that is less. The search verifies few points if neighbours are much closer
+    than other vectors, and most points if they are not. A confidence of 1 verifies all.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or a non-finite number.
     Only vectors of equal length are compared. Of rows that share an id, the greatest vector counts, once.
@@ -42,7 +42,7 @@ class ProjectedSearch:
     projections: int = 8
     confidence: float = 0.98
     shard_values: int = 1 << 20
-    block_queries: int = 2048
+    block_queries: int = 1 << 14
     seed: int = 0
 
     def search(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -51,10 +51,23 @@ class ProjectedSearch:
         Both inputs have ``vec_id`` and ``embedding``. A query never finds the row with its own id.
         """
         ship_library(vectors.sparkSession)
-        vectors, queries = RESULTS.table(_usable(vectors)), RESULTS.table(_usable(queries))
+        with workspace(vectors.sparkSession, "neighbours") as work:
+            found = self._best_per_shard(work.table(_usable(vectors)), work.table(_usable(queries)), work)
+            rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+            return RESULTS.table(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= self.k))
+
+    def recall(self, vectors: DataFrame, queries: DataFrame) -> float:
+        """The share of the true neighbours that :meth:`search` finds, measured by verifying every point."""
+        truth = replace(self, confidence=1).search(vectors, queries).select("query_id", "vec_id")
+        compared = truth.join(self.search(vectors, queries), ["query_id", "vec_id"], "left")
+        return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
+
+    def _best_per_shard(self, vectors: DataFrame, queries: DataFrame, work: Workspace) -> DataFrame:
+        # Both sides are copied least when blocks are as large as shards, so only memory bounds them.
+        load = F.greatest(F.sum("size") / self.shard_values, F.count("*") / self.block_queries)
         shards = vectors.groupBy("size").agg(F.ceil(F.sum("size") / self.shard_values).alias("shard"))
-        blocks = queries.groupBy("size").agg(F.ceil(F.count("*") / self.block_queries).alias("block"))
-        counts = RESULTS.lookup(shards.join(blocks, "size"))
+        blocks = queries.groupBy("size").agg(F.ceil(load).alias("block"))
+        counts = work.lookup(shards.join(blocks, "size"))
 
         def dealt(rows: DataFrame, to_one: str, to_every: str):
             return (
@@ -66,15 +79,7 @@ class ProjectedSearch:
 
         tiles = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
         schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-        found = tiles.applyInArrow(lambda shard, block: self._search_tile(shard, block), schema)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
-
-    def recall(self, vectors: DataFrame, queries: DataFrame) -> float:
-        """The share of the true neighbours that :meth:`search` finds, measured by verifying every point."""
-        truth = replace(self, confidence=1).search(vectors, queries).select("query_id", "vec_id")
-        compared = truth.join(self.search(vectors, queries), ["query_id", "vec_id"], "left")
-        return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
+        return tiles.applyInArrow(lambda shard, block: self._search_tile(shard, block), schema)
 
     def _search_tile(self, shard: pa.Table, block: pa.Table) -> pa.Table:
         best = _Best(_Vectors(block), _Vectors(shard), self.k)
@@ -84,16 +89,20 @@ class ProjectedSearch:
         points, centres = best.points.unit @ directions, best.queries.unit @ directions
         point_norms, centre_norms = (points * points).sum(axis=1), (centres * centres).sum(axis=1)
         tree, stop_ratio = KdTree(points, _LEAF_SIZE), chi_square_quantile(self.confidence, self.projections)
+        # With the norms as two more columns, a single matrix product gives squared distances.
+        lifted_centres = np.column_stack([-2 * centres, centre_norms, np.ones(len(block))])
+        lifted_points = np.column_stack([points, np.ones(len(shard)), point_norms])
 
         # Shells lie between the squared radii `inner` and `outer`; no point lies beyond `farthest`.
         farthest = 2 * (centre_norms + point_norms.max()) + 1
         inner, outer = np.full(len(block), -1.0), np.full(len(block), _FIRST_SHELL * self.projections)
         searching = np.arange(len(block))
         while len(searching):
-            for near, leaf in tree.leaves_within(centres, outer, searching):
-                projected = centre_norms[near, None] + point_norms[leaf] - 2 * centres[near] @ points[leaf].T
-                best.verify(near, leaf, (projected > inner[near, None]) & (projected <= outer[near, None]))
-            enough = np.minimum(stop_ratio * np.maximum(2 - 2 * best.scores[:, -1], _ROUNDING), farthest)
+            for some in np.array_split(searching, math.ceil(len(searching) / _QUERIES_IN_CACHE)):
+                for near, leaf in tree.leaves_within(centres, outer, some):
+                    projected = lifted_points[leaf] @ lifted_centres[near].T
+                    best.verify(leaf, near, (projected > inner[near]) & (projected <= outer[near]))
+            enough = np.minimum(stop_ratio * np.maximum(2 - 2 * best.scores[:, -1], _SMALLEST_DISTANCE), farthest)
             searching = searching[outer[searching] < enough[searching]]
             inner, outer = outer, np.minimum(outer * _SHELL_GROWTH, enough)
         return best.table()
@@ -114,7 +123,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened only in the tasks, which halves what is copied to them.
+    is_narrow = dict(rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_narrow else "array<double>")
     is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     usable = rows.where(is_usable).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
     return usable.dropna().groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("size", F.size("vector"))
@@ -123,11 +134,12 @@ def _usable(rows: DataFrame) -> DataFrame:
 class _Vectors:
     def __init__(self, rows: pa.Table):
         self.ids = rows["vec_id"].to_numpy()
-        values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 1)
+        values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
+        values = values.reshape(len(rows), -1 if len(rows) else 1)
         # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
         self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
         self.norms = np.sqrt((self.values * self.values).sum(axis=1))
-        self.unit = self.values / self.norms[:, None]
+        self.unit = (self.values / self.norms[:, None]).astype(np.float32)
 
 
 class _Best:
@@ -138,14 +150,17 @@ class _Best:
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self._ids = np.zeros(self.scores.shape, np.int64)
 
-    def verify(self, queries: np.ndarray, points: np.ndarray, wanted: np.ndarray) -> None:
-        """Take in the pairs of ``queries`` and ``points`` that are ``wanted``."""
-        queries, wanted = queries[wanted.any(axis=1)], wanted[wanted.any(axis=1)]
-        rough = self.queries.unit[queries] @ self.points.unit[points].T
-        rows, columns = np.nonzero(wanted & (rough >= self.scores[queries, -1:] - _ROUNDING))
-        step = max(1, _VALUES_AT_ONCE // self.points.unit.shape[1])
-        for start in range(0, len(rows), step):
-            self._merge(queries[rows[start : start + step]], points[columns[start : start + step]])
+    def verify(self, points: np.ndarray, queries: np.ndarray, wanted: np.ndarray) -> None:
+        """Take in the pairs that are ``wanted``, which has a row for each of ``points`` and a column per query."""
+        wants_any, dimensions = wanted.any(axis=0), self.points.unit.shape[1]
+        queries, wanted = queries[wants_any], wanted.compress(wants_any, axis=1)
+        # A product in single precision rules out the pairs that are too far even after its greatest rounding error.
+        needed = self.scores[queries, -1].astype(np.float32) - (dimensions + 4) * np.finfo(np.float32).eps
+        promising = np.flatnonzero(wanted & (self.points.unit[points] @ self.queries.unit[queries].T >= needed))
+        step = max(1, _VALUES_AT_ONCE // dimensions)
+        for start in range(0, len(promising), step):
+            rows, columns = np.divmod(promising[start : start + step], len(queries))
+            self._merge(queries[columns], points[rows])
 
     def _merge(self, query: np.ndarray, point: np.ndarray) -> None:
         scores = (self.queries.values[query] * self.points.values[point]).sum(axis=1)

@@ -73,5 +73,13 @@ def test_many_copies_of_one_vector_give_the_smallest_ids(spark):
     assert_rows(found.drop("score"), [(1, 1, 0), (1, 2, 2), (500, 1, 0), (500, 2, 1)])
 
 
+def test_neighbours_that_only_double_precision_tells_apart(spark):
+    random = np.random.default_rng(3)
+    points = (random.normal(size=64) + random.normal(scale=1e-4, size=(400, 64))).astype(np.float32)
+    rows = documents(spark, enumerate(points.tolist()), "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    found = {(row[0], row[2]): row[3] for row in rows_of(ProjectedSearch().search(rows, rows.where("vec_id < 20")))}
+    assert found == pytest.approx(brute_force(points.astype(np.float64), range(20)), abs=1e-14)
+
+
 def test_no_vectors(spark):
     assert_rows(ProjectedSearch().search(vectors(spark, []), vectors(spark, [(1, [1.0])])), [])
