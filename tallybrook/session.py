@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 # The JVM never compiles a method above 8000 bytes, which parsing a wide record in one stage can reach.
 JIT_FRIENDLY_CODEGEN = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Generated classes are cached per class loader, of which isolation gives every streaming query its own. And the
+# steps of one micro-batch can need more than the hundred classes that Spark keeps by default.
+_REUSE_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 
 
 def build_session(
@@ -24,6 +27,7 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **JIT_FRIENDLY_CODEGEN,
+        **_REUSE_GENERATED_CODE,
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -77,6 +77,14 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, recorded, run):
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def test_a_job_that_runs_again_reuses_its_generated_code(spark, recorded):
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    counting.socket_word_count(spark, recorded)
+    before = compiled.getCount()
+    counting.socket_word_count(spark, recorded)
+    assert compiled.getCount() - before <= 2
+
+
 def test_readme_names_every_query():
     assert [name for name in data_folder_queries() if f"`{name}`" not in README] == []
 
