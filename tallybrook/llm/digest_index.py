@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 
 from tallybrook.llm.documents import keep_only, keyed
 from tallybrook.llm.runtime import RESULTS, workspace
-from tallybrook.session import shuffle_partitions
+from tallybrook.session import shuffle_partitions, temporary_settings
 from tallybrook.storage import Folder
 
 _LAYOUT = "buckets-"
+_ENTRY = "digest BINARY, keep_id BIGINT, batch STRING"
+# Without this, Spark sorts even a bucket that is one sorted file.
+_USE_FILE_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class DigestIndex:
     """The SHA-256 digests of all texts seen so far, as Parquet files bucketed and sorted by digest.
 
     A new batch is shuffled into the same buckets and merged with them, so the index itself is never shuffled.
-    ``buckets`` counts only for a new index, and defaults to the shuffle partitions; choose it for the size that
-    the index will reach. An index takes one writer at a time.
+    ``buckets`` counts only for a new index, and defaults to the shuffle partitions; :meth:`compacted` can change it
+    later. An index takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -50,6 +53,21 @@ class DigestIndex:
         """The rows that :meth:`admit` keeps, with all their columns."""
         return keep_only(docs, self._admit(docs, batch))
 
+    def compacted(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy of the index in the new folder ``path``, with one sorted file for each of its ``buckets``.
+
+        Every batch adds a file to each bucket, and a merge has to sort the index unless each bucket has only one.
+        """
+        if Folder(self.spark, path).names():
+            raise FileExistsError(f"{path} is not empty.")
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        with copy.as_table() as table:
+            copy._append(self.spark.read.schema(_ENTRY).parquet(self._folder.path), table)
+        return copy
+
+    def _append(self, entries: DataFrame, table: str) -> None:
+        entries.repartition(self.buckets, "digest").write.insertInto(table)
+
     def _admit(self, docs: DataFrame, batch: str) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)).alias("digest")
         digests = RESULTS.table(keyed(docs).select("document", digest, F.monotonically_increasing_id().alias("row_no")))
@@ -58,8 +76,7 @@ class DigestIndex:
             # Stored, or the optimizer may move the join below the aggregation and send a hot text to one task.
             groups = work.table(digests.groupBy("digest").agg(last, F.count("*").alias("group_size")))
             unseen = groups.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
-            entries = unseen.select("digest", "last.doc_id", F.lit(batch))
-            entries.repartition(self.buckets, "digest").write.insertInto(table)
+            self._append(unseen.select("digest", "last.doc_id", F.lit(batch)), table)
             owners = RESULTS.lookup(groups.join(self.spark.table(table).hint("merge"), "digest"))
         kept = (F.col("batch") == batch) & (F.col("row_no") == F.col("last.row_no"))
         return owners.join(digests, ["digest"]).withColumn("kept", kept)
@@ -70,10 +87,11 @@ class DigestIndex:
         name = f"digest_index_{uuid.uuid4().hex}"
         location = self._folder.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"""
-            CREATE TABLE {name} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet
+            CREATE TABLE {name} ({_ENTRY}) USING parquet
             CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'
         """)
         try:
-            yield name
+            with temporary_settings(self.spark, _USE_FILE_ORDER):
+                yield name
         finally:
             self.spark.sql(f"DROP TABLE {name}")
