@@ -2,6 +2,11 @@
 
 Junk goes first, so that no later stage pays for it. Copies go before personal data is masked, because they would
 distort the co-occurrence counts, and because masking would make different texts look alike.
+
+The stages decide by ``doc_id`` and the whole ``text`` alone. A null text is empty, a null id is the smallest, and rows
+that share an id are told apart by their text. Repeated rows are copies: the two dedup stages keep one, and the others
+treat them alike. All other columns, whatever their names and values, pass through every stage but the last. No
+documents give no rows.
 """
 
 from __future__ import annotations
