@@ -30,6 +30,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def sorted_contains(items: Column, value: Column) -> Column:
+    """``array_contains`` by binary search, for ``items`` in ascending order."""
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, step: Column) -> Column:
+            further = place + F.pow(2, step).cast("int")
+            return F.when(F.get(items, further) <= wanted, further).otherwise(place)
+
+        steps = F.sequence(F.log2(F.greatest(F.size(items), F.lit(1))).cast("int"), F.lit(0))
+        return F.get(items, F.aggregate(steps, F.lit(0), advance)).eqNullSafe(wanted)
+
+    return let(value, search)
+
+
 def between(items: Column, start: Column, end: Column) -> Column:
     """``items[start:end]``, for a ``start`` that is not negative."""
     return F.slice(items, start + 1, F.greatest(end - start, F.lit(0)))

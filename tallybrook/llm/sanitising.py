@@ -17,25 +17,23 @@ from pyspark.sql import functions as F
 
 from tallybrook.frames import with_computed_once
 from tallybrook.llm.documents import keyed, keyed_texts, text_of, with_facts
-from tallybrook.llm.expressions import code_points, excerpt, let, running
+from tallybrook.llm.expressions import code_points, excerpt, let, running, sorted_contains
 from tallybrook.llm.identifiers import IDENTIFIERS, Kind, identifier_spans
-from tallybrook.llm.runtime import RESULTS, workspace
+from tallybrook.llm.runtime import RESULTS, Workspace, workspace
 from tallybrook.operators.lookup import Lookup
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-_IN_WORD = r"\p{L}\p{M}\p{N}"
-_WORDS = Kind("word", f"[{_IN_WORD}]++")
-_WHOLE_WORD = f"(?<=[^{_IN_WORD}])[{_IN_WORD}]++(?=[^{_IN_WORD}])"
+_WORDS = Kind("word", r"[\p{L}\p{M}\p{N}]++")
 
 
 @dataclass(frozen=True)
 class Sanitiser:
     """Replaces identifiers by their kind, such as ``[EMAIL]``, and hides the terms that disclose them.
 
-    A term is a lower-cased word, and occurs with an entity if it stands within ``window`` characters of it. It is
-    risky in a document if it occurs there with an entity that it discloses by more than ``max_disclosure``, and does
-    so in at least ``min_texts`` different texts, since one text alone cannot tell a clue from chance. A risky term
+    A term is a lower-cased word, and occurs with an entity if a document holds both, however far apart. It is risky
+    in every document that holds an entity that it discloses by more than ``max_disclosure``, if it occurs with that
+    entity in at least ``min_texts`` different texts, since one text alone cannot tell a clue from chance. A risky term
     is generalised to its first ``stem_length`` characters and a star, or becomes ``[REMOVED]`` if that stem is no
     shorter or is risky itself.
 
@@ -44,7 +42,6 @@ class Sanitiser:
     """
 
     max_disclosure: float = 0.9
-    window: int = 200
     min_texts: int = 2
     stem_length: int = 3
 
@@ -65,45 +62,42 @@ class Sanitiser:
         return with_computed_once(rows, {"spans": spans})
 
     def _risky_terms(self, docs: DataFrame) -> Lookup:
-        """Each ``document`` that has any, with its ``risky`` terms and stems."""
-        rows = keyed_texts(docs)
-        together, texts = F.count_distinct("row_no"), F.count_distinct("document.text_hash").alias("texts")
-        is_supported = F.col("texts") >= self.min_texts
+        """Each ``document`` that has any, with its ``risky`` terms and stems in sorted order."""
+        rows, total = keyed_texts(docs), docs.count()
         with workspace(docs.sparkSession, "sanitise") as work:
-            numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
-            mentions = work.table(numbered.select("document", "row_no", F.inline(let(F.col("text"), self._mentions))))
-            entities = mentions.groupBy("entity").agg(together.alias("with_entity"), texts).where(is_supported)
-            mentions = work.lookup(entities.drop("texts")).join(mentions, ["entity"])
-            contexts = work.table(mentions.withColumn("term", F.explode("terms")).drop("terms"))
-            pairs = contexts.groupBy("entity", "with_entity", "term").agg(together.alias("with_both"), texts)
-
-            terms = rows.select(F.explode(self._terms(F.col("text"), _WORDS.pattern)).alias("term"))
-            frequencies = work.lookup(terms.groupBy("term").agg(F.count("*").alias("with_term")))
-            information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-            disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
-            scored = frequencies.join(work.table(pairs.where(is_supported)), ["term"])
-            clues = work.lookup(scored.where(disclosure > self.max_disclosure).select("entity", "term"))
-            risky = clues.join(contexts, ["entity", "term"], "left_semi")
-            return RESULTS.lookup(risky.groupBy("document").agg(F.collect_set("term").alias("risky")))
-
-    def _mentions(self, text: Column) -> Column:
-        """A struct for each identifier in ``text``: a hash of the ``entity``, and the ``terms`` around it."""
-
-        def mention(span: Column, characters: Column) -> Column:
-            around = excerpt(characters, F.greatest(span.start - self.window, F.lit(0)), span.end + self.window + 2)
-            terms = self._terms(around, _WHOLE_WORD)
-            return F.struct(F.xxhash64(span.kind, F.lower(span.value)).alias("entity"), terms.alias("terms"))
-
-        def mentions(spans: Column) -> Column:
-            padded = code_points(F.concat(F.lit(" "), text, F.lit(" ")))
-            found = let(padded, lambda characters: F.transform(spans, lambda span: mention(span, characters)))
-            return F.when(F.size(spans) > 0, found)
-
-        return let(identifier_spans(text), mentions)
-
-    def _terms(self, text: Column, pattern: str) -> Column:
+            candidates = work.table(self._candidates(rows, total, work))
+            pairs = candidates.groupBy("cohort", "with_entity", "term", "with_term").agg(
+                F.count("*").alias("with_both"), F.count_distinct("document.text_hash").alias("texts")
+            )
+            is_clue = (F.col("texts") >= self.min_texts) & (_disclosure("with_both", total) > self.max_disclosure)
+            clues = work.lookup(pairs.where(is_clue).select("cohort", "term"))
+            risky = clues.join(candidates, ["cohort", "term"], "left_semi")
+            return RESULTS.lookup(risky.groupBy("document").agg(F.sort_array(F.collect_set("term")).alias("risky")))
+
+    def _candidates(self, rows: DataFrame, total: int, work: Workspace) -> DataFrame:
+        """Each row's pairs of a ``cohort`` of entities and a ``term``, with the number of rows that hold either.
+
+        A term cannot occur with an entity more often than the entity occurs. Only the pairs that would stay within
+        ``max_disclosure`` even then are left out, so no clue is lost.
+        """
+        text = F.col("text")
+        terms = self._terms(text)
+        holders = with_computed_once(rows, {"entities": let(text, _entities)}).where(F.size("entities") > 0)
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        holders = work.table(holders.select("document", row_no, "entities", terms.alias("terms")))
+        cohorts = _cohorts(holders, work)
+
+        commonest = cohorts.agg(F.max("with_entity")).first()[0] or 1
+        may_disclose = F.col("with_term") <= F.ceil(commonest * F.pow(total / commonest, 1 - self.max_disclosure))
+        frequencies = rows.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+        held = holders.select("document", "row_no", F.explode("terms").alias("term"))
+        rare = work.lookup(frequencies.where(may_disclose)).join(held, ["term"])
+        return rare.join(cohorts, "row_no").where(_disclosure("with_entity", total) > self.max_disclosure)
+
+    def _terms(self, text: Column) -> Column:
         """The distinct terms of ``text`` and their stems."""
-        words = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)), lambda w: F.lower(w))
+        found = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORDS.pattern), 0))
+        words = F.transform(found, lambda word: F.lower(word))
         return let(words, lambda terms: F.array_union(terms, F.transform(terms, self._stem)))
 
     def _stem(self, term: Column) -> Column:
@@ -111,7 +105,7 @@ class Sanitiser:
 
     def _all_spans(self, text: Column) -> Column:
         def is_risky(term: Column) -> Column:
-            return F.array_contains("risky", term)
+            return sorted_contains(F.col("risky"), term)
 
         def treated(span: Column) -> Column:
             has_safe_stem = (F.length(span.value) > self.stem_length) & ~is_risky(self._stem(F.lower(span.value)))
@@ -141,6 +135,30 @@ class Sanitiser:
         return let(_covered_before(F.col("spans")), rebuilt)
 
 
+def _entities(text: Column) -> Column:
+    """A hash of each distinct identifier in ``text``."""
+    hashes = F.transform(identifier_spans(text), lambda span: F.xxhash64(span.kind, F.lower(span.value)))
+    return F.array_distinct(hashes)
+
+
+def _cohorts(holders: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``row_no`` with every ``cohort`` of its entities, and the number of rows ``with_entity``.
+
+    A cohort is the entities that occur in exactly the same texts. They have the same clues and are scored once, so a
+    list of thousands of addresses does not pair each of them with each of its words.
+    """
+    mentions = holders.select("row_no", "document.text_hash", F.explode("entities").alias("entity"))
+    cohort = F.xxhash64(F.count("*"), F.sum(F.col("text_hash").cast("decimal(38, 0)")))
+    entities = work.lookup(mentions.groupBy("entity").agg(cohort.alias("cohort"), F.count("*").alias("with_entity")))
+    return work.table(entities.join(mentions, ["entity"]).select("row_no", "cohort", "with_entity").distinct())
+
+
+def _disclosure(with_both: str, total: int) -> Column:
+    """The part of an entity's information that a term reveals, if they share ``with_both`` of ``total`` rows."""
+    information = F.log(F.lit(total) / F.col("with_entity"))
+    return F.try_divide(information + F.log(F.col(with_both) / F.col("with_term")), information)
+
+
 def _covered_before(spans: Column) -> Column:
     """How far the spans before each one reach, and at the end how far all of them do."""
     return F.array_prepend(running(spans["end"], F.greatest), 0)
