@@ -32,17 +32,16 @@ class Sanitiser:
     """Replaces identifiers by their kind, such as ``[EMAIL]``, and hides the terms that disclose them.
 
     A term is a lower-cased word, and occurs with an entity if a document holds both, however far apart. It is risky
-    in every document that holds an entity that it discloses by more than ``max_disclosure``, if it occurs with that
-    entity in at least ``min_texts`` different texts, since one text alone cannot tell a clue from chance. A risky term
-    is generalised to its first ``stem_length`` characters and a star, or becomes ``[REMOVED]`` if that stem is no
-    shorter or is risky itself.
+    in every document that holds an entity that it discloses by more than ``max_disclosure``. Where the two meet in
+    one text only, which may be chance, the threshold lies halfway between that and 1, so a term that occurs nowhere
+    else still passes it. A risky term is generalised to its first ``stem_length`` characters and a star, or becomes
+    ``[REMOVED]`` if that stem is no shorter or is risky itself.
 
     Documents without identifiers are never changed, so null and empty texts stay as they are and have no spans.
     Repeated rows all count and get the same result. Rows with a null or shared id are told apart by their text.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
     stem_length: int = 3
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -69,8 +68,8 @@ class Sanitiser:
             pairs = candidates.groupBy("cohort", "with_entity", "term", "with_term").agg(
                 F.count("*").alias("with_both"), F.count_distinct("document.text_hash").alias("texts")
             )
-            is_clue = (F.col("texts") >= self.min_texts) & (_disclosure("with_both", total) > self.max_disclosure)
-            clues = work.lookup(pairs.where(is_clue).select("cohort", "term"))
+            threshold = F.when(F.col("texts") > 1, self.max_disclosure).otherwise((1 + self.max_disclosure) / 2)
+            clues = work.lookup(pairs.where(_disclosure("with_both", total) > threshold).select("cohort", "term"))
             risky = clues.join(candidates, ["cohort", "term"], "left_semi")
             return RESULTS.lookup(risky.groupBy("document").agg(F.sort_array(F.collect_set("term")).alias("risky")))
 
