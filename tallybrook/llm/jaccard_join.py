@@ -93,13 +93,7 @@ class ChosenPathJoin:
     def _classify(self, docs: DataFrame, core_similarity: float) -> DataFrame:
         """Sets that are ``core_similarity`` alike to their neighbourhood's pivot are not compared with each other."""
         with workspace(docs.sparkSession, "jaccard") as work:
-            sketched = work.table(self._sketched(docs))
-            sets = work.table(
-                sketched.where("node IS NOT NULL")
-                .groupBy("node")
-                .agg(F.min("document").alias("document"), F.count("*").alias("weight"), F.min("sketch").alias("sketch"))
-            )
-            neighbourhoods = link_classes(self._candidate_links(sets.select("node", "sketch"), work), work)
+            nodes, sets, neighbourhoods = self._search(docs, work)
             candidates = sets.join(neighbourhoods, "node").select("document", "node", "weight", "root")
             shingled = work.table(self._shingled(docs, work.lookup(candidates.withColumnRenamed("root", "bucket"))))
             matches = work.table(self._exact_matches(self._without_loners(shingled, work), core_similarity, work))
@@ -109,9 +103,24 @@ class ChosenPathJoin:
             near = leaders.join(linked.drop("document"), ["root"]).join(matches.groupBy("node").sum("links"), "node")
             n_links = F.coalesce("sum(links)", F.lit(0)) + F.col("weight") - 1
             decisions = sets.join(near, "node", "left").select("node", _leader(), n_links.alias("n_links"))
-            rows = work.lookup(decisions.where("n_links > 0")).join(sketched.drop("sketch"), ["node"], "left")
+            rows = work.lookup(decisions.where("n_links > 0")).join(nodes, ["node"], "left")
             return RESULTS.table(rows.select("document", _leader(), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
+    def _search(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each row's ``node``, the distinct sets with their ``weight``, and the neighbourhoods of those sets.
+
+        The sketches are most of what is stored, and are removed before a shuffle of the texts needs the room.
+        """
+        with workspace(docs.sparkSession, "sketches") as search:
+            sketched = search.table(self._sketched(docs))
+            sets = search.table(
+                sketched.where("node IS NOT NULL")
+                .groupBy("node")
+                .agg(F.min("document").alias("document"), F.count("*").alias("weight"), F.min("sketch").alias("sketch"))
+            )
+            neighbourhoods = link_classes(self._candidate_links(sets.select("node", "sketch"), search), work)
+            return work.table(sketched.drop("sketch")), work.table(sets.drop("sketch")), neighbourhoods
+
     def _sketched(self, docs: DataFrame) -> DataFrame:
         def step(batches: Batches) -> Batches:
             for batch in in_slices(batches):

@@ -56,7 +56,8 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     ship_library(pieces.sparkSession)
     # A sequence is named after its first piece. The numbers are stored, so that a retried task sees the same ones.
     numbered = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.monotonically_increasing_id())
-    alone = RESULTS.table(numbered).withColumn("offset", F.lit(0).cast("long"))
+    # Token ids leave most of their 32 bits unused, which Zstandard's entropy coding saves and Snappy does not.
+    alone = RESULTS.table(numbered, compression="zstd").withColumn("offset", F.lit(0).cast("long"))
     is_full = F.col("length").eqNullSafe(capacity)
     loose = alone.where(~is_full)
     pools = max(1, math.ceil(loose.count() / pool_size))

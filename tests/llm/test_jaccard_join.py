@@ -1,9 +1,11 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallybrook.llm import jaccard_join
+from tallybrook.llm.documents import with_facts
 from tallybrook.llm.jaccard_join import ChosenPathJoin
 from tallybrook.llm.linking import LINKS, link_classes, tiled
 from tallybrook.llm.runtime import workspace
@@ -88,3 +90,17 @@ def test_classes_reach_across_the_portions_of_links(spark):
         found = rows_of(link_classes(frame(spark, LINKS, chains), work, links_per_task=15))
     assert len(found) == 42 and len({(int(node) % 2, root) for node, root in found}) == 2
     assert all(int(node) % 2 == int(root) % 2 for node, root in found)
+
+
+def test_sketches_leave_the_disk_before_texts_are_fetched(spark, tmp_path, monkeypatch):
+    stored_columns = set()
+
+    def fetch(rows, facts):
+        stored_columns.update(name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names)
+        return with_facts(rows, facts)
+
+    monkeypatch.setattr("tallybrook.storage.shared_root", lambda spark: str(tmp_path))
+    monkeypatch.setattr("tallybrook.llm.jaccard_join.with_facts", fetch)
+    docs = documents(spark, [(1, prose(1)), (2, edited(prose(1), 1, 0)), (3, prose(3))])
+    assert_rows(ChosenPathJoin().classes(docs), [(1, 1, 1), (2, 1, 1), (3, 3, 0)])
+    assert "node" in stored_columns and "sketch" not in stored_columns

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from tallybrook.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack
 from tallybrook.llm.queries import BYTE_TOKENIZER
 from tallybrook.llm.tokenizing import tokenizer_file
-from tests.helpers import bag
+from tallybrook.storage import Folder
+from tests.helpers import assert_rows, bag, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, unpacked
 
 
@@ -63,5 +64,14 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark):
     assert len(sequences) <= sum(row.length for row in placed) / 64 + 15
 
 
+def test_pieces_awaiting_their_place_take_less_disk_than_a_plain_copy(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 1000)) for n in range(100)])
+    pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), end_id=2, capacity=1024)
+    pieces.write.parquet(plain := str(tmp_path / "plain"))
+    packed = pack(pieces, 1024)
+    assert_rows(packed.select(pieces.columns), rows_of(pieces))
+    assert 0 < sum(Folder(spark, file).size() for file in packed.inputFiles()) < 0.8 * Folder(spark, plain).size()
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack(cut_pieces(documents(spark, []), tokenizer_file(BYTE_TOKENIZER), 2, 64), 64).count() == 0
