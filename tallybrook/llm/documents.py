@@ -8,9 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.llm.bloom import BloomFilter
 from tallybrook.llm.ragged import Ragged, offsets_of
 from tallybrook.llm.runtime import RESULTS
 from tallybrook.operators.lookup import Lookup
+from tallybrook.session import size_setting
 
 
 def text_of(column: str = "text") -> Column:
@@ -46,11 +48,20 @@ def keep_only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``document`` that is ``kept`` in any of its ``decisions``.
 
     There is a decision for every row. They show whether rows repeat, and only then must the texts be sorted.
+    Where a shuffle is needed, a Bloom filter keeps out the rows that neither go nor repeat, unless broadcasts are off.
     """
     fates = decisions.groupBy("document").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("copies"))
     thinned = RESULTS.table(fates.where("copies > 1 OR NOT stays"))
-    rows = keyed(docs) if thinned.where("stays").isEmpty() else keyed(docs).dropDuplicates(["document"])
-    return with_facts(rows, Lookup.of(thinned.where("NOT stays").select("document")), "left_anti").select("row.*")
+    dropped, repeats = Lookup.of(thinned.where("NOT stays").select("document")), not thinned.where("stays").isEmpty()
+
+    def thin(rows: DataFrame) -> DataFrame:
+        return with_facts(rows.dropDuplicates(["document"]) if repeats else rows, dropped, "left_anti").select("row.*")
+
+    may_broadcast = size_setting(docs.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m") > 0
+    if not may_broadcast or (dropped.is_small and not repeats):
+        return thin(keyed(docs))
+    affected, untouched = BloomFilter.of(thinned, F.col("document.doc_id")).split(keyed(docs), F.col("row.doc_id"))
+    return untouched.select("row.*").union(thin(affected))
 
 
 def split_words(strings: pa.Array) -> tuple[Ragged, pa.Array]:
