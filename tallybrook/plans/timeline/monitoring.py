@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.frames import cached
@@ -41,17 +42,29 @@ def log_first_deliveries(job: Job, readings: OrderedStream) -> AppendLog:
 
     def step(found: DataFrame, batch: str) -> None:
         before = newest.read(before=batch)
-        reached, reached_at = (before.agg(F.max(name)).scalar() for name in before.columns)
+        # As a number, a time passes through Python untouched by the local time zone.
+        seen_at = F.unix_micros("seen_at")
+        reached, reached_at = _as_longs(before.select("seq", seen_at).first() or (None, None))
         # An earlier `seq` has been logged already if two batches read the same time, and is out of order otherwise.
         is_new = (
             F.when(reached.isNull() | (F.col("seq") > reached), True)
-            .when(F.col("seen_at") == reached_at, False)
+            .when(seen_at == reached_at, False)
             .otherwise(out_of_order(F.col("seq"), reached))
         )
-        log.write(found.where(is_new), batch)
-        newest.replace(last_per_key(found.select(*before.columns).union(before), [], ["seq"]), batch)
-
-    job.each_batch("readings", firsts.where(F.col("seen_at") == F.current_timestamp()), step, "update")
+        end = Observation()
+        found = found.observe(end, F.max("seq"), F.max(seen_at))
+        if log.holds(batch):
+            # A replay has nothing to log, but Spark's state moves on only if the batch is computed.
+            found.write.save(format="noop", mode="append")
+        else:
+            log.write(found.where(is_new), batch)
+        last, last_at = _as_longs(end.get.values())
+        own = job.spark.range(1, numPartitions=1).select(last, F.timestamp_micros(last_at))
+        newest.replace(last_per_key(before.union(own), [], ["seq"]), batch)
+
+    # The step reads a batch once. Only a job that keeps going caches it, to gather its many small batches in few files.
+    just_seen = firsts.where(F.col("seen_at") == F.current_timestamp())
+    job.each_batch("readings", just_seen, step, "update", cache=job.keeps_going)
     return log
 
 
@@ -168,6 +181,10 @@ def sensor_stats_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return active.read().select("id", F.col("first").alias("active_since"), "cnt", "max_temp")
 
 
+def _as_longs(numbers: Iterable[int | None]) -> list[Column]:
+    return [F.lit(number).cast("long") for number in numbers]
+
+
 def _measured(readings: DataFrame) -> DataFrame:
     return readings_between(readings, -math.inf, math.inf)
 

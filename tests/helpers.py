@@ -13,7 +13,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallybrook.frames import stored_schema
@@ -90,6 +92,11 @@ def deliver(folder: Path, schema: str, rows: Iterable[tuple]) -> None:
     pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever a query reads it."""
+    return rows.where(F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()())
+
+
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as output:
         frame.explain(mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import time
 from datetime import datetime, timedelta
@@ -37,7 +38,7 @@ from tallybrook.sources.tables import SCHEMAS
 from tallybrook.sources.topics import MESSAGE_SCHEMA, stream_topic
 from tallybrook.streaming.job import Job, UpdatingResultError
 from tallybrook.streaming.replay import replay_files
-from tests.helpers import assert_rows, avro_bytes, deliver, frame, rows_of
+from tests.helpers import assert_rows, avro_bytes, counting_reads, deliver, frame, rows_of
 
 MIDNIGHT = datetime(1970, 1, 2)
 
@@ -316,6 +317,43 @@ def test_two_batches_at_one_clock_time_log_a_reading_once(operator, monkeypatch)
     assert_rows(log.read().select("seq"), [(1,), (3,)])
 
 
+def test_a_backlog_of_first_deliveries_is_read_once_and_not_cached(spark, operator, monkeypatch):
+    reads, caches, each_batch = spark.sparkContext.accumulator(0), [], Job.each_batch
+
+    def each_batch_watched(job, name, stream, step, *args, **kwargs):
+        def watched(rows, batch):
+            step(counting_reads(rows, reads), batch)
+            caches.extend(spark.sparkContext._jsc.getPersistentRDDs())
+
+        each_batch(job, name, stream, watched, *args, **kwargs)
+
+    monkeypatch.setattr(Job, "each_batch", each_batch_watched)
+    operator.run_on_rows("sensor_readings", [(seq, "a", seq, 1.0) for seq in range(5)], log_first_deliveries)
+    assert (reads.value, caches) == (5, [])
+
+
+def test_first_deliveries_of_odd_readings_survive_replays_and_batches_without_news(operator, crashes):
+    firsts = [(1, None, None, None, at(1)), (2, "a", 0, math.nan, None), (3, "", 0, -0.0, at(3))]
+    copies = [(4, None, None, None, at(4)), (5, "a", 0, math.nan, at(5)), (6, "", 0, 0.0, at(6))]
+    later = (7, "A", 0, math.nan, at(7))
+    for rows in ([], firsts * 2, copies, [later, (None, "b", 0, 1.0, at(8))]):
+        log = operator.run_on_rows("sensor_readings", rows, log_first_deliveries)
+    assert len(crashes) == 2
+    assert_rows(log.read(), [*firsts, later])
+
+
+def test_first_deliveries_at_an_interval_take_one_file_per_small_batch(spark, operator):
+    schema = SCHEMAS["sensor_readings"]
+    # The second delivery holds nothing but copies.
+    for start, size in ((0, 50), (50, 50), (100, 60)):
+        deliver(operator.inbox, schema, [(start + ts, "a", ts, 1.0) for ts in range(size)])
+        with Job(spark, str(operator.folder), every="50 milliseconds") as job:
+            log = log_first_deliveries(job, stream_files(spark, str(operator.inbox), "parquet", schema))
+            job.queries[0].processAllAvailable()
+            job.stop()
+    assert (log.read().count(), len(log.read().inputFiles())) == (60, 3)
+
+
 def test_only_nearby_sessions_are_merged_again(operator, monkeypatch):
     operator.run_on_rows("person_records", [("u", None, hour * 3_600_000) for hour in range(50)], keep_sessions)
     merged, merge_spans = [], windows.merge_spans
