@@ -69,6 +69,12 @@ class Operator:
     def side_output(self, name):
         return self.spark.read.parquet(str(self.folder / name))
 
+    def spark_jobs(self):
+        """How many Spark jobs the last run took. Every scan that feeds a shuffle, broadcast or cache is one."""
+        context = self.spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return sum(len(context.statusTracker().getJobIdsForGroup(query.runId)) for query in self.job.queries)
+
 
 @pytest.fixture
 def operator(spark, tmp_path):
@@ -400,6 +406,37 @@ def test_a_late_version_corrects_the_records_after_it(operator, tmp_path):
         assert_rows(joined.read().select("msg_offset", "ct"), zip((1, 3, 5, 7), counts, strict=True))
 
 
+def test_the_temporal_join_does_not_repeat_its_lookups(operator, tmp_path):
+    folders, jobs = [str(operator.inbox), str(tmp_path / "counts"), str(tmp_path / "out")], []
+    for hour in (5, 2):
+        deliver(operator.inbox, MESSAGE_SCHEMA, [(0, hour, at(hour - 1), None, b"u,ann,1")])
+        deliver(tmp_path / "counts", MESSAGE_SCHEMA, [(0, hour, at(hour), avro_bytes("u"), b"u,1")])
+        operator.run(join_user_counts, *folders)
+        jobs.append(operator.spark_jobs())
+    assert 0 < jobs[0] <= 12
+    assert 0 < jobs[1] <= 32
+
+
+def test_the_temporal_join_keeps_odd_messages_right_across_batches(operator, tmp_path, as_if_big, crashes):
+    # The messages are made up for the test: without a user, a time or a value, and some of them twice.
+    folders, key = [str(operator.inbox), str(tmp_path / "counts"), str(tmp_path / "out")], avro_bytes("u")
+    odd_people = [(0, 2, at(4), None, b",ann,1"), (0, 3, None, None, b"u"), (0, 4, at(4), None, None)]
+    odd_counts = [(0, 2, at(1), None, b",7"), (0, 3, None, key, b"u,8")]
+    deliveries = [
+        ([(0, 1, at(4), None, b"u")] * 2 + odd_people, [(0, 1, at(1), key, b"u,10")] * 2 + odd_counts),
+        ([], [(0, 4, at(3), key, None), (0, 5, at(6), key, b"u,60")]),
+        ([(0, 5, at(2), None, b"u"), (0, 6, at(6), None, b"u"), (0, 7, at(6), None, b",bo")], []),
+    ]
+    for people, counts in deliveries:
+        deliver(operator.inbox, MESSAGE_SCHEMA, people)
+        deliver(tmp_path / "counts", MESSAGE_SCHEMA, counts)
+        joined = operator.run(join_user_counts, *folders)
+    expected = [(1, "u", None, at(3)), (5, "u", 10, at(1)), (6, "u", 60, at(6))]
+    expected += [(2, None, None, None), (7, None, None, None)]
+    assert_rows(joined.read().select("msg_offset", "user_id", "ct", "version_at"), expected)
+    assert crashes
+
+
 def test_compaction_keeps_recent_deletes_and_changes_nothing_the_second_time(spark, operator, tmp_path):
     entries = [(0, b"a", b"old"), (0.9, b"a", None), (1, b"b", None), (25, b"", b""), (25, None, b"keyless")]
     deliver(operator.inbox, MESSAGE_SCHEMA, [(0, n, at(hour), *message) for n, (hour, *message) in enumerate(entries)])
