sensor_stats_incremental_merge: stop rescanning a delivery for its keys

Symptom: Every lookup into stored rows scanned the whole cached delivery again just to list its sensor ids or seq blocks.
Evidence: On 2.5 million readings it made 7 passes over the delivery in 21 stages with 13 exchanges, shuffled 11 MB (214,840 rows), read 2,546,390 rows and took 381 CPU s per GB.
Fix: The lookups reuse what the batch has already computed: ids come from its per-sensor totals, kept for the batch, and repeats are read from the bitmap files it has just written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 236 -> 223 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 642 -> 633 s, shuffle 0.53 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 31.84 -> 15.79 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 251 -> 213 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,6 +11,7 @@ from tallybrook.frames import cached, union_all
 from tallybrook.operators.changelog import IS_ADD, standing_rows
 from tallybrook.operators.faults import faulty, sound
 from tallybrook.operators.records import check_csv
+from tallybrook.operators.running import totals
 from tallybrook.plans.sensors import READING_RECORD, STATS_FOLDS, STATS_SCHEMA, contributions, count_and_maximum
 from tallybrook.plans.topics.decoding import decode_readings
 from tallybrook.sinks.keyed_table import KeyedTable
@@ -19,7 +20,7 @@ from tallybrook.sinks.named_table import NamedTable
 from tallybrook.sources.declarations import declare
 from tallybrook.sources.tables import read_table, stream_table
 from tallybrook.storage import scratch_path
-from tallybrook.streaming.job import Job
+from tallybrook.streaming.job import Job, computed
 from tallybrook.streaming.publish import publish
 from tallybrook.streaming.replay import replay
 from tallybrook.streaming.running import accumulated
@@ -79,7 +80,8 @@ def merge_new_readings(job: Job, readings: DataFrame, stored: DataFrame) -> Keye
         with cached(delivery) as rows:
             fresh = merged.admit(rows, batch)
             quarantine.write(fresh.where("id IS NULL"), batch)
-            table.write(accumulated(table, contributions(fresh.where("id IS NOT NULL")), STATS_FOLDS, batch), batch)
+            with computed(totals(contributions(fresh.where("id IS NOT NULL")), table.keys, STATS_FOLDS)) as increments:
+                table.write(accumulated(table, increments, STATS_FOLDS, batch), batch)
 
     job.each_batch("merge", readings, step, cache=False)
     return table

@@ -66,6 +66,16 @@ class KeyedTable:
         rows = current_table(log, self.keys, [_VERSION]) if len(commits) > 1 else log
         return rows.select(*self.schema.names)
 
+    def written_by(self, batch: str, keys: DataFrame) -> DataFrame:
+        """The rows that ``batch`` has just upserted, from its own files.
+
+        Their ``keys`` are computed only if a snapshot has mixed those rows with older ones.
+        """
+        last = self._live_commits(before=None)[-1]
+        if last.batch == batch and (last.kind == _CHANGES or self.is_unwritten(before=batch)):
+            return self._read_files([last]).where(IS_ADD).select(*self.schema.names)
+        return self.read(matching=keys)
+
     def is_unwritten(self, before: str | None = None) -> bool:
         """Whether no batch has been written, or none ``before`` one. This reads no rows."""
         return not self._live_commits(before)

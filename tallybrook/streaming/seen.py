@@ -35,7 +35,7 @@ class SeenNumbers:
             .agg(seen.alias("_seen"), (F.bitmap_count(seen) < F.sum("_rows")).alias("_had_repeats"))
         )
         self._blocks.write(after, batch)
-        if self._blocks.read(matching=touched).where("_had_repeats").isEmpty():
+        if self._blocks.written_by(batch, touched).where("_had_repeats").isEmpty():
             return rows
         byte = F.conv(F.hex(F.substring("_seen", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
         is_known = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)

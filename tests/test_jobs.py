@@ -38,6 +38,7 @@ from tallybrook.sources.tables import SCHEMAS
 from tallybrook.sources.topics import MESSAGE_SCHEMA, stream_topic
 from tallybrook.streaming.job import Job, UpdatingResultError
 from tallybrook.streaming.replay import replay_files
+from tallybrook.streaming.seen import SeenNumbers
 from tests.helpers import assert_rows, avro_bytes, counting_reads, deliver, frame, rows_of
 
 MIDNIGHT = datetime(1970, 1, 2)
@@ -214,6 +215,26 @@ def test_a_delivery_that_comes_again_is_not_merged_again(spark, operator):
     assert_rows(operator.side_output("quarantine").select("seq"), [(6,)])
 
 
+def test_a_backlog_to_merge_is_read_once_each_for_numbers_quarantine_and_totals(spark, operator, monkeypatch):
+    reads, admit = spark.sparkContext.accumulator(0), SeenNumbers.admit
+    monkeypatch.setattr(SeenNumbers, "admit", lambda seen, rows, batch: admit(seen, counting_reads(rows, reads), batch))
+    stored = frame(spark, STATS_SCHEMA, [("a", 10, 5.0)])
+    table = operator.run_on_rows("sensor_readings", [(1, "a", 0, 7.0)], merge_new_readings, stored)
+    assert_rows(table.read(), [("a", 11, 7.0)])
+    assert reads.value == 3
+
+
+def test_odd_readings_are_merged_or_quarantined_once(spark, operator, as_if_big, crashes):
+    stored = frame(spark, STATS_SCHEMA, [("a", None, None), ("idle", None, None)])
+    nameless = [(2, None, 7, 1.0), (3, None, None, None)]
+    delivery = [(-1, "a", None, None), (1 << 40, "", 0, math.nan), *nameless]
+    for rows in ([], delivery * 2, [(4, "", 0, 9.0), (5, "A", 0, 2.0), *delivery]):
+        table = operator.run_on_rows("sensor_readings", rows, merge_new_readings, stored)
+    assert_rows(table.read(), [("a", 1, None), ("idle", None, None), ("", 2, math.nan), ("A", 1, 2.0)])
+    assert_rows(operator.side_output("quarantine").drop("commit"), nameless)
+    assert len(crashes) == 2
+
+
 def test_new_positions_leave_nothing_to_deliver(spark, operator, tmp_path):
     start = frame(spark, "partition_no BIGINT, next_offset BIGINT", [(0, 4), (1, None), (2, 99), (7, 3)])
     messages = [(partition, offset, MIDNIGHT) for partition in range(4) for offset in (3, 5)]

@@ -89,6 +89,15 @@ def test_keyed_table_compacts_and_removes_only_its_own_old_commits(spark, tmp_pa
     assert [path.rpartition("_")[2] for path in open_table().obsolete_paths()] == ["earlier"]
 
 
+def test_the_rows_written_by_a_batch_are_told_from_older_ones_even_in_a_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"], snapshot_every=1)
+    for step, written in enumerate([[(1, 0), (2, 0)], [(None, 1)], [(2, 2), (None, 2)], []]):
+        rows = frame(spark, "k BIGINT, v BIGINT", written)
+        table.write(rows, f"step-{step}")
+        assert_rows(table.written_by(f"step-{step}", rows.select("k")), written)
+    assert [path.name.rpartition("_")[2] for path in sorted(tmp_path.glob("*_snapshot_*"))] == ["step-0", "step-2"]
+
+
 @pytest.mark.parametrize("wanted", [3, 20])
 def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path, wanted):
     table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"])
